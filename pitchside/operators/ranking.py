@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.joins import broadcast_if_small
 
 
 def top_ranked(
@@ -38,4 +37,4 @@ def top_ranked(
         .drop("_rank_n")
     )
     # At most k qualifying values per group, so this side is usually tiny.
-    return df.join(broadcast_if_small(ranks), [*group_cols, value_col])
+    return df.join(ranks, [*group_cols, value_col])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.text import drop_first_word, fold
 from pitchside.operators.containment import contained_pairs
-from pitchside.operators.joins import broadcast_if_small
 
 EXACT = "exact"
 FOLDED = "folded"
@@ -63,7 +62,7 @@ def resolve_names(
     counts only when it is a member of the dimension.
     """
     raw = names.select("raw_name").where(F.col("raw_name").isNotNull()).distinct()
-    members = broadcast_if_small(dimension_members(dim))
+    members = dimension_members(dim)
     rank = {t: i for i, t in enumerate(tiers)}
     hits: list[DataFrame] = []
     for tier in tiers:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.parse import honours_season_label, leading_score
 from pitchside.functions.text import strip_ws
-from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.resolve import MATCH_TIERS, resolve_names
 from pitchside.plans.dimensions import season_lookup, team_order
 
@@ -48,9 +47,9 @@ def champions_fact(
         *[s.alias(n) for s, n in zip(leading_score(F.col("score")), ("goal_winner", "goal_runnerup"))],
     )
     names = rows.select(F.col("_winner").alias("raw_name")).unionByName(rows.select(F.col("_runner").alias("raw_name")))
-    resolved = broadcast_if_small(resolve_names(names, team_order(team_extended), MATCH_TIERS).select("raw_name", "id_team"))
-    seasons = broadcast_if_small(season_lookup(season_seeded))
-    comps = broadcast_if_small(competitions.select(F.col("competition").alias("_c"), "id_competition"))
+    resolved = resolve_names(names, team_order(team_extended), MATCH_TIERS).select("raw_name", "id_team")
+    seasons = season_lookup(season_seeded)
+    comps = competitions.select(F.col("competition").alias("_c"), "id_competition")
     return (
         rows.join(seasons, "_label", "left")
         .join(comps, rows.competition == F.col("_c"), "left")
@@ -71,7 +70,7 @@ def champions_fact(
 
 def title_counts(champions: DataFrame, season_seeded: DataFrame) -> DataFrame:
     """Titles and runner-up places by club, competition and era."""
-    eras = broadcast_if_small(season_seeded.select("season_id", "era"))
+    eras = season_seeded.select("season_id", "era")
     rows = champions.join(eras, "season_id", "left")
     titles = rows.where(F.col("winner_id").isNotNull()).groupBy("winner_id", "competition", "era").agg(
         F.count(F.lit(1)).alias("titles")

@@ -298,3 +298,86 @@ def points_vs_squad_value(spark: SparkSession, folder: str) -> DataFrame:
     """Team-season points beside squad value."""
     wh = Warehouse(spark, folder)
     return squads.points_vs_squad_value(wh.team_season, wh.roster)
+
+
+# -- warehouse and audits --------------------------------------------------------------
+def _model_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The warehouse tables plus the champions and roster facts, as built in memory."""
+    return {
+        "team_dimension_extended": wh.team_extended,
+        "competition_dimension": wh.competitions,
+        "season_dimension_seeded": wh.season_seeded,
+        "stadium_dimension": wh.stadiums,
+        "date_dimension": wh.dates,
+        "match_fact": wh.fact,
+        "team_season_table": wh.team_season,
+        "career_scorer_table": wh.career_scorers,
+        "season_scorer_table": wh.season_scorers,
+        "champions_copy": honours.champions_copy(wh.table(tables.HONOURS)),
+        "champions_fact": wh.champions,
+        "roster_fact": wh.roster,
+        "player_dimension": wh.players,
+        "position_dimension": wh.positions,
+    }
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the whole warehouse into a new folder; one row per written table."""
+    from pitchside.plans.warehouse import build_warehouse
+    from pitchside.sources.storage import run_folder
+
+    return build_warehouse(spark, folder, run_folder(spark, "warehouse-build"))
+
+
+def column_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of each warehouse table checked against its column contract."""
+    from pitchside.plans.contracts import WAREHOUSE_TABLES
+    from pitchside.plans.quality import column_contract_check as check
+
+    built = _model_tables(Warehouse(spark, folder))
+    columns = {t: built[t].columns for t in WAREHOUSE_TABLES}
+    return check(spark, columns, {t: v["contract"] for t, v in WAREHOUSE_TABLES.items()})
+
+
+def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then audit its folder of CSV files against the contracts."""
+    from pitchside.plans.warehouse import audit_folder, build_warehouse
+    from pitchside.sources.storage import run_folder
+
+    out = run_folder(spark, "warehouse-audit")
+    build_warehouse(spark, folder, out).collect()
+    return audit_folder(spark, out)
+
+
+def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated values of the declared primary and unique keys."""
+    from pitchside.plans.quality import primary_key_audit as audit
+
+    return audit(_model_tables(Warehouse(spark, folder)))
+
+
+def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact values pointing to no dimension member."""
+    from pitchside.plans.quality import foreign_key_audit as audit
+
+    return audit(_model_tables(Warehouse(spark, folder)))
+
+
+def not_null_length_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-null, text-length and decimal-precision rules checked on every declared column."""
+    from pitchside.plans.quality import column_rule_audit
+
+    wh = Warehouse(spark, folder)
+    built = _model_tables(wh)
+    built["city_dimension"] = dims.city_dimension(wh.team_seeded)[0]
+    return column_rule_audit(built)
+
+
+def typed_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then load its CSV exports into declared types by name."""
+    from pitchside.plans.warehouse import build_warehouse, typed_load
+    from pitchside.sources.storage import run_folder
+
+    out = run_folder(spark, "warehouse-load")
+    build_warehouse(spark, folder, out).collect()
+    return typed_load(spark, out, f"{out}/typed")

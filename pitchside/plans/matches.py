@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.resolve import MATCH_TIERS, NONE, resolve_names
 from pitchside.plans.dimensions import DEFAULT_COMPETITION, match_team_names, season_lookup, team_order
 
@@ -91,13 +90,13 @@ def match_fact(
     ``names`` maps raw_name to id_team; ``stadiums`` maps id_team to id_stadium.
     Every lookup is a left join against a dimension-sized table.
     """
-    names = broadcast_if_small(names)
+    names = names
     home = names.select(F.col("raw_name").alias("home_team_name"), F.col("id_team").alias("id_home_team"))
     away = names.select(F.col("raw_name").alias("away_team_name"), F.col("id_team").alias("id_away_team"))
-    date_ids = broadcast_if_small(dates.select(F.col("date").alias("date_parsed"), "id_date"))
-    comp_ids = broadcast_if_small(competitions.select(F.col("competition").alias("_comp"), "id_competition"))
-    season_ids = broadcast_if_small(season_lookup(season_seeded).withColumnRenamed("_label", "season"))
-    stadium_ids = broadcast_if_small(stadiums.select(F.col("id_team").alias("id_home_team"), "id_stadium"))
+    date_ids = dates.select(F.col("date").alias("date_parsed"), "id_date")
+    comp_ids = competitions.select(F.col("competition").alias("_comp"), "id_competition")
+    season_ids = season_lookup(season_seeded).withColumnRenamed("_label", "season")
+    stadium_ids = stadiums.select(F.col("id_team").alias("id_home_team"), "id_stadium")
     fact = (
         staged.withColumn("_comp", F.coalesce(F.col("competition"), F.lit(default_competition)))
         .join(home, "home_team_name", "left")
@@ -153,8 +152,8 @@ def keyed_fact(staged: DataFrame, teams: DataFrame, seasons: DataFrame) -> DataF
     ``teams`` has team_name, id_team; ``seasons`` has season, season_id. Rows
     keep their scores; unmatched keys stay null.
     """
-    t = broadcast_if_small(teams.select("team_name", "id_team"))
-    s = broadcast_if_small(seasons.select("season", "season_id"))
+    t = teams.select("team_name", "id_team")
+    s = seasons.select("season", "season_id")
     return (
         staged.join(t.select(F.col("team_name").alias("home_team_name"), F.col("id_team").alias("id_home_team")), "home_team_name", "left")
         .join(t.select(F.col("team_name").alias("away_team_name"), F.col("id_team").alias("id_away_team")), "away_team_name", "left")

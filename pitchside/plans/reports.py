@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.rates import ratio
-from pitchside.operators.joins import broadcast_if_small
 from pitchside.plans.standings import DRAW_POINTS, WIN_POINTS
 
 # Matches in a running form window (this one and up to four before it).
@@ -61,7 +60,7 @@ def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
     ``sides`` is the home/away unpivot of ``fact``; kickoff comes from the date
     dimension through the fact's id_date.
     """
-    kick = broadcast_if_small(dates.select("id_date", F.col("date").alias("kickoff")))
+    kick = dates.select("id_date", F.col("date").alias("kickoff"))
     keys = fact.select("source_file", "line_no", "id_match", "id_date").join(kick, "id_date")
     played = (
         sides.where(F.col("id_team").isNotNull() & F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())

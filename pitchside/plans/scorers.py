@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pitchside.functions.parse import truncated_int
 from pitchside.functions.rates import ratio
 from pitchside.functions.text import primary_club
-from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.keys import sequence_ids
 from pitchside.operators.ranking import top_ranked
 from pitchside.operators.resolve import SCORER_TIERS, resolve_names
@@ -35,7 +34,7 @@ def scorer_table(scorers: DataFrame, clubs: DataFrame, id_col: str, keep_season:
     A source id above 0 is trusted as is; otherwise the primary club's resolved id.
     Goals are truncated decimals, 0 when missing or unreadable.
     """
-    lookup = broadcast_if_small(clubs.select(F.col("primary_club").alias("_club"), F.col("id_team").alias("_resolved")))
+    lookup = clubs.select(F.col("primary_club").alias("_club"), F.col("id_team").alias("_resolved"))
     rows = scorers.withColumn("_club", primary_club(F.col("team"))).join(lookup, "_club", "left")
     rows = sequence_ids(rows, ["row_no"], id_col, id_type="bigint")
     cols = [F.col(id_col)]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.rates import ratio
 from pitchside.functions.text import clean_name, strip_ws
-from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.keys import sequence_ids
 from pitchside.operators.resolve import MATCH_TIERS, resolve_names
 from pitchside.plans.dimensions import previous_seasons, season_lookup, team_order
@@ -73,11 +72,11 @@ def roster_fact(
         F.col("market_value"),
     )
     names = rows.select(F.col("_team").alias("raw_name"))
-    teams = broadcast_if_small(
-        resolve_names(names, team_order(team_extended), MATCH_TIERS).select(F.col("raw_name").alias("_team"), "id_team")
+    teams = resolve_names(names, team_order(team_extended), MATCH_TIERS).select(
+        F.col("raw_name").alias("_team"), "id_team"
     )
-    seasons = broadcast_if_small(season_lookup(season_seeded))
-    pos = broadcast_if_small(positions)
+    seasons = season_lookup(season_seeded)
+    pos = positions
     joined = (
         rows.join(seasons, "_label", "left")
         .join(teams, "_team", "left")
@@ -106,7 +105,7 @@ def market_value_trends(roster: DataFrame, season_seeded: DataFrame) -> DataFram
         F.count("market_value").alias("valued"),
         F.coalesce(F.sum("market_value"), F.lit(0)).cast("bigint").alias("total_value"),
     )
-    prev = broadcast_if_small(previous_seasons(season_seeded))
+    prev = previous_seasons(season_seeded)
     earlier = agg.select(
         F.col("season_id").alias("_s"),
         F.col("id_team").alias("_t"),
@@ -135,7 +134,7 @@ def market_value_trends(roster: DataFrame, season_seeded: DataFrame) -> DataFram
 
 def player_career_summary(roster: DataFrame, season_seeded: DataFrame, players: DataFrame) -> DataFrame:
     """Seasons, clubs, first and last season and peak value of each rostered player."""
-    seasons = broadcast_if_small(season_seeded.select("season_id", "season", "start_year"))
+    seasons = season_seeded.select("season_id", "season", "start_year")
     rows = roster.join(seasons, "season_id", "left")
     known = F.col("start_year").isNotNull()
     agg = rows.groupBy("id_player").agg(

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.rates import rate_decimal, rate_half_even
-from pitchside.operators.joins import broadcast_if_small
 from pitchside.plans.dimensions import previous_seasons
 
 # Points for a win and a draw.
@@ -195,7 +194,7 @@ def season_positions(table: DataFrame, season_seeded: DataFrame) -> DataFrame:
     ranked = table.select(
         "season_id", "id_team", "points", "goals_diff", "goals_for", F.rank().over(order).cast("int").alias("position")
     )
-    prev = broadcast_if_small(previous_seasons(season_seeded))
+    prev = previous_seasons(season_seeded)
     previous = ranked.select(
         F.col("season_id").alias("prev_season_id"), "id_team", F.col("position").alias("prev_position")
     )
@@ -217,7 +216,7 @@ def season_team_membership(table: DataFrame, season_seeded: DataFrame, team_exte
     ).select("id_team", F.col("_n.team_name").alias("team_name"))
     return (
         table.select("season_id", "id_team", "matches_total")
-        .join(broadcast_if_small(labels), "season_id", "left")
-        .join(broadcast_if_small(names), "id_team", "left")
+        .join(labels, "season_id", "left")
+        .join(names, "id_team", "left")
         .select("season_id", "id_team", "season", "team_name", "matches_total")
     )

@@ -23,7 +23,6 @@ from pitchside.functions.parse import (
     truncated_int,
 )
 from pitchside.functions.text import clean_name, header_name
-from pitchside.operators.joins import broadcast_if_small
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -132,48 +131,40 @@ def header_columns(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def bound_column(names: Column, candidates: Sequence[str]) -> Column:
+def _role_table() -> Column:
+    """The role candidates as an array of (role, candidates) structs."""
+    return F.array(
+        *[
+            F.struct(F.lit(role).alias("role"), F.array(*[F.lit(c) for c in cands]).alias("cands"))
+            for role, cands in ROLE_CANDIDATES
+        ]
+    )
+
+
+def _bind(names: Column, cands: Column) -> Column:
     """First candidate equal to a name; else the leftmost name containing the first
     candidate that is a substring of any name; else null."""
-    exact = F.coalesce(*[F.when(F.array_contains(names, c), F.lit(c)) for c in candidates])
-    subs = []
-    for c in candidates:
-        pos = F.array_position(F.transform(names, lambda n, c=c: F.instr(n, c) > 0), True)
-        subs.append(F.when(pos > 0, F.element_at(names, pos.cast("int"))))
-    return F.coalesce(exact, *subs)
+    exact = F.try_element_at(F.filter(cands, lambda c: F.array_contains(names, c)), F.lit(1))
+    sub = F.try_element_at(F.filter(cands, lambda c: F.exists(names, lambda n: F.instr(n, c) > 0)), F.lit(1))
+    leftmost = F.try_element_at(F.filter(names, lambda n: F.instr(n, sub) > 0), F.lit(1))
+    return F.coalesce(exact, leftmost)
 
 
-def bind_roles(names: Column) -> Column:
-    """Struct of 1-based field positions per role (null when unbound)."""
-    fields = []
-    for role, cands in ROLE_CANDIDATES:
-        col = bound_column(names, cands)
-        fields.append(F.when(col.isNotNull(), F.array_position(names, col)).cast("int").alias(role))
-    return F.struct(*fields)
+def _role_bindings(headers: DataFrame) -> DataFrame:
+    """One row per file and role with the bound column and its lowest position."""
+    per_role = headers.select("file_path", "column_names", F.explode(_role_table()).alias("r"))
+    bound = _bind(F.col("column_names"), F.col("r.cands"))
+    return per_role.select(
+        "file_path",
+        F.col("r.role").alias("role"),
+        bound.alias("bound_column"),
+        F.when(bound.isNotNull(), F.array_position("column_names", bound)).cast("int").alias("bound_position"),
+    )
 
 
 def column_binding(feed_lines: DataFrame) -> DataFrame:
     """One row per match file and role: the bound column and its lowest position."""
-    headers = match_file_headers(feed_lines)
-    per_role = [
-        F.struct(
-            F.lit(role).alias("role"),
-            bound_column(F.col("column_names"), cands).alias("bound_column"),
-        )
-        for role, cands in ROLE_CANDIDATES
-    ]
-    return (
-        headers.select("file_path", "column_names", F.explode(F.array(*per_role)).alias("b"))
-        .select(
-            "file_path",
-            F.col("b.role").alias("role"),
-            F.col("b.bound_column").alias("bound_column"),
-            F.when(
-                F.col("b.bound_column").isNotNull(),
-                F.array_position("column_names", F.col("b.bound_column")),
-            ).cast("int").alias("bound_position"),
-        )
-    )
+    return _role_bindings(match_file_headers(feed_lines))
 
 
 def path_attributes(paths: DataFrame) -> DataFrame:
@@ -195,16 +186,20 @@ def feed_path_attributes(feed_lines: DataFrame) -> DataFrame:
 def staging_plan(feed_lines: DataFrame) -> DataFrame:
     """Per match file with data lines: encoding flag, role positions, competition, season.
 
-    A file without a header line binds no role.
+    Role positions come as a role -> position map; a file without a header line
+    binds no role.
     """
     facts = file_facts(feed_lines).where(is_match_file(F.col("file_path")) & (F.col("data_lines") > 0))
     names = F.when(
         F.col("has_header"),
         F.transform(csv_fields(decode_line(F.col("header_bytes"), F.col("utf8"))), header_name),
+    ).otherwise(F.array().cast("array<string>"))
+    files = facts.select("file_path", "utf8", names.alias("column_names"))
+    bindings = _role_bindings(files).groupBy("file_path").agg(
+        F.map_from_entries(F.collect_list(F.struct("role", "bound_position"))).alias("pos")
     )
-    plan = facts.select("file_path", "utf8", bind_roles(names).alias("pos"))
     comp = competition_from_path(F.col("file_path"))
-    return plan.select(
+    return files.drop("column_names").join(bindings, "file_path").select(
         "*",
         comp.alias("competition"),
         season_from_file_name(file_name(F.col("file_path")), comp).alias("season"),
@@ -220,7 +215,7 @@ def staged_matches(
     Repeated lines all stay. Each role takes the field at its bound position;
     unbound roles and short lines give null, extra fields are ignored.
     """
-    plan = broadcast_if_small(staging_plan(feed_lines))
+    plan = staging_plan(feed_lines)
     lines = feed_lines.where((F.col("line_no") >= 1) & is_match_file(F.col("file_path")))
     text = decode_line(F.col("line"), F.col("utf8"))
     rows = (
@@ -232,14 +227,14 @@ def staged_matches(
     tokens = {} if missing_tokens is None else {"tokens": missing_tokens}
 
     def field(role: str) -> Column:
-        return missing_to_null(F.try_element_at(F.col("_f"), F.col(f"pos.{role}")), **tokens)
+        return missing_to_null(F.try_element_at(F.col("_f"), F.col("pos")[role]), **tokens)
 
     date_raw = field("date_raw")
     return rows.select(
         F.col("file_path").alias("source_file"),
         F.col("line_no").cast("int").alias("line_no"),
         F.when(
-            F.col("pos.id_match").isNull(),
+            F.col("pos")["id_match"].isNull(),
             F.concat(F.col("file_path"), F.lit(":"), (F.col("line_no") - 1).cast("string")),
         ).otherwise(field("id_match")).alias("id_match"),
         field("stage").alias("stage"),
