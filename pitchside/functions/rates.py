@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def rate_half_even(num: Column, den: Column) -> Column:
-    """num / den in double arithmetic, rounded as rint(100 x) / 100 (halves to even)."""
-    return F.rint(num.cast("double") / den.cast("double") * 100.0) / 100.0
+    """num / den in double arithmetic, rounded as rint(100 x) / 100 (halves to even); null for den 0."""
+    return F.rint(F.try_divide(num.cast("double"), den.cast("double")) * 100.0) / 100.0
 
 
 def rate_decimal(num: Column, den: Column, precision: int = 5, scale: int = 2) -> Column:

@@ -67,9 +67,10 @@ def resolve_names(
     hits: list[DataFrame] = []
     for tier in tiers:
         if tier in _EQUI_KEYS or tier == PREFIX:
-            key = drop_first_word if tier == PREFIX else _EQUI_KEYS[tier]
-            left = raw.withColumn("_k", key(F.col("raw_name"))).where(F.col("_k").isNotNull())
-            right = members.withColumn("_k", key(F.col("team_name")))
+            raw_key = drop_first_word if tier == PREFIX else _EQUI_KEYS[tier]
+            member_key = _EQUI_KEYS[EXACT] if tier == PREFIX else _EQUI_KEYS[tier]
+            left = raw.withColumn("_k", raw_key(F.col("raw_name"))).where(F.col("_k").isNotNull())
+            right = members.withColumn("_k", member_key(F.col("team_name")))
             hit = left.join(right, "_k").drop("_k")
         elif tier == ALIAS:
             if aliases is None:

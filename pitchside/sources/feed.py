@@ -80,13 +80,22 @@ def csv_fields(text: Column) -> Column:
 
 
 def file_facts(feed_lines: DataFrame) -> DataFrame:
-    """One row per file: encoding, header, data line count (a map-side combined aggregate)."""
-    return feed_lines.groupBy("file_path").agg(
+    """One row per file: encoding flag, header bytes and data line count.
+
+    Validity and counts are a hash aggregate combined map-side (safe when one file
+    is huge); the header is the file's line 0, fetched by a filter and joined on.
+    """
+    agg = feed_lines.groupBy("file_path").agg(
         F.bool_and(F.is_valid_utf8(F.col("line").cast("string"))).alias("utf8"),
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header_bytes"),
-        F.max(F.col("line_no") == 0).alias("has_header"),
         F.count_if(F.col("line_no") >= 1).alias("data_lines"),
     )
+    headers = feed_lines.where(F.col("line_no") == 0).select(
+        "file_path", F.col("line").alias("header_bytes"), F.lit(True).alias("has_header")
+    )
+    return agg.join(headers, "file_path", "left").select(
+        "file_path", "utf8", "header_bytes", F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"),
+        "data_lines",
+    )
 
 
 def file_inventory(feed_lines: DataFrame) -> DataFrame:
@@ -150,6 +159,10 @@ def _bind(names: Column, cands: Column) -> Column:
     return F.coalesce(exact, leftmost)
 
 
+def _bound_position(names: Column, bound: Column) -> Column:
+    return F.when(bound.isNotNull(), F.array_position(names, bound)).cast("int")
+
+
 def _role_bindings(headers: DataFrame) -> DataFrame:
     """One row per file and role with the bound column and its lowest position."""
     per_role = headers.select("file_path", "column_names", F.explode(_role_table()).alias("r"))
@@ -158,7 +171,17 @@ def _role_bindings(headers: DataFrame) -> DataFrame:
         "file_path",
         F.col("r.role").alias("role"),
         bound.alias("bound_column"),
-        F.when(bound.isNotNull(), F.array_position("column_names", bound)).cast("int").alias("bound_position"),
+        _bound_position(F.col("column_names"), bound).alias("bound_position"),
+    )
+
+
+def role_positions(names: Column) -> Column:
+    """Map role -> 1-based field position for a file's normalised header names."""
+    return F.map_from_entries(
+        F.transform(
+            _role_table(),
+            lambda r: F.struct(r["role"], _bound_position(names, _bind(names, r["cands"]))),
+        )
     )
 
 
@@ -194,13 +217,11 @@ def staging_plan(feed_lines: DataFrame) -> DataFrame:
         F.col("has_header"),
         F.transform(csv_fields(decode_line(F.col("header_bytes"), F.col("utf8"))), header_name),
     ).otherwise(F.array().cast("array<string>"))
-    files = facts.select("file_path", "utf8", names.alias("column_names"))
-    bindings = _role_bindings(files).groupBy("file_path").agg(
-        F.map_from_entries(F.collect_list(F.struct("role", "bound_position"))).alias("pos")
-    )
     comp = competition_from_path(F.col("file_path"))
-    return files.drop("column_names").join(bindings, "file_path").select(
-        "*",
+    return facts.select("file_path", "utf8", names.alias("column_names")).select(
+        "file_path",
+        "utf8",
+        role_positions(F.col("column_names")).alias("pos"),
         comp.alias("competition"),
         season_from_file_name(file_name(F.col("file_path")), comp).alias("season"),
     )
