@@ -381,3 +381,39 @@ def typed_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "warehouse-load")
     build_warehouse(spark, folder, out).collect()
     return typed_load(spark, out, f"{out}/typed")
+
+
+# -- streaming -------------------------------------------------------------------------
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    from pitchside.sources.storage import run_folder
+
+    base = run_folder(spark, label)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage feed files as they arrive into a stored table, resumable from its checkpoint."""
+    from pitchside.streaming.ingest import ingest_feed
+
+    table, checkpoint = _stream_dirs(spark, "feed-stream")
+    return ingest_feed(spark, tables.table_path(folder, tables.FEED_LINES), table, checkpoint)
+
+
+def team_dimension_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the team dimension current as feed files arrive."""
+    from pitchside.streaming.ingest import maintain_team_dimension
+
+    store, checkpoint = _stream_dirs(spark, "team-dimension-stream")
+    seeded = Warehouse(spark, folder).team_seeded
+    return maintain_team_dimension(spark, tables.table_path(folder, tables.FEED_LINES), seeded, store, checkpoint)
+
+
+def standings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the team-season table current as feed files arrive, late seasons included."""
+    from pitchside.streaming.ingest import maintain_standings
+
+    store, checkpoint = _stream_dirs(spark, "standings-stream")
+    wh = Warehouse(spark, folder)
+    return maintain_standings(
+        spark, tables.table_path(folder, tables.FEED_LINES), wh.team_seeded, wh.season_seeded, store, checkpoint
+    )

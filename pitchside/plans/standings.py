@@ -83,7 +83,11 @@ def team_season_table(
     for name in SPLIT_FIGURES + GOAL_FIGURES:
         aggs.append(_split_sum(name, True).alias(f"{name}_home"))
         aggs.append(_split_sum(name, False).alias(f"{name}_away"))
-    agg = sides.groupBy(*group_keys).agg(*aggs)
+    return table_from_split_sums(sides.groupBy(*group_keys).agg(*aggs), group_keys)
+
+
+def table_from_split_sums(agg: DataFrame, group_keys: Sequence[str]) -> DataFrame:
+    """Final table columns from per-group home and away sums of the side figures."""
     totals = {name: F.col(f"{name}_home") + F.col(f"{name}_away") for name in SPLIT_FIGURES + GOAL_FIGURES}
     columns = {
         "matches_total": totals["matches"],
