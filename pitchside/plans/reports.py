@@ -54,11 +54,57 @@ def head_to_head(fact: DataFrame) -> DataFrame:
     ).select(F.col("team_a").cast("int"), F.col("team_b").cast("int"), "meetings", "played", "a_wins", "b_wins", "draws", "a_goals", "b_goals")
 
 
+def running_window_sum(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str,
+    size: int,
+    row_id: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Sum and count of ``value`` over each row and its ``size - 1`` predecessors per ``key``.
+
+    A plain window partitioned by ``key`` sorts a hot key in one task. Here rows
+    are range-partitioned on (key, order), so a hot key spreads over many
+    partitions; the window runs per (key, partition). Only the first ``size - 1``
+    rows of each (key, partition) group can have predecessors elsewhere: those
+    heads and every group's last ``size - 1`` rows (a set bounded by groups x
+    2(size - 1)) are windowed again per key, and their results replace the heads'.
+    ``row_id`` names non-null columns that identify a row.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    span = size - 1
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
+    group = Window.partitionBy(key, "_part").orderBy(*order)
+    local = (
+        ranged.withColumn("_head", F.row_number().over(group))
+        .withColumn("_tail", F.row_number().over(Window.partitionBy(key, "_part").orderBy(*[F.col(c).desc() for c in order])))
+        .withColumn("window_sum", F.sum(value).over(group.rowsBetween(-span, 0)))
+        .withColumn("window_rows", F.count(F.lit(1)).over(group.rowsBetween(-span, 0)))
+    )
+    edges = local.where((F.col("_head") <= span) | (F.col("_tail") <= span))
+    across = Window.partitionBy(key).orderBy(*order).rowsBetween(-span, 0)
+    fixed = (
+        edges.withColumn("_fix_sum", F.sum(value).over(across))
+        .withColumn("_fix_rows", F.count(F.lit(1)).over(across))
+        .where(F.col("_head") <= span)
+        .select(*row_id, "_fix_sum", "_fix_rows")
+    )
+    return (
+        local.join(fixed, row_id, "left")
+        .withColumn("window_sum", F.coalesce("_fix_sum", "window_sum"))
+        .withColumn("window_rows", F.coalesce("_fix_rows", "window_rows"))
+        .drop("_part", "_head", "_tail", "_fix_sum", "_fix_rows")
+    )
+
+
 def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Points from each team's last five played matches, at every played match.
 
     ``sides`` is the home/away unpivot of ``fact``; kickoff comes from the date
-    dimension through the fact's id_date.
+    dimension through the fact's id_date. Sides are ordered by kickoff, id_match,
+    source_file and line_no within a team.
     """
     kick = dates.select("id_date", F.col("date").alias("kickoff"))
     keys = fact.select("source_file", "line_no", "id_match", "id_date").join(kick, "id_date")
@@ -71,19 +117,18 @@ def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
             .when(F.col("goals_for") == F.col("goals_against"), DRAW_POINTS)
             .otherwise(0),
         )
+        .select("source_file", "line_no", "side", "id_team", "kickoff", "id_match", "points")
     )
-    w = (
-        Window.partitionBy("id_team")
-        .orderBy("kickoff", "id_match", "source_file", "line_no")
-        .rowsBetween(-(FORM_WINDOW - 1), 0)
-    )
-    return played.select(
+    # (source_file, line_no, side) is unique, so the order is total within a team.
+    order = ["kickoff", "id_match", "source_file", "line_no", "side"]
+    form = running_window_sum(played, "id_team", order, "points", FORM_WINDOW, ["source_file", "line_no", "side"])
+    return form.select(
         "source_file",
         "line_no",
         "side",
         "id_team",
         "kickoff",
         F.col("points").cast("int"),
-        F.sum("points").over(w).cast("int").alias("form_points"),
-        F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
+        F.col("window_sum").cast("int").alias("form_points"),
+        F.col("window_rows").cast("int").alias("form_matches"),
     )

@@ -24,3 +24,20 @@ def test_top_ranked_matches_brute_force(spark):
             if rank <= 3:
                 want.append((s, g, rank))
     assert got == sorted(want)
+
+
+def test_running_window_splits_a_hot_key_exactly(spark):
+    from pitchside.plans.reports import running_window_sum
+
+    # One key holds most rows, so it spans many range partitions.
+    rows = [(0 if i % 4 else 1 + i % 3, i, (i * 37) % 5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((t, v) for kk, t, v in rows if kk == k)
+        for j, (t, v) in enumerate(seq):
+            window = seq[max(0, j - 4): j + 1]
+            want[(k, t)] = (sum(x for _, x in window), len(window))
+    for parts in (1, 7, 40):
+        got = running_window_sum(df, "k", ["t"], "v", 5, ["k", "t"], partitions=parts).collect()
+        assert {(r.k, r.t): (r.window_sum, r.window_rows) for r in got} == want
