@@ -340,3 +340,221 @@ SELECT source_file, line_no, side, id_team, kickoff, CAST(points AS INTEGER) AS
 FROM played
 WINDOW w AS (PARTITION BY id_team ORDER BY kickoff, id_match, source_file, line_no, side ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
+
+STANDINGS_SQL = DIMENSIONS_SQL + ",\n" + "team_season AS (WITH " + _table_sql("season_id, id_team").strip() + "),\n" + """
+previous AS (
+  SELECT s.season_id, (SELECT min(p.season_id) FROM season_seeded p
+                       WHERE p.start_year = s.start_year - 1 AND length(p.season) = 7) AS prev_season_id
+  FROM season_seeded s WHERE s.start_year IS NOT NULL),
+table_positions AS (
+  SELECT season_id, id_team, points, goals_diff, goals_for,
+         CAST(rank() OVER (PARTITION BY season_id ORDER BY points DESC, goals_diff DESC, goals_for DESC) AS INTEGER) AS position
+  FROM team_season)"""
+
+STANDINGS_AGREEMENT_CHECK_SQL = "WITH " + STANDINGS_SQL + """
+SELECT season_id, id_team, CAST(NULL AS VARCHAR) AS only_in, CAST([] AS VARCHAR[]) AS columns FROM team_season WHERE false
+"""
+
+SEASON_POSITIONS_SQL = "WITH " + STANDINGS_SQL + """
+SELECT p.season_id, p.id_team, p.points, p.goals_diff, p.goals_for, p.position, q.position AS prev_position,
+       CAST(q.position - p.position AS INTEGER) AS position_change
+FROM table_positions p LEFT JOIN previous pr ON pr.season_id = p.season_id
+LEFT JOIN table_positions q ON q.season_id = pr.prev_season_id AND q.id_team = p.id_team
+"""
+
+SEASON_TEAM_MEMBERSHIP_SQL = "WITH " + STANDINGS_SQL + """
+SELECT t.season_id, t.id_team, s.season, n.team_name, t.matches_total
+FROM team_season t LEFT JOIN season_seeded s ON s.season_id = t.season_id
+LEFT JOIN (SELECT id_team, arg_min(team_name, coalesce(seed_line, 2147483647)) AS team_name FROM team_extended GROUP BY id_team) n
+  ON n.id_team = t.id_team
+"""
+
+
+
+def _primary(v: str) -> str:
+    first = f"split_part({v}, ',', 1)"
+    cut = f"CASE WHEN contains({first}, '(') AND contains({first}, ')') THEN split_part({first}, '(', 1) ELSE {first} END"
+    return f"NULLIF({_strip(cut)}, '')"
+
+
+SCORERS_SQL = DIMENSIONS_SQL + f""",
+ext_members AS (
+  SELECT team_name, min(ord) AS first_ord, arg_max(id_team, ord) AS id_team
+  FROM (SELECT team_name, id_team, coalesce(CAST(seed_line AS BIGINT), 1099511627776 + id_team) AS ord FROM team_extended)
+  GROUP BY team_name),
+primaries AS (
+  SELECT DISTINCT p AS primary_club FROM (
+    SELECT {_primary('team')} AS p FROM career_scorers UNION ALL SELECT {_primary('team')} FROM season_scorers)
+  WHERE p IS NOT NULL),
+scorer_candidates AS (
+  SELECT p.primary_club, 0 AS tier_rank, 'exact' AS tier, m.first_ord, m.id_team
+  FROM primaries p JOIN ext_members m ON m.team_name = p.primary_club
+  UNION ALL
+  SELECT p.primary_club, 2, 'prefix', m.first_ord, m.id_team
+  FROM primaries p JOIN ext_members m
+    ON len(string_split_regex({_strip('p.primary_club')}, '[\\s\\p{{Z}}\\x{{FEFF}}]+')) >= 2
+   AND m.team_name = array_to_string(string_split_regex({_strip('p.primary_club')}, '[\\s\\p{{Z}}\\x{{FEFF}}]+')[2:], ' ')
+  UNION ALL
+  SELECT p.primary_club, 3, 'contains', m.first_ord, m.id_team
+  FROM primaries p JOIN ext_members m
+    ON contains(lower(p.primary_club), lower(m.team_name)) OR contains(lower(m.team_name), lower(p.primary_club))),
+scorer_clubs AS (
+  SELECT p.primary_club, coalesce(b.tier, 'none') AS tier, CAST(b.id_team AS INTEGER) AS id_team
+  FROM primaries p LEFT JOIN (
+    SELECT primary_club, arg_min(tier, (tier_rank, first_ord)) AS tier, arg_min(id_team, (tier_rank, first_ord)) AS id_team
+    FROM scorer_candidates GROUP BY primary_club) b USING (primary_club)),
+season_scorer_table AS (
+  SELECT CAST(row_number() OVER (ORDER BY row_no) AS BIGINT) AS id_topscorer_season, season_id, player_name,
+         CAST(CASE WHEN s.id_team > 0 THEN s.id_team ELSE c.id_team END AS INTEGER) AS id_team,
+         CASE WHEN regexp_full_match({_strip('goals')}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN coalesce(TRY_CAST(trunc(TRY_CAST({_strip('goals')} AS DECIMAL(38,10))) AS INTEGER), 0) ELSE 0 END AS goals
+  FROM season_scorers s LEFT JOIN scorer_clubs c ON c.primary_club = {_primary('s.team')})"""
+
+SCORER_CLUB_RESOLUTION_SQL = "WITH " + SCORERS_SQL + """
+SELECT * FROM scorer_clubs
+"""
+
+CAREER_SCORER_TABLE_SQL = "WITH " + SCORERS_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY row_no) AS BIGINT) AS id_topscorer, player_name,
+       CAST(CASE WHEN s.id_team > 0 THEN s.id_team ELSE c.id_team END AS INTEGER) AS id_team,
+       CASE WHEN regexp_full_match({_strip('goals')}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN coalesce(TRY_CAST(trunc(TRY_CAST({_strip('goals')} AS DECIMAL(38,10))) AS INTEGER), 0) ELSE 0 END AS goals
+FROM career_scorers s LEFT JOIN scorer_clubs c ON c.primary_club = {_primary('s.team')}
+"""
+
+SEASON_SCORER_TABLE_SQL = "WITH " + SCORERS_SQL + """
+SELECT * FROM season_scorer_table
+"""
+
+SEASON_TOP_SCORERS_SQL = "WITH " + SCORERS_SQL + """
+SELECT * FROM (
+  SELECT season_id, id_topscorer_season, player_name, id_team, goals,
+         CAST(rank() OVER (PARTITION BY season_id ORDER BY goals DESC) AS INTEGER) AS rank
+  FROM season_scorer_table WHERE season_id IS NOT NULL AND season_id <> -1) WHERE rank <= 3
+"""
+
+SCORER_GOAL_SHARE_SQL = "WITH " + SCORERS_SQL + ",\n" + "team_season AS (WITH " + _table_sql("season_id, id_team").strip() + ")" + """
+SELECT s.id_topscorer_season, s.season_id, s.id_team, s.goals, t.goals_for AS team_goals,
+       CASE WHEN t.goals_for <> 0 THEN s.goals / t.goals_for END AS share
+FROM season_scorer_table s LEFT JOIN team_season t ON t.season_id = s.season_id AND t.id_team = s.id_team
+WHERE s.id_team IS NOT NULL AND s.season_id IS NOT NULL AND s.season_id <> -1
+"""
+
+CHAMPIONS_SQL = DIMENSIONS_SQL + rf""",
+ext_members2 AS (
+  SELECT team_name, min(ord) AS first_ord, arg_max(id_team, ord) AS id_team
+  FROM (SELECT team_name, id_team, coalesce(CAST(seed_line AS BIGINT), 1099511627776 + id_team) AS ord FROM team_extended)
+  GROUP BY team_name),
+honour_rows AS (
+  SELECT competition, row_no,
+         CASE WHEN regexp_full_match(h_season, '[0-9]{{4}}')
+              THEN CAST(CAST(h_season AS INTEGER) - 1 AS VARCHAR) || '-' || lpad(CAST(CAST(h_season AS INTEGER) % 100 AS VARCHAR), 2, '0')
+              ELSE regexp_replace(h_season, '^([0-9]{{4}})-[0-9]{{2}}([0-9]{{2}})$', '\1-\2') END AS label,
+         NULLIF({_strip("CASE WHEN contains(winner, ' (') THEN split_part(winner, ' (', 1) ELSE winner END")}, '') AS w,
+         NULLIF({_strip("CASE WHEN contains(runner_up, ' (') THEN split_part(runner_up, ' (', 1) ELSE runner_up END")}, '') AS r,
+         CASE WHEN regexp_matches(replace(score, '–', '-'), '^[0-9]+-[0-9]+')
+              THEN TRY_CAST(regexp_extract(replace(score, '–', '-'), '^([0-9]+)-([0-9]+)', 1) AS INTEGER) END AS goal_winner,
+         CASE WHEN regexp_matches(replace(score, '–', '-'), '^[0-9]+-[0-9]+')
+              THEN TRY_CAST(regexp_extract(replace(score, '–', '-'), '^([0-9]+)-([0-9]+)', 2) AS INTEGER) END AS goal_runnerup
+  FROM (SELECT *, {_strip("replace(season, '–', '-')")} AS h_season FROM honours)
+  WHERE row_no <> 0 AND lower({_strip("coalesce(winner, '')")}) <> 'not played'),
+club_texts AS (SELECT DISTINCT x AS raw FROM (SELECT w AS x FROM honour_rows UNION ALL SELECT r FROM honour_rows) WHERE x IS NOT NULL),
+club_candidates AS (
+  SELECT c.raw, 0 AS tier_rank, m.first_ord, m.id_team FROM club_texts c JOIN ext_members2 m ON m.team_name = c.raw
+  UNION ALL
+  SELECT c.raw, 1, m.first_ord, m.id_team FROM club_texts c JOIN ext_members2 m ON {_fold('m.team_name')} = {_fold('c.raw')}
+  UNION ALL
+  SELECT c.raw, 2, m.first_ord, m.id_team FROM club_texts c JOIN ext_members2 m
+    ON contains({_fold('c.raw')}, {_fold('m.team_name')}) OR contains({_fold('m.team_name')}, {_fold('c.raw')})),
+club_ids AS (SELECT raw, arg_min(id_team, (tier_rank, first_ord)) AS id_team FROM club_candidates GROUP BY raw),
+champions AS (
+  SELECT h.competition, h.row_no, si.season_id, c.id_competition AS competition_id,
+         CAST(wi.id_team AS INTEGER) AS winner_id, CAST(ri.id_team AS INTEGER) AS runnerup_id, h.goal_winner, h.goal_runnerup
+  FROM honour_rows h LEFT JOIN season_ids si ON si.label = h.label
+  LEFT JOIN competitions c ON c.competition = h.competition
+  LEFT JOIN club_ids wi ON wi.raw = h.w LEFT JOIN club_ids ri ON ri.raw = h.r)"""
+
+CHAMPIONS_FACT_SQL = "WITH " + CHAMPIONS_SQL + """
+SELECT * FROM champions
+"""
+
+TITLE_COUNTS_SQL = "WITH " + CHAMPIONS_SQL + """,
+eras AS (SELECT c.*, s.era FROM champions c LEFT JOIN season_seeded s ON s.season_id = c.season_id),
+titles AS (SELECT winner_id, competition, era, count(*) AS titles FROM eras WHERE winner_id IS NOT NULL GROUP BY ALL),
+seconds AS (SELECT runnerup_id, competition, era, count(*) AS n FROM eras WHERE runnerup_id IS NOT NULL GROUP BY ALL)
+SELECT t.winner_id, t.competition, t.era, CAST(t.titles AS BIGINT) AS titles, CAST(coalesce(s.n, 0) AS BIGINT) AS runner_ups
+FROM titles t LEFT JOIN seconds s
+  ON s.runnerup_id = t.winner_id AND s.competition = t.competition AND s.era IS NOT DISTINCT FROM t.era
+"""
+
+ROSTER_SQL = DIMENSIONS_SQL + rf""",
+ext_members3 AS (
+  SELECT team_name, min(ord) AS first_ord, arg_max(id_team, ord) AS id_team
+  FROM (SELECT team_name, id_team, coalesce(CAST(seed_line AS BIGINT), 1099511627776 + id_team) AS ord FROM team_extended)
+  GROUP BY team_name),
+squad_rows AS (
+  SELECT row_no, regexp_replace(season, '^([0-9]{{4}})/[0-9]{{2}}([0-9]{{2}})$', '\1-\2') AS label,
+         NULLIF({_strip('team_name')}, '') AS team, lower({_strip('player_name')}) AS pkey,
+         lower(NULLIF({_strip('position')}, '')) AS position_name, number, market_value
+  FROM squad_entries),
+player_ids AS (SELECT pkey, CAST(row_number() OVER (ORDER BY pkey) AS INTEGER) AS id_player FROM (SELECT DISTINCT pkey FROM squad_rows)),
+position_ids AS (
+  SELECT position_name, CAST(row_number() OVER (ORDER BY position_name) AS INTEGER) AS id_position
+  FROM (SELECT DISTINCT position_name FROM squad_rows WHERE position_name IS NOT NULL)),
+squad_teams AS (SELECT DISTINCT team AS raw FROM squad_rows WHERE team IS NOT NULL),
+squad_candidates AS (
+  SELECT c.raw, 0 AS tier_rank, m.first_ord, m.id_team FROM squad_teams c JOIN ext_members3 m ON m.team_name = c.raw
+  UNION ALL
+  SELECT c.raw, 1, m.first_ord, m.id_team FROM squad_teams c JOIN ext_members3 m ON {_fold('m.team_name')} = {_fold('c.raw')}
+  UNION ALL
+  SELECT c.raw, 2, m.first_ord, m.id_team FROM squad_teams c JOIN ext_members3 m
+    ON contains({_fold('c.raw')}, {_fold('m.team_name')}) OR contains({_fold('m.team_name')}, {_fold('c.raw')})),
+squad_team_ids AS (SELECT raw, arg_min(id_team, (tier_rank, first_ord)) AS id_team FROM squad_candidates GROUP BY raw),
+roster AS (
+  SELECT CAST(si.season_id AS INTEGER) AS season_id, CAST(t.id_team AS INTEGER) AS id_team, p.id_player,
+         NULLIF({_strip('arg_min(r.number, r.row_no)')}, '') AS number,
+         arg_min(pos.id_position, r.row_no) AS id_position, CAST(arg_min(r.market_value, r.row_no) AS BIGINT) AS market_value
+  FROM squad_rows r JOIN season_ids si ON si.label = r.label JOIN squad_team_ids t ON t.raw = r.team
+  JOIN player_ids p ON p.pkey = r.pkey LEFT JOIN position_ids pos ON pos.position_name = r.position_name
+  GROUP BY 1, 2, 3)"""
+
+ROSTER_FACT_SQL = "WITH " + ROSTER_SQL + """
+SELECT * FROM roster
+"""
+
+MARKET_VALUE_TRENDS_SQL = "WITH " + ROSTER_SQL + """,
+previous AS (
+  SELECT s.season_id, (SELECT min(p.season_id) FROM season_seeded p
+                       WHERE p.start_year = s.start_year - 1 AND length(p.season) = 7) AS prev_season_id
+  FROM season_seeded s WHERE s.start_year IS NOT NULL),
+agg AS (
+  SELECT season_id, id_team, id_position, count(*) AS players, count(market_value) AS valued,
+         coalesce(sum(market_value), 0) AS total_value
+  FROM roster GROUP BY ALL)
+SELECT a.season_id, a.id_team, a.id_position, CAST(a.players AS BIGINT) AS players, CAST(a.valued AS BIGINT) AS valued,
+       CAST(a.total_value AS BIGINT) AS total_value, CASE WHEN a.valued > 0 THEN a.total_value / a.valued END AS avg_value,
+       CAST(b.total_value AS BIGINT) AS prev_total_value, CAST(a.total_value - b.total_value AS BIGINT) AS value_change
+FROM agg a LEFT JOIN previous pr ON pr.season_id = a.season_id
+LEFT JOIN agg b ON b.season_id = pr.prev_season_id AND b.id_team = a.id_team AND b.id_position IS NOT DISTINCT FROM a.id_position
+"""
+
+PLAYER_CAREER_SUMMARY_SQL = "WITH " + ROSTER_SQL + f""",
+names AS (
+  SELECT lower({_strip('player_name')}) AS pkey, arg_min({_strip('player_name')}, row_no) AS player_name
+  FROM squad_entries GROUP BY 1)
+SELECT r.id_player, n.player_name, CAST(count(DISTINCT r.season_id) AS BIGINT) AS seasons,
+       CAST(count(DISTINCT r.id_team) AS BIGINT) AS clubs,
+       arg_min(s.season, (s.start_year, r.season_id)) FILTER (WHERE s.start_year IS NOT NULL) AS first_season,
+       arg_max(s.season, (s.start_year, -r.season_id)) FILTER (WHERE s.start_year IS NOT NULL) AS last_season,
+       CAST(max(r.market_value) AS BIGINT) AS peak_value
+FROM roster r JOIN player_ids p ON p.id_player = r.id_player JOIN names n ON n.pkey = p.pkey
+LEFT JOIN season_seeded s ON s.season_id = r.season_id
+GROUP BY r.id_player, n.player_name
+"""
+
+POINTS_VS_SQUAD_VALUE_SQL = "WITH " + ROSTER_SQL + ",\n" + "team_season AS (WITH " + _table_sql("season_id, id_team").strip() + ")" + """
+SELECT t.season_id, t.id_team, t.matches_total, t.points, t.points / t.matches_total AS points_per_match,
+       CAST(coalesce(q.n, 0) AS BIGINT) AS squad_players, CAST(q.v AS BIGINT) AS squad_value
+FROM team_season t LEFT JOIN (SELECT season_id, id_team, count(*) AS n, sum(market_value) AS v FROM roster GROUP BY ALL) q
+  ON q.season_id = t.season_id AND q.id_team = t.id_team
+"""
