@@ -19,8 +19,9 @@ seeded AS (
   SELECT {_strip('team_name')} AS team_name, id_team, location, stadium_id, CAST(min(line_no) AS INTEGER) AS seed_line
   FROM club_list GROUP BY ALL),
 season_seeded AS (
-  SELECT season_id, arg_min(season, line_no) AS season, arg_min(start_year, line_no) AS start_year,
-         arg_min(end_year, line_no) AS end_year, arg_min(era, line_no) AS era, CAST(min(line_no) AS INTEGER) AS seed_line
+  SELECT season_id, (list(season ORDER BY line_no))[1] AS season, (list(start_year ORDER BY line_no))[1] AS start_year,
+         (list(end_year ORDER BY line_no))[1] AS end_year, (list(era ORDER BY line_no))[1] AS era,
+         CAST(min(line_no) AS INTEGER) AS seed_line
   FROM season_list GROUP BY season_id),
 season_ids AS (
   SELECT season AS label, arg_max(season_id, seed_line) AS season_id FROM season_seeded WHERE season IS NOT NULL GROUP BY season)"""
@@ -113,7 +114,7 @@ team_extended AS (
 team_ids AS (
   SELECT r.raw_name, coalesce(r.id_team, a.id_team) AS id_team FROM resolution r LEFT JOIN appended a ON a.team_name = r.raw_name),
 home_stadiums AS (
-  SELECT id_team, arg_min(stadium_id, seed_line) AS id_stadium FROM seeded GROUP BY id_team),
+  SELECT id_team, (list(stadium_id ORDER BY seed_line))[1] AS id_stadium FROM seeded GROUP BY id_team),
 fact AS (
   SELECT s.source_file, s.line_no, s.id_match, d.id_date, h.id_team AS id_home_team, a.id_team AS id_away_team,
          c.id_competition, si.season_id, hs.id_stadium, s.stage, s.status, s.result_home, s.result_away,
@@ -512,8 +513,9 @@ squad_candidates AS (
 squad_team_ids AS (SELECT raw, arg_min(id_team, (tier_rank, first_ord)) AS id_team FROM squad_candidates GROUP BY raw),
 roster AS (
   SELECT CAST(si.season_id AS INTEGER) AS season_id, CAST(t.id_team AS INTEGER) AS id_team, p.id_player,
-         NULLIF({_strip('arg_min(r.number, r.row_no)')}, '') AS number,
-         arg_min(pos.id_position, r.row_no) AS id_position, CAST(arg_min(r.market_value, r.row_no) AS BIGINT) AS market_value
+         NULLIF({_strip('(list(r.number ORDER BY r.row_no))[1]')}, '') AS number,
+         (list(pos.id_position ORDER BY r.row_no))[1] AS id_position,
+         CAST((list(r.market_value ORDER BY r.row_no))[1] AS BIGINT) AS market_value
   FROM squad_rows r JOIN season_ids si ON si.label = r.label JOIN squad_team_ids t ON t.raw = r.team
   JOIN player_ids p ON p.pkey = r.pkey LEFT JOIN position_ids pos ON pos.position_name = r.position_name
   GROUP BY 1, 2, 3)"""
