@@ -65,3 +65,28 @@ def contained_pairs(
             "o_key", "i_key"
         )
     return _blocked_pairs(outer, inner)
+
+
+def overlapping_pairs(
+    names: DataFrame,
+    members: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Pairs (o_key, i_key) where either text contains the other.
+
+    ``names`` has o_key, o_text; ``members`` (the dimension side) has i_key,
+    i_text. Only the dimension side is sized: when it fits, one broadcast
+    nested-loop join tests both directions; otherwise both directions use the
+    k-gram blocking join.
+    """
+    names = names.where(F.length("o_text") > 0)
+    members = members.where(F.length("i_text") > 0)
+    if fits(members, max_broadcast_rows):
+        either = (F.instr(F.col("o_text"), F.col("i_text")) > 0) | (F.instr(F.col("i_text"), F.col("o_text")) > 0)
+        return names.join(F.broadcast(members), either).select("o_key", "i_key")
+    forward = _blocked_pairs(names, members)
+    backward = _blocked_pairs(
+        members.select(F.col("i_key").alias("o_key"), F.col("i_text").alias("o_text")),
+        names.select(F.col("o_key").alias("i_key"), F.col("o_text").alias("i_text")),
+    ).select(F.col("i_key").alias("o_key"), F.col("o_key").alias("i_key"))
+    return forward.unionByName(backward).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.text import drop_first_word, fold
-from pitchside.operators.containment import contained_pairs
+from pitchside.operators.containment import overlapping_pairs
 
 EXACT = "exact"
 FOLDED = "folded"
@@ -90,12 +90,8 @@ def resolve_names(
             remaining = remaining.join(h.select("raw_name"), "raw_name", "left_anti")
         names_k = remaining.select(F.col("raw_name").alias("o_key"), contains_key(F.col("raw_name")).alias("o_text"))
         dim_k = members.select(F.col("team_name").alias("i_key"), contains_key(F.col("team_name")).alias("i_text"))
-        forward = contained_pairs(names_k, dim_k).select(F.col("o_key").alias("raw_name"), F.col("i_key").alias("team_name"))
-        backward = contained_pairs(
-            dim_k.select(F.col("i_key").alias("o_key"), F.col("i_text").alias("o_text")),
-            names_k.select(F.col("o_key").alias("i_key"), F.col("o_text").alias("i_text")),
-        ).select(F.col("i_key").alias("raw_name"), F.col("o_key").alias("team_name"))
-        pairs = forward.unionByName(backward).distinct().join(members, "team_name")
+        found = overlapping_pairs(names_k, dim_k).select(F.col("o_key").alias("raw_name"), F.col("i_key").alias("team_name"))
+        pairs = found.join(members, "team_name")
         hits.append(pairs.select("raw_name", "team_name", "first_ord", "id_team", F.lit(rank[CONTAINS]).alias("_rank"), F.lit(CONTAINS).alias("tier")))
 
     best = None

@@ -29,11 +29,19 @@ class Warehouse:
     # -- storage -------------------------------------------------------------------
     @cached_property
     def work_dir(self) -> str:
-        return self._work_dir or storage.run_folder(self.spark, "warehouse")
+        """Folder of stored frames, keyed by a fingerprint of the input tables, so
+        jobs over unchanged inputs reuse frames an earlier job completed."""
+        if self._work_dir:
+            return self._work_dir
+        inputs = [tables.table_path(self.folder, name) for name in tables.ALL_TABLES]
+        key = storage.input_fingerprint(self.spark, inputs)
+        return f"{storage.checkpoint_root(self.spark).rstrip('/')}/warehouse-{key}"
 
     def _stored(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` once under the work folder and read it back (lineage cut there)."""
         path = f"{self.work_dir}/{name}"
-        storage.write_parquet(df, path, partition_by=partition_by, sort_within=partition_by)
+        if not storage.is_complete(self.spark, path):
+            storage.write_parquet(df, path, partition_by=partition_by, sort_within=partition_by)
         return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:

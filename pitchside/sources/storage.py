@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +68,36 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     if not fs.exists(path):
         return []
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(path)]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of every file under ``paths``: name, length and modification time.
+
+    Stored results keyed by it are reused only while the inputs are unchanged.
+    """
+    digest = hashlib.sha256()
+    for path in paths:
+        p, fs = _fs(spark, path)
+        if not fs.exists(p):
+            digest.update(f"{path}|absent".encode())
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()[:20]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset at ``path`` was written to the end (has its success marker)."""
+    p, fs = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))

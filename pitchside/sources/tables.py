@@ -12,6 +12,7 @@ HONOURS = "honours"
 CAREER_SCORERS = "career_scorers"
 SEASON_SCORERS = "season_scorers"
 SQUAD_ENTRIES = "squad_entries"
+ALL_TABLES = (FEED_LINES, CLUB_LIST, SEASON_LIST, HONOURS, CAREER_SCORERS, SEASON_SCORERS, SQUAD_ENTRIES)
 
 
 def table_path(folder: str, name: str) -> str:
