@@ -221,6 +221,18 @@ def team_form(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).form
 
 
+def team_form_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Running form that restarts at each season."""
+    wh = Warehouse(spark, folder)
+    return reports.team_form_by_season(wh.sides, wh.fact, wh.dates)
+
+
+def goal_difference_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's change in points and goal difference from its previous season."""
+    wh = Warehouse(spark, folder)
+    return reports.goal_difference_trends(wh.team_season, wh.season_seeded)
+
+
 # -- scorers ---------------------------------------------------------------------------
 def scorer_club_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Primary club texts of the scorer lists resolved to team ids."""

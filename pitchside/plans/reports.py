@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def head_to_head(fact: DataFrame) -> DataFrame:
 
 def running_window_sum(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: list[str],
     value: str,
     size: int,
@@ -65,6 +67,8 @@ def running_window_sum(
 ) -> DataFrame:
     """Sum and count of ``value`` over each row and its ``size - 1`` predecessors per ``key``.
 
+    ``key`` is one column or several.
+
     A plain window partitioned by ``key`` sorts a hot key in one task. Here rows
     are range-partitioned on (key, order), so a hot key spreads over many
     partitions; the window runs per (key, partition). Only the first ``size - 1``
@@ -73,18 +77,19 @@ def running_window_sum(
     2(size - 1)) are windowed again per key, and their results replace the heads'.
     ``row_id`` names non-null columns that identify a row.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     span = size - 1
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
-    group = Window.partitionBy(key, "_part").orderBy(*order)
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    group = Window.partitionBy(*keys, "_part").orderBy(*order)
     local = (
         ranged.withColumn("_head", F.row_number().over(group))
-        .withColumn("_tail", F.row_number().over(Window.partitionBy(key, "_part").orderBy(*[F.col(c).desc() for c in order])))
+        .withColumn("_tail", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*[F.col(c).desc() for c in order])))
         .withColumn("window_sum", F.sum(value).over(group.rowsBetween(-span, 0)))
         .withColumn("window_rows", F.count(F.lit(1)).over(group.rowsBetween(-span, 0)))
     )
     edges = local.where((F.col("_head") <= span) | (F.col("_tail") <= span))
-    across = Window.partitionBy(key).orderBy(*order).rowsBetween(-span, 0)
+    across = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-span, 0)
     fixed = (
         edges.withColumn("_fix_sum", F.sum(value).over(across))
         .withColumn("_fix_rows", F.count(F.lit(1)).over(across))
@@ -99,16 +104,11 @@ def running_window_sum(
     )
 
 
-def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Points from each team's last five played matches, at every played match.
-
-    ``sides`` is the home/away unpivot of ``fact``; kickoff comes from the date
-    dimension through the fact's id_date. Sides are ordered by kickoff, id_match,
-    source_file and line_no within a team.
-    """
+def _played_sides(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Sides of played matches with a known team, their kickoff and points earned."""
     kick = dates.select("id_date", F.col("date").alias("kickoff"))
     keys = fact.select("source_file", "line_no", "id_match", "id_date").join(kick, "id_date")
-    played = (
+    return (
         sides.where(F.col("id_team").isNotNull() & F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())
         .join(keys, ["source_file", "line_no"])
         .withColumn(
@@ -117,11 +117,23 @@ def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
             .when(F.col("goals_for") == F.col("goals_against"), DRAW_POINTS)
             .otherwise(0),
         )
-        .select("source_file", "line_no", "side", "id_team", "kickoff", "id_match", "points")
+        .select("source_file", "line_no", "side", "id_team", "season_id", "kickoff", "id_match", "points")
     )
-    # (source_file, line_no, side) is unique, so the order is total within a team.
-    order = ["kickoff", "id_match", "source_file", "line_no", "side"]
-    form = running_window_sum(played, "id_team", order, "points", FORM_WINDOW, ["source_file", "line_no", "side"])
+
+
+# (source_file, line_no, side) is unique, so this order is total within a team.
+_FORM_ORDER = ["kickoff", "id_match", "source_file", "line_no", "side"]
+_SIDE_ID = ["source_file", "line_no", "side"]
+
+
+def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Points from each team's last five played matches, at every played match.
+
+    ``sides`` is the home/away unpivot of ``fact``; kickoff comes from the date
+    dimension through the fact's id_date. Sides are ordered by kickoff, id_match,
+    source_file and line_no within a team.
+    """
+    form = running_window_sum(_played_sides(sides, fact, dates), "id_team", _FORM_ORDER, "points", FORM_WINDOW, _SIDE_ID)
     return form.select(
         "source_file",
         "line_no",
@@ -132,3 +144,61 @@ def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
         F.col("window_sum").cast("int").alias("form_points"),
         F.col("window_rows").cast("int").alias("form_matches"),
     )
+
+
+def team_form_by_season(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Running form that restarts at each season: points from a team's last five
+    played matches of the same season, at every played match.
+
+    Early-season form then reflects only the new season, not the end of the
+    previous one. Matches without a season form a group of their own.
+    """
+    form = running_window_sum(
+        _played_sides(sides, fact, dates), ["id_team", "season_id"], _FORM_ORDER, "points", FORM_WINDOW, _SIDE_ID
+    )
+    return form.select(
+        "source_file",
+        "line_no",
+        "side",
+        "id_team",
+        "season_id",
+        "kickoff",
+        F.col("points").cast("int"),
+        F.col("window_sum").cast("int").alias("form_points"),
+        F.col("window_rows").cast("int").alias("form_matches"),
+    )
+
+
+def goal_difference_trends(team_season: DataFrame, season_seeded: DataFrame) -> DataFrame:
+    """Each team's change in points and goal difference from its previous season.
+
+    The previous season is the team's last earlier season in the table (by start
+    year, then season id), so gaps between appearances are bridged and reported
+    as ``years_since_prev``. The window is partitioned by team over the
+    team-season table, which holds at most one row per season for a team.
+    """
+    seasons = season_seeded.select("season_id", "season", "start_year")
+    rows = team_season.select("season_id", "id_team", "matches_total", "points", "goals_diff").join(
+        seasons, "season_id", "left"
+    )
+    w = Window.partitionBy("id_team").orderBy(F.col("start_year").asc_nulls_last(), F.col("season_id").asc_nulls_last())
+    prev = rows.select(
+        "*",
+        F.lag("season_id").over(w).alias("prev_season_id"),
+        F.lag("start_year").over(w).alias("_prev_year"),
+        F.lag("points").over(w).alias("_prev_points"),
+        F.lag("goals_diff").over(w).alias("_prev_diff"),
+    )
+    return prev.select(
+        "id_team",
+        "season_id",
+        "season",
+        F.col("start_year").cast("int"),
+        F.col("matches_total").cast("int"),
+        F.col("points").cast("int"),
+        F.col("goals_diff").cast("int"),
+        F.col("prev_season_id").cast("int"),
+        (F.col("start_year") - F.col("_prev_year")).cast("int").alias("years_since_prev"),
+        (F.col("points") - F.col("_prev_points")).cast("int").alias("points_change"),
+        (F.col("goals_diff") - F.col("_prev_diff")).cast("int").alias("goals_diff_change"),
+    )

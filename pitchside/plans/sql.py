@@ -342,6 +342,20 @@ FROM played
 WINDOW w AS (PARTITION BY id_team ORDER BY kickoff, id_match, source_file, line_no, side ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
 
+# Running form restarting at each season: the team form window per (team, season).
+TEAM_FORM_BY_SEASON_SQL = "WITH " + DIMENSIONS_SQL + """,
+played AS (
+  SELECT s.source_file, s.line_no, s.side, s.id_team, s.season_id, d.date AS kickoff, f.id_match,
+         CASE WHEN s.goals_for > s.goals_against THEN 3 WHEN s.goals_for = s.goals_against THEN 1 ELSE 0 END AS points
+  FROM sides s JOIN fact f USING (source_file, line_no) JOIN dates d ON d.id_date = f.id_date
+  WHERE s.id_team IS NOT NULL AND s.goals_for IS NOT NULL AND s.goals_against IS NOT NULL)
+SELECT source_file, line_no, side, id_team, season_id, kickoff, CAST(points AS INTEGER) AS points,
+       CAST(sum(points) OVER w AS INTEGER) AS form_points, CAST(count(*) OVER w AS INTEGER) AS form_matches
+FROM played
+WINDOW w AS (PARTITION BY id_team, season_id ORDER BY kickoff, id_match, source_file, line_no, side
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
 STANDINGS_SQL = DIMENSIONS_SQL + ",\n" + "team_season AS (WITH " + _table_sql("season_id, id_team").strip() + "),\n" + """
 previous AS (
   SELECT s.season_id, (SELECT min(p.season_id) FROM season_seeded p
@@ -560,3 +574,20 @@ SELECT t.season_id, t.id_team, t.matches_total, t.points, t.points / t.matches_t
 FROM team_season t LEFT JOIN (SELECT season_id, id_team, count(*) AS n, sum(market_value) AS v FROM roster GROUP BY ALL) q
   ON q.season_id = t.season_id AND q.id_team = t.id_team
 """
+
+# Change in points and goal difference from each team's previous season in the table.
+GOAL_DIFFERENCE_TRENDS_SQL = "WITH " + STANDINGS_SQL + """,
+rows AS (
+  SELECT t.id_team, t.season_id, s.season, s.start_year, t.matches_total, t.points, t.goals_diff
+  FROM team_season t LEFT JOIN season_seeded s ON s.season_id = t.season_id),
+lagged AS (
+  SELECT *, lag(season_id) OVER w AS prev_season_id, lag(start_year) OVER w AS prev_year,
+         lag(points) OVER w AS prev_points, lag(goals_diff) OVER w AS prev_diff
+  FROM rows
+  WINDOW w AS (PARTITION BY id_team ORDER BY start_year ASC NULLS LAST, season_id ASC NULLS LAST))
+SELECT id_team, season_id, season, CAST(start_year AS INTEGER) AS start_year, CAST(matches_total AS INTEGER) AS matches_total,
+       CAST(points AS INTEGER) AS points, CAST(goals_diff AS INTEGER) AS goals_diff, CAST(prev_season_id AS INTEGER) AS prev_season_id,
+       CAST(start_year - prev_year AS INTEGER) AS years_since_prev, CAST(points - prev_points AS INTEGER) AS points_change,
+       CAST(goals_diff - prev_diff AS INTEGER) AS goals_diff_change
+FROM lagged
+"""

@@ -41,3 +41,21 @@ def test_running_window_splits_a_hot_key_exactly(spark):
     for parts in (1, 7, 40):
         got = running_window_sum(df, "k", ["t"], "v", 5, ["k", "t"], partitions=parts).collect()
         assert {(r.k, r.t): (r.window_sum, r.window_rows) for r in got} == want
+
+
+def test_running_window_with_two_key_columns_and_null_key_parts(spark):
+    from pitchside.plans.reports import running_window_sum
+
+    # A hot (team, season) pair, other pairs, and rows whose season is unknown.
+    rows = [(7, None if i % 11 == 0 else (1 if i % 3 else 2), i, i % 4) for i in range(1500)]
+    rows += [(8, 1, i, 1) for i in range(3)]
+    df = spark.createDataFrame(rows, "team int, season int, t int, v int")
+    want = {}
+    for key in {(a, b) for a, b, _, _ in rows}:
+        seq = sorted((t, v) for a, b, t, v in rows if (a, b) == key)
+        for j, (t, v) in enumerate(seq):
+            window = seq[max(0, j - 4): j + 1]
+            want[(key[0], t)] = (sum(x for _, x in window), len(window))
+    for parts in (1, 9, 60):
+        got = running_window_sum(df, ["team", "season"], ["t"], "v", 5, ["team", "t"], partitions=parts).collect()
+        assert {(r.team, r.t): (r.window_sum, r.window_rows) for r in got} == want

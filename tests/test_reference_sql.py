@@ -50,6 +50,8 @@ CASES = {
     "result_patterns": sql.RESULT_PATTERNS_SQL,
     "head_to_head": sql.HEAD_TO_HEAD_SQL,
     "team_form": sql.TEAM_FORM_SQL,
+    "team_form_by_season": sql.TEAM_FORM_BY_SEASON_SQL,
+    "goal_difference_trends": sql.GOAL_DIFFERENCE_TRENDS_SQL,
     "scorer_club_resolution": sql.SCORER_CLUB_RESOLUTION_SQL,
     "career_scorer_table": sql.CAREER_SCORER_TABLE_SQL,
     "season_scorer_table": sql.SEASON_SCORER_TABLE_SQL,
