@@ -53,14 +53,16 @@ def _store(spark: SparkSession, out_dir: str, table: str, df: DataFrame, partiti
     return stored
 
 
-def build_warehouse(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, folder: str, out_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build every warehouse table from the inputs in ``folder`` into ``out_dir``.
 
     Returns one row per written table with its row count. Files that ingestion
     skipped (not match files, or without data lines) are reported under
-    ``reports/skipped_files``. Scorer and honours lists are optional.
+    ``reports/skipped_files``. Scorer and honours lists are optional. Shared
+    intermediate frames go to ``work_dir`` when given (a new folder forces a
+    build from the raw inputs), else to the folder keyed by the inputs.
     """
-    wh = Warehouse(spark, folder)
+    wh = Warehouse(spark, folder, work_dir)
     inventory = feed.file_inventory(wh.feed_lines)
     storage.write_parquet(inventory.where(F.col("status") != "ok"), f"{out_dir}/reports/skipped_files")
 
