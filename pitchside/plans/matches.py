@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.resolve import MATCH_TIERS, NONE, resolve_names
 from pitchside.plans.dimensions import DEFAULT_COMPETITION, match_team_names, season_lookup, team_order
 
@@ -88,15 +89,18 @@ def match_fact(
     """One fact row per staged row with surrogate keys; missing keys stay null.
 
     ``names`` maps raw_name to id_team; ``stadiums`` maps id_team to id_stadium.
-    Every lookup is a left join against a dimension-sized table.
+    Every lookup is a left join against a dimension-sized table, broadcast when
+    its row count is within the broadcast bound, so the staged rows are never
+    shuffled by a key that one busy club or matchday can dominate. A lookup
+    past the bound is left to a shuffle join with adaptive skew handling.
     """
-    names = names
+    names = broadcast_if_small(names)
     home = names.select(F.col("raw_name").alias("home_team_name"), F.col("id_team").alias("id_home_team"))
     away = names.select(F.col("raw_name").alias("away_team_name"), F.col("id_team").alias("id_away_team"))
-    date_ids = dates.select(F.col("date").alias("date_parsed"), "id_date")
-    comp_ids = competitions.select(F.col("competition").alias("_comp"), "id_competition")
-    season_ids = season_lookup(season_seeded).withColumnRenamed("_label", "season")
-    stadium_ids = stadiums.select(F.col("id_team").alias("id_home_team"), "id_stadium")
+    date_ids = broadcast_if_small(dates.select(F.col("date").alias("date_parsed"), "id_date"))
+    comp_ids = broadcast_if_small(competitions.select(F.col("competition").alias("_comp"), "id_competition"))
+    season_ids = broadcast_if_small(season_lookup(season_seeded).withColumnRenamed("_label", "season"))
+    stadium_ids = broadcast_if_small(stadiums.select(F.col("id_team").alias("id_home_team"), "id_stadium"))
     fact = (
         staged.withColumn("_comp", F.coalesce(F.col("competition"), F.lit(default_competition)))
         .join(home, "home_team_name", "left")
