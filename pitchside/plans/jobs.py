@@ -224,7 +224,7 @@ def team_form(spark: SparkSession, folder: str) -> DataFrame:
 def team_form_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Running form that restarts at each season."""
     wh = Warehouse(spark, folder)
-    return reports.team_form_by_season(wh.sides, wh.fact, wh.dates)
+    return reports.team_form_by_season(wh.fact, wh.dates)
 
 
 def goal_difference_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,4 +171,4 @@ class Warehouse:
     # -- reports -------------------------------------------------------------------
     @cached_property
     def form(self) -> DataFrame:
-        return reports.team_form(self.sides, self.fact, self.dates)
+        return reports.team_form(self.fact, self.dates)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.rates import ratio
+from pitchside.operators.joins import broadcast_if_small
 from pitchside.plans.standings import DRAW_POINTS, WIN_POINTS
 
 # Matches in a running form window (this one and up to four before it).
@@ -62,20 +63,19 @@ def running_window_sum(
     order: list[str],
     value: str,
     size: int,
-    row_id: list[str],
     partitions: int | None = None,
 ) -> DataFrame:
     """Sum and count of ``value`` over each row and its ``size - 1`` predecessors per ``key``.
 
-    ``key`` is one column or several.
+    ``key`` is one column or several; ``order`` must be total within a key.
 
     A plain window partitioned by ``key`` sorts a hot key in one task. Here rows
     are range-partitioned on (key, order), so a hot key spreads over many
     partitions; the window runs per (key, partition). Only the first ``size - 1``
     rows of each (key, partition) group can have predecessors elsewhere: those
     heads and every group's last ``size - 1`` rows (a set bounded by groups x
-    2(size - 1)) are windowed again per key, and their results replace the heads'.
-    ``row_id`` names non-null columns that identify a row.
+    2(size - 1)) are windowed again per key, and the repaired heads are put back
+    in place of the originals by a union, so no row is joined or shuffled again.
     """
     keys = [key] if isinstance(key, str) else list(key)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -90,27 +90,40 @@ def running_window_sum(
     )
     edges = local.where((F.col("_head") <= span) | (F.col("_tail") <= span))
     across = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-span, 0)
-    fixed = (
-        edges.withColumn("_fix_sum", F.sum(value).over(across))
-        .withColumn("_fix_rows", F.count(F.lit(1)).over(across))
+    repaired = (
+        edges.withColumn("window_sum", F.sum(value).over(across))
+        .withColumn("window_rows", F.count(F.lit(1)).over(across))
         .where(F.col("_head") <= span)
-        .select(*row_id, "_fix_sum", "_fix_rows")
-    )
-    return (
-        local.join(fixed, row_id, "left")
-        .withColumn("window_sum", F.coalesce("_fix_sum", "window_sum"))
-        .withColumn("window_rows", F.coalesce("_fix_rows", "window_rows"))
-        .drop("_part", "_head", "_tail", "_fix_sum", "_fix_rows")
     )
+    return local.where(F.col("_head") > span).unionByName(repaired).drop("_part", "_head", "_tail")
+
 
+def _played_sides(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Sides of played matches with a known team, their kickoff and points earned.
 
-def _played_sides(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Sides of played matches with a known team, their kickoff and points earned."""
-    kick = dates.select("id_date", F.col("date").alias("kickoff"))
-    keys = fact.select("source_file", "line_no", "id_match", "id_date").join(kick, "id_date")
+    Kickoff is looked up on the fact (a checked broadcast of the date dimension)
+    before the home/away unpivot, so no fact-sized input is shuffled to attach it.
+    """
+    kick = broadcast_if_small(dates.select("id_date", F.col("date").alias("kickoff")))
+    dated = fact.select(
+        "source_file", "line_no", "id_match", "id_date", "season_id",
+        "id_home_team", "id_away_team", "result_home", "result_away",
+    ).join(kick, "id_date")
+    home = F.struct(
+        F.lit("home").alias("side"),
+        F.col("id_home_team").alias("id_team"),
+        F.col("result_home").alias("goals_for"),
+        F.col("result_away").alias("goals_against"),
+    )
+    away = F.struct(
+        F.lit("away").alias("side"),
+        F.col("id_away_team").alias("id_team"),
+        F.col("result_away").alias("goals_for"),
+        F.col("result_home").alias("goals_against"),
+    )
     return (
-        sides.where(F.col("id_team").isNotNull() & F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())
-        .join(keys, ["source_file", "line_no"])
+        dated.select("source_file", "line_no", "id_match", "season_id", "kickoff", F.inline(F.array(home, away)))
+        .where(F.col("id_team").isNotNull() & F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())
         .withColumn(
             "points",
             F.when(F.col("goals_for") > F.col("goals_against"), WIN_POINTS)
@@ -123,17 +136,16 @@ def _played_sides(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFr
 
 # (source_file, line_no, side) is unique, so this order is total within a team.
 _FORM_ORDER = ["kickoff", "id_match", "source_file", "line_no", "side"]
-_SIDE_ID = ["source_file", "line_no", "side"]
 
 
-def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
+def team_form(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Points from each team's last five played matches, at every played match.
 
-    ``sides`` is the home/away unpivot of ``fact``; kickoff comes from the date
-    dimension through the fact's id_date. Sides are ordered by kickoff, id_match,
-    source_file and line_no within a team.
+    Each match counts once for its home and once for its away team; kickoff
+    comes from the date dimension through the fact's id_date. Sides are ordered
+    by kickoff, id_match, source_file and line_no within a team.
     """
-    form = running_window_sum(_played_sides(sides, fact, dates), "id_team", _FORM_ORDER, "points", FORM_WINDOW, _SIDE_ID)
+    form = running_window_sum(_played_sides(fact, dates), "id_team", _FORM_ORDER, "points", FORM_WINDOW)
     return form.select(
         "source_file",
         "line_no",
@@ -146,7 +158,7 @@ def team_form(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def team_form_by_season(sides: DataFrame, fact: DataFrame, dates: DataFrame) -> DataFrame:
+def team_form_by_season(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Running form that restarts at each season: points from a team's last five
     played matches of the same season, at every played match.
 
@@ -154,7 +166,7 @@ def team_form_by_season(sides: DataFrame, fact: DataFrame, dates: DataFrame) ->
     previous one. Matches without a season form a group of their own.
     """
     form = running_window_sum(
-        _played_sides(sides, fact, dates), ["id_team", "season_id"], _FORM_ORDER, "points", FORM_WINDOW, _SIDE_ID
+        _played_sides(fact, dates), ["id_team", "season_id"], _FORM_ORDER, "points", FORM_WINDOW
     )
     return form.select(
         "source_file",

@@ -39,7 +39,7 @@ def test_running_window_splits_a_hot_key_exactly(spark):
             window = seq[max(0, j - 4): j + 1]
             want[(k, t)] = (sum(x for _, x in window), len(window))
     for parts in (1, 7, 40):
-        got = running_window_sum(df, "k", ["t"], "v", 5, ["k", "t"], partitions=parts).collect()
+        got = running_window_sum(df, "k", ["t"], "v", 5, partitions=parts).collect()
         assert {(r.k, r.t): (r.window_sum, r.window_rows) for r in got} == want
 
 
@@ -57,5 +57,5 @@ def test_running_window_with_two_key_columns_and_null_key_parts(spark):
             window = seq[max(0, j - 4): j + 1]
             want[(key[0], t)] = (sum(x for _, x in window), len(window))
     for parts in (1, 9, 60):
-        got = running_window_sum(df, ["team", "season"], ["t"], "v", 5, ["team", "t"], partitions=parts).collect()
+        got = running_window_sum(df, ["team", "season"], ["t"], "v", 5, partitions=parts).collect()
         assert {(r.team, r.t): (r.window_sum, r.window_rows) for r in got} == want
