@@ -8,6 +8,7 @@ frames never rescan the raw feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,18 @@ class Warehouse:
         key = storage.input_fingerprint(self.spark, inputs)
         return f"{storage.checkpoint_root(self.spark).rstrip('/')}/warehouse-{key}"
 
-    def _stored(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` once under the work folder and read it back (lineage cut there)."""
+    def _stored(
+        self, df: DataFrame | Callable[[], DataFrame], name: str, partition_by: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """Write ``df`` once under the work folder and read it back (lineage cut there).
+
+        ``df`` may be a function that builds the frame; it runs only when the
+        frame is not stored yet, so plan-time work (size checks) is skipped too.
+        """
         path = f"{self.work_dir}/{name}"
         if not storage.is_complete(self.spark, path):
-            storage.write_parquet(df, path, partition_by=partition_by, sort_within=partition_by)
+            frame = df() if callable(df) else df
+            storage.write_parquet(frame, path, partition_by=partition_by, sort_within=partition_by)
         return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
@@ -70,15 +78,15 @@ class Warehouse:
 
     @cached_property
     def competitions(self) -> DataFrame:
-        return dims.competition_dimension(self.staged)
+        return self._stored(dims.competition_dimension(self.staged), "competition_dimension")
 
     @cached_property
     def dates(self) -> DataFrame:
-        return dims.date_dimension(self.staged)
+        return self._stored(dims.date_dimension(self.staged), "date_dimension")
 
     @cached_property
     def stadiums(self) -> DataFrame:
-        return dims.stadium_dimension(self.staged)
+        return self._stored(dims.stadium_dimension(self.staged), "stadium_dimension")
 
     @cached_property
     def seasons_derived(self) -> DataFrame:
@@ -100,15 +108,17 @@ class Warehouse:
     # -- facts ---------------------------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
-        built = matches.match_fact(
-            self.staged,
-            matches.team_id_lookup(self.resolution, self.team_extended),
-            self.dates,
-            self.competitions,
-            self.season_seeded,
-            matches.home_stadiums(self.team_extended),
-        )
-        return self._stored(built, "match_fact", partition_by=("season_id",)).select(*matches.FACT_COLUMNS)
+        def build() -> DataFrame:
+            return matches.match_fact(
+                self.staged,
+                matches.team_id_lookup(self.resolution, self.team_extended),
+                self.dates,
+                self.competitions,
+                self.season_seeded,
+                matches.home_stadiums(self.team_extended),
+            )
+
+        return self._stored(build, "match_fact", partition_by=("season_id",)).select(*matches.FACT_COLUMNS)
 
     @cached_property
     def sentinel_fact(self) -> DataFrame:
