@@ -211,6 +211,11 @@ def result_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return reports.result_patterns(Warehouse(spark, folder).fact)
 
 
+def home_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-minus-away points and goals per played match by season and competition."""
+    return reports.home_advantage(Warehouse(spark, folder).fact)
+
+
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """Record between every pair of teams that met."""
     return reports.head_to_head(Warehouse(spark, folder).fact)

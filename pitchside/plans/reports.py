@@ -38,6 +38,38 @@ def result_patterns(fact: DataFrame) -> DataFrame:
     )
 
 
+def home_advantage(fact: DataFrame) -> DataFrame:
+    """Home advantage per season and competition over played matches.
+
+    Points and goals per played match for the home and the away side, and the
+    home-minus-away differences. One aggregate, combined map-side, so a season
+    holding most matches is reduced before the shuffle.
+    """
+    rh, ra = F.col("result_home"), F.col("result_away")
+    played = rh.isNotNull() & ra.isNotNull()
+    home_pts = F.when(rh > ra, WIN_POINTS).when(rh == ra, DRAW_POINTS).otherwise(0)
+    away_pts = F.when(ra > rh, WIN_POINTS).when(rh == ra, DRAW_POINTS).otherwise(0)
+    agg = fact.groupBy("season_id", "id_competition").agg(
+        F.count_if(played).alias("played"),
+        F.sum(F.when(played, home_pts)).alias("_hp"),
+        F.sum(F.when(played, away_pts)).alias("_ap"),
+        F.sum(F.when(played, rh)).alias("_hg"),
+        F.sum(F.when(played, ra)).alias("_ag"),
+    )
+    n = F.col("played")
+    return agg.select(
+        F.col("season_id").cast("int"),
+        F.col("id_competition").cast("int"),
+        n.cast("bigint").alias("played"),
+        ratio(F.col("_hp"), n).alias("home_points_per_match"),
+        ratio(F.col("_ap"), n).alias("away_points_per_match"),
+        ratio(F.col("_hp") - F.col("_ap"), n).alias("points_advantage"),
+        ratio(F.col("_hg"), n).alias("home_goals_per_match"),
+        ratio(F.col("_ag"), n).alias("away_goals_per_match"),
+        ratio(F.col("_hg") - F.col("_ag"), n).alias("goals_advantage"),
+    )
+
+
 def head_to_head(fact: DataFrame) -> DataFrame:
     """Meetings, wins each way, draws and goals for every pair of teams that met."""
     h, a = F.col("id_home_team"), F.col("id_away_team")

@@ -298,6 +298,29 @@ SELECT CAST(season_id AS INTEGER) AS season_id, CAST(id_team AS INTEGER) AS id_t
 FROM j
 """
 
+# Home advantage per season and competition: home and away points and goals per played match.
+HOME_ADVANTAGE_SQL = "WITH " + DIMENSIONS_SQL + """,
+p AS (
+  SELECT season_id, id_competition, result_home AS hg, result_away AS ag,
+         CASE WHEN result_home > result_away THEN 3 WHEN result_home = result_away THEN 1 ELSE 0 END AS hp,
+         CASE WHEN result_away > result_home THEN 3 WHEN result_home = result_away THEN 1 ELSE 0 END AS ap,
+         result_home IS NOT NULL AND result_away IS NOT NULL AS played
+  FROM fact),
+r AS (
+  SELECT season_id, id_competition, count(*) FILTER (WHERE played) AS n,
+         sum(hp) FILTER (WHERE played) AS hp, sum(ap) FILTER (WHERE played) AS ap,
+         sum(hg) FILTER (WHERE played) AS hg, sum(ag) FILTER (WHERE played) AS ag
+  FROM p GROUP BY season_id, id_competition)
+SELECT season_id, id_competition, CAST(n AS BIGINT) AS played,
+       CASE WHEN n > 0 THEN hp / n END AS home_points_per_match,
+       CASE WHEN n > 0 THEN ap / n END AS away_points_per_match,
+       CASE WHEN n > 0 THEN (hp - ap) / n END AS points_advantage,
+       CASE WHEN n > 0 THEN hg / n END AS home_goals_per_match,
+       CASE WHEN n > 0 THEN ag / n END AS away_goals_per_match,
+       CASE WHEN n > 0 THEN (hg - ag) / n END AS goals_advantage
+FROM r
+"""
+
 RESULT_PATTERNS_SQL = "WITH " + DIMENSIONS_SQL + """,
 r AS (
   SELECT season_id, id_competition, count(*) AS matches,

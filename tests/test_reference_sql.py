@@ -49,6 +49,7 @@ CASES = {
     "season_team_membership": sql.SEASON_TEAM_MEMBERSHIP_SQL,
     "result_patterns": sql.RESULT_PATTERNS_SQL,
     "head_to_head": sql.HEAD_TO_HEAD_SQL,
+    "home_advantage": sql.HOME_ADVANTAGE_SQL,
     "team_form": sql.TEAM_FORM_SQL,
     "team_form_by_season": sql.TEAM_FORM_BY_SEASON_SQL,
     "goal_difference_trends": sql.GOAL_DIFFERENCE_TRENDS_SQL,
