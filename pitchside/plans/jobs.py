@@ -232,6 +232,12 @@ def team_form_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return reports.team_form_by_season(wh.fact, wh.dates)
 
 
+def team_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's longest winning, unbeaten and losing runs per season."""
+    wh = Warehouse(spark, folder)
+    return reports.team_streaks(wh.fact, wh.dates)
+
+
 def goal_difference_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's change in points and goal difference from its previous season."""
     wh = Warehouse(spark, folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.rates import ratio
 from pitchside.operators.joins import broadcast_if_small
 from pitchside.plans.standings import DRAW_POINTS, WIN_POINTS
+from pitchside.sources import storage
 
 # Matches in a running form window (this one and up to four before it).
 FORM_WINDOW = 5
@@ -89,6 +90,18 @@ def head_to_head(fact: DataFrame) -> DataFrame:
     ).select(F.col("team_a").cast("int"), F.col("team_b").cast("int"), "meetings", "played", "a_wins", "b_wins", "draws", "a_goals", "b_goals")
 
 
+def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on (keys, order) with their partition number in ``_part``.
+
+    The result is checkpointed to the session's checkpoint folder: later steps
+    read ``_part`` along more than one branch, and a recomputed range exchange
+    need not place every row in the same partition again.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    storage.checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+
+
 def running_window_sum(
     df: DataFrame,
     key: str | Sequence[str],
@@ -110,9 +123,8 @@ def running_window_sum(
     in place of the originals by a union, so no row is joined or shuffled again.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     span = size - 1
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, keys, order, partitions)
     group = Window.partitionBy(*keys, "_part").orderBy(*order)
     local = (
         ranged.withColumn("_head", F.row_number().over(group))
@@ -130,6 +142,40 @@ def running_window_sum(
     return local.where(F.col("_head") > span).unionByName(repaired).drop("_part", "_head", "_tail")
 
 
+def running_total(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: list[str],
+    values: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Cumulative sums of ``values`` per ``key`` in ``order`` (up to and including each row).
+
+    Rows are range-partitioned on (key, order) so a hot key spreads over many
+    partitions; each (key, partition) is summed locally, and the totals of the
+    earlier partitions of the same key (a table bounded by keys + partitions)
+    are added back. Adds ``total_<value>`` columns. Key parts may be null.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    ranged = _ranged(df, keys, order, partitions)
+    upto = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(v).over(upto).alias(f"_run_{v}") for v in values])
+    totals = ranged.groupBy(*keys, "_part").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = broadcast_if_small(
+        totals.select(
+            *[F.col(k).alias(f"_o_{k}") for k in keys],
+            F.col("_part").alias("_o_part"),
+            *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],
+        )
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys] + [F.col("_part") == F.col("_o_part")]
+    joined = local.join(offsets, cond)
+    return joined.select(
+        *df.columns, *[(F.col(f"_run_{v}") + F.col(f"_off_{v}")).alias(f"total_{v}") for v in values]
+    )
+
+
 def _played_sides(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Sides of played matches with a known team, their kickoff and points earned.
 
@@ -213,6 +259,52 @@ def team_form_by_season(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def team_streaks(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each team's longest winning, unbeaten and losing runs per season.
+
+    Played matches in the running-form order. A run is a maximal stretch of
+    matches of one kind; a match of another kind ends it. Every row's run is
+    named by how many breaking matches came before it (a skew-safe running
+    count), so run lengths are plain grouped counts, combined map-side.
+    Matches without a season form a group of their own.
+    """
+    keys = ["id_team", "season_id"]
+    p = F.col("points")
+    flagged = _played_sides(fact, dates).select(
+        *keys, *_FORM_ORDER,
+        (p == WIN_POINTS).alias("_win"),
+        (p == 0).alias("_loss"),
+        (p != WIN_POINTS).cast("int").alias("not_win"),
+        (p == 0).cast("int").alias("loss"),
+        (p != 0).cast("int").alias("not_loss"),
+    )
+    counted = running_total(flagged, keys, _FORM_ORDER, ["not_win", "loss", "not_loss"])
+    runs = counted.select(
+        *keys,
+        F.inline(
+            F.array(
+                F.struct(F.lit("win").alias("kind"), F.col("_win").alias("member"), F.col("total_not_win").alias("run")),
+                F.struct(F.lit("unbeaten").alias("kind"), (~F.col("_loss")).alias("member"), F.col("total_loss").alias("run")),
+                F.struct(F.lit("losing").alias("kind"), F.col("_loss").alias("member"), F.col("total_not_loss").alias("run")),
+            )
+        ),
+    ).where("member")
+    lengths = runs.groupBy(*keys, "kind", "run").agg(F.count(F.lit(1)).alias("length"))
+    longest = lengths.groupBy(*[F.col(k).alias(f"_l_{k}") for k in keys]).agg(
+        *[F.max(F.when(F.col("kind") == k, F.col("length"))).alias(f"_{k}") for k in ("win", "unbeaten", "losing")]
+    )
+    played = flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("played"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in keys]
+    return played.join(longest, cond, "left").select(
+        F.col("season_id").cast("int"),
+        F.col("id_team").cast("int"),
+        F.col("played").cast("bigint"),
+        F.coalesce(F.col("_win"), F.lit(0)).cast("int").alias("longest_win_run"),
+        F.coalesce(F.col("_unbeaten"), F.lit(0)).cast("int").alias("longest_unbeaten_run"),
+        F.coalesce(F.col("_losing"), F.lit(0)).cast("int").alias("longest_losing_run"),
+    )
+
+
 def goal_difference_trends(team_season: DataFrame, season_seeded: DataFrame) -> DataFrame:
     """Each team's change in points and goal difference from its previous season.
 

@@ -379,6 +379,38 @@ WINDOW w AS (PARTITION BY id_team, season_id ORDER BY kickoff, id_match, source_
              ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
 
+# Longest winning, unbeaten and losing runs per team and season, in running-form order.
+TEAM_STREAKS_SQL = "WITH " + DIMENSIONS_SQL + """,
+played AS (
+  SELECT s.source_file, s.line_no, s.side, s.id_team, s.season_id, d.date AS kickoff, f.id_match,
+         CASE WHEN s.goals_for > s.goals_against THEN 3 WHEN s.goals_for = s.goals_against THEN 1 ELSE 0 END AS points
+  FROM sides s JOIN fact f USING (source_file, line_no) JOIN dates d ON d.id_date = f.id_date
+  WHERE s.id_team IS NOT NULL AND s.goals_for IS NOT NULL AND s.goals_against IS NOT NULL),
+counted AS (
+  SELECT id_team, season_id, points,
+         sum(CASE WHEN points <> 3 THEN 1 ELSE 0 END) OVER w AS not_win,
+         sum(CASE WHEN points = 0 THEN 1 ELSE 0 END) OVER w AS loss,
+         sum(CASE WHEN points <> 0 THEN 1 ELSE 0 END) OVER w AS not_loss
+  FROM played
+  WINDOW w AS (PARTITION BY id_team, season_id ORDER BY kickoff, id_match, source_file, line_no, side
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+runs AS (
+  SELECT id_team, season_id, 'win' AS kind, not_win AS run FROM counted WHERE points = 3
+  UNION ALL SELECT id_team, season_id, 'unbeaten', loss FROM counted WHERE points <> 0
+  UNION ALL SELECT id_team, season_id, 'losing', not_loss FROM counted WHERE points = 0),
+lengths AS (SELECT id_team, season_id, kind, run, count(*) AS length FROM runs GROUP BY id_team, season_id, kind, run),
+longest AS (
+  SELECT id_team, season_id,
+         max(length) FILTER (WHERE kind = 'win') AS w, max(length) FILTER (WHERE kind = 'unbeaten') AS u,
+         max(length) FILTER (WHERE kind = 'losing') AS l
+  FROM lengths GROUP BY id_team, season_id),
+totals AS (SELECT id_team, season_id, count(*) AS played FROM played GROUP BY id_team, season_id)
+SELECT t.season_id, t.id_team, CAST(t.played AS BIGINT) AS played,
+       CAST(coalesce(g.w, 0) AS INTEGER) AS longest_win_run, CAST(coalesce(g.u, 0) AS INTEGER) AS longest_unbeaten_run,
+       CAST(coalesce(g.l, 0) AS INTEGER) AS longest_losing_run
+FROM totals t LEFT JOIN longest g ON g.id_team = t.id_team AND g.season_id IS NOT DISTINCT FROM t.season_id
+"""
+
 STANDINGS_SQL = DIMENSIONS_SQL + ",\n" + "team_season AS (WITH " + _table_sql("season_id, id_team").strip() + "),\n" + """
 previous AS (
   SELECT s.season_id, (SELECT min(p.season_id) FROM season_seeded p

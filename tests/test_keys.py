@@ -59,3 +59,21 @@ def test_running_window_with_two_key_columns_and_null_key_parts(spark):
     for parts in (1, 9, 60):
         got = running_window_sum(df, ["team", "season"], ["t"], "v", 5, partitions=parts).collect()
         assert {(r.team, r.t): (r.window_sum, r.window_rows) for r in got} == want
+
+
+def test_running_total_matches_brute_force_over_hot_and_null_keys(spark):
+    from pitchside.plans.reports import running_total
+
+    # One hot key spanning many range partitions, small keys, and a null key part.
+    rows = [(1 if i % 5 else 2, None if i % 13 == 0 else 7, i, i % 3, (i * 7) % 2) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a int, b int, t int, x int, y int")
+    want = {}
+    for key in {(a, b) for a, b, _, _, _ in rows}:
+        sx = sy = 0
+        for a, b, t, x, y in sorted(r for r in rows if (r[0], r[1]) == key):
+            sx, sy = sx + x, sy + y
+            want[t] = (sx, sy)
+    for parts in (1, 6, 50):
+        got = running_total(df, ["a", "b"], ["t"], ["x", "y"], partitions=parts).collect()
+        assert len(got) == len(rows)
+        assert {r.t: (r.total_x, r.total_y) for r in got} == want

@@ -52,6 +52,7 @@ CASES = {
     "home_advantage": sql.HOME_ADVANTAGE_SQL,
     "team_form": sql.TEAM_FORM_SQL,
     "team_form_by_season": sql.TEAM_FORM_BY_SEASON_SQL,
+    "team_streaks": sql.TEAM_STREAKS_SQL,
     "goal_difference_trends": sql.GOAL_DIFFERENCE_TRENDS_SQL,
     "scorer_club_resolution": sql.SCORER_CLUB_RESOLUTION_SQL,
     "career_scorer_table": sql.CAREER_SCORER_TABLE_SQL,
