@@ -55,9 +55,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting the lineage there."""
+    """Write ``df`` to ``path`` and read it back, cutting the lineage there.
+
+    The known schema is used for reading, so an empty result keeps its columns.
+    """
     write_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
