@@ -13,7 +13,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchside.sources.storage import run_folder
+from pitchside.llm.parts import BITS_SCHEMA, bits_of, mark_rows, store_by_part
 
 FINGERPRINT_BITS = 48
 
@@ -118,10 +117,7 @@ def _row_bits(answers: pa.Table) -> pa.Table:
     for bitmap, places, counts in zip(*(answers[c].to_pylist() for c in ("bitmap", "places", "counts"))):
         counts = np.frombuffer(counts, np.int32)
         suspects.append(np.frombuffer(places, np.int32)[np.repeat(_bits(bitmap, len(counts)), counts)])
-    suspects = np.concatenate(suspects)
-    bits = np.zeros(int(suspects.max()) + 1 if len(suspects) else 0, np.uint8)
-    bits[suspects] = 1
-    return pa.table({"part": answers["part"].slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    return bits_of(answers["part"], np.concatenate(suspects))
 
 
 def exact_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -141,17 +137,12 @@ def exact_duplicate_groups(documents: DataFrame) -> DataFrame:
     for column, kind in _COLUMNS.items():
         schema = schema.add(column, kind)
     records = whole.mapInArrow(_fingerprint_rows(documents.columns.index("text"), owners), schema)
-    name = f"exact_duplicates_{uuid.uuid4().hex}"
-    records.write.bucketBy(owners, "part").option("path", run_folder(spark, "exact-duplicates")).saveAsTable(name)
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # an external table: only its name goes, the frame above keeps its files
+    stored = store_by_part(records, "exact-duplicates")
 
     messages = stored.where("code is not null")
     answers = messages.select("part", "owner", "code", "repeated").groupBy("owner").applyInArrow(_answer, "part int, owner int, bitmap binary")
-    bits = answers.join(messages.select("part", "owner", "places", "counts"), ["part", "owner"]).groupBy("part").applyInArrow(_row_bits, "part int, bits binary")
-    byte = F.conv(F.hex(F.expr("substring(bits, cast(place div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    suspect = F.coalesce(byte.bitwiseAND(F.expr("shiftleft(1, cast(7 - place % 8 as int))")) != 0, F.lit(False))
-    rows = stored.where("digest is not null").join(bits.hint("shuffle_hash"), "part").select("row", "part", "place", "digest", suspect.alias("suspect"))
+    bits = answers.join(messages.select("part", "owner", "places", "counts"), ["part", "owner"]).groupBy("part").applyInArrow(_row_bits, BITS_SCHEMA)
+    rows = mark_rows(stored.where("digest is not null").select("row", "part", "place", "digest"), bits, "suspect")
 
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     text = F.translate(F.coalesce("row.text", F.lit("")), capitals, capitals.lower())
