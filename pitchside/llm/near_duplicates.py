@@ -18,11 +18,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.llm.components import connected_components
+from pitchside.llm.parts import pick_rows, store_by_part
 from pitchside.llm.wordhash import mix, shingle_sets
 from pitchside.sources.storage import materialize, run_folder
 
@@ -132,7 +133,7 @@ def _joining_links(percent: int):
     """Links of one piece of work that join its groups: a star from each group's first member."""
 
     def run(piece: pa.Table) -> pa.Table:
-        names = piece["class"].to_pylist()
+        names = piece["row_id"].to_pylist()
         sets = [np.frombuffer(s, np.uint64) for s in piece["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
         common = intersections(sets)
@@ -149,30 +150,36 @@ def _joining_links(percent: int):
                 free[front] = False
                 a += [names[first]] * len(front)
                 b += [names[k] for k in front]
-        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
 
-def _pieces(classes: DataFrame) -> DataFrame:
-    """Where each class has to be compared: bucket, pair of blocks, class and its row."""
-    members = classes.select("class", "row_id", F.explode("bands").alias("bucket"))
+def _pieces(classes: DataFrame, folder: str) -> DataFrame:
+    """Where each class has to be compared: bucket, pair of blocks and the class's row."""
+    members = classes.select("row_id", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = materialize(members.join(buckets, "bucket"), f"{folder}/members")
     buckets = (
-        members.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("class")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "class")).alias("y"))
-        .where("size > 1")
-        .groupBy("size", "x", "y")
+        members.groupBy("bucket", "size")
+        .agg(F.min("row_id").alias("least"), F.bit_xor(F.xxhash64("row_id")).alias("digest"))
+        .groupBy("size", "least", "digest")
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     )
-    block = F.pmod(F.xxhash64("class"), "blocks").cast("int")
+    block = F.pmod(F.xxhash64("row_id"), "blocks").cast("int")
     return (
         members.join(buckets, "bucket")
-        .select("bucket", "class", "row_id", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "class", "row_id")
+        .select("bucket", "row_id", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "row_id")
     )
 
 
+def _address(row_id: Column) -> tuple[Column, Column]:
+    """Part and place of a stored row, from its number."""
+    return F.shiftright(row_id, 33).cast("int").alias("part"), row_id.bitwiseAND(F.lit((1 << 33) - 1)).alias("place")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Each row of ``documents`` with its group of near duplicates.
 
@@ -189,17 +196,20 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     folder = run_folder(documents.sparkSession, "near-duplicates")
     rows = documents.select(F.struct("*").alias("row")).withColumn("f", _features("row.text"))
-    rows = materialize(rows.select("row", F.monotonically_increasing_id().alias("row_id"), "f.*"), f"{folder}/rows")
+    number = F.monotonically_increasing_id()
+    rows = store_by_part(rows.select("row", number.alias("row_id"), *_address(number), "f.*"), "near-duplicate-rows")
     first = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "row_id")
     classes = materialize(
         rows.where("class is not null").groupBy("class").agg(F.min(first).alias("first"), F.first("bands").alias("bands"), F.min("row_id").alias("row_id")),
         f"{folder}/classes",
     )
-    pieces = materialize(_pieces(classes), f"{folder}/pieces")
-    sets = pieces.select("row_id").distinct().join(rows.select("row_id", F.col("row.text").alias("text")), "row_id").select("row_id", _full_set("text").alias("shingles"))
-    links = pieces.join(sets, "row_id").groupBy("bucket", "low", "high").applyInArrow(_joining_links(percent), "a binary, b binary")
+    pieces = materialize(_pieces(classes, folder), f"{folder}/pieces")
+    compared = pieces.select("row_id").distinct().select(*_address(F.col("row_id")))
+    texts = pick_rows(rows.select("part", "place", "row_id", F.col("row.text").alias("text")), compared)
+    sets = texts.select("row_id", _full_set("text").alias("shingles"))
+    links = pieces.join(sets, "row_id").groupBy("bucket", "low", "high").applyInArrow(_joining_links(percent), "a bigint, b bigint")
     roots = connected_components(links)
-    named = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select("class", "first", F.coalesce("root", "class").alias("root"))
+    named = classes.join(roots.withColumnRenamed("node", "row_id"), "row_id", "left").select("class", "first", F.coalesce("root", "row_id").alias("root"))
     firsts = named.groupBy("root").agg(F.min("first").alias("group_first"))
     groups = named.join(firsts, "root").select("class", "group_first")
     return rows.join(groups, "class", "left").select(
