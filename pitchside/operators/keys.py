@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.sources.storage import materialize, run_folder
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -29,14 +31,17 @@ def sequence_ids(
     ``order`` must be unique over the rows, so the numbering is deterministic.
     Rows are range-partitioned and sorted on ``order``; each row's position in
     its partition plus the row count of all earlier partitions gives its id.
+    The partitioned rows are stored once: two range exchanges of the same rows
+    may choose different borders, and positions and counts must agree.
     Only one count per partition reaches the small offsets table, which is
     broadcast: its size is bounded by the partition count.
     """
+    spark = df.sparkSession
     n = _partitions(df, partitions)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     tagged = (
-        ranged.withColumn("_seq_mid", F.monotonically_increasing_id())
+        materialize(ranged.withColumn("_seq_mid", F.monotonically_increasing_id()), run_folder(spark, "sequence"))
         .withColumn("_seq_part", F.shiftright(F.col("_seq_mid"), _LOCAL_BITS))
         .withColumn("_seq_local", F.col("_seq_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )

@@ -12,6 +12,13 @@ def test_sequence_ids_are_gapless_and_stable(spark):
         assert got == want
 
 
+def test_sequence_ids_of_wide_rows(spark):
+    """Columns outside the order, and more rows than a range partitioning samples."""
+    df = spark.range(0, 30_000).select((F.col("id") * 7919 % 30_011).alias("k"), F.repeat(F.lit("x"), F.col("id") % 50).alias("other"))
+    rows = sequence_ids(df, ["k"], "n", partitions=8).orderBy("k").collect()
+    assert [r.n for r in rows] == list(range(1, 30_001))
+
+
 def test_top_ranked_matches_brute_force(spark):
     rows = [(s, g) for s in range(3) for g in [5, 5, 3, 9, 1, 3, 9, 0][: 4 + s]]
     df = spark.createDataFrame(rows, "s int, g int")
