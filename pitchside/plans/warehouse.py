@@ -104,7 +104,7 @@ def build_warehouse(spark: SparkSession, folder: str, out_dir: str, work_dir: st
             )
         except Exception as err:  # the copy is best effort and never fails the build
             storage.write_parquet(
-                spark.createDataFrame([(str(err)[:1000],)], "error string"), f"{out_dir}/reports/champions_copy_error"
+                spark.createDataFrame([(str(err),)], "error string"), f"{out_dir}/reports/champions_copy_error"
             )
 
     counts = [(name, spark.read.parquet(parquet_path(out_dir, name)).count()) for name in written]
@@ -141,7 +141,7 @@ def audit_folder(
             rows.append([name, None, ["unmapped"]])
             continue
         try:
-            columns = spark.read.option("header", True).csv(f"{out_dir}/{name}").columns
+            columns = storage.read_csv(spark, f"{out_dir}/{name}").columns
         except Exception:
             rows.append([name, table, ["unreadable"]])
             continue
@@ -151,12 +151,6 @@ def audit_folder(
     return spark.createDataFrame([(f, t, not e, e, passed) for f, t, e in rows], _AUDIT_SCHEMA)
 
 
-def require_passed(audit: DataFrame) -> None:
-    """Raise when an audit report has any error."""
-    failed = audit.where(~F.col("ok")).select("file_name", "errors").limit(20).collect()
-    if failed:
-        raise ValueError(f"warehouse audit failed: {[(r.file_name, r.errors) for r in failed]}")
-
 
 _LOAD_SCHEMA = T.StructType(
     [
@@ -185,7 +179,7 @@ def typed_load(spark: SparkSession, out_dir: str, target_dir: str) -> DataFrame:
         file = f"{WAREHOUSE_TABLES[table]['file']}.csv"
         if file not in present:
             continue
-        raw = spark.read.option("header", True).option("escape", '"').csv(f"{out_dir}/{file}")
+        raw = storage.read_csv(spark, f"{out_dir}/{file}")
         fields = spark.createDataFrame([], ddl).schema.fields
         cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields]
         bad = F.count_if(

@@ -10,6 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Texts keep their outer spaces. Nulls have a mark of their own, so that an empty text is not one.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -41,6 +51,8 @@ def write_parquet(
     sort_within: tuple[str, ...] = (),
 ) -> None:
     """Replace the dataset at ``path`` with ``df`` as Parquet."""
+    if partition_by:  # about one well-sized file for each value; large values are split
+        df = df.hint("rebalance", *partition_by)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("overwrite")
@@ -50,8 +62,13 @@ def write_parquet(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path`` with headed CSV part files."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Replace the dataset at ``path`` with headed CSV part files that ``read_csv`` reads back as they were."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV dataset as text columns; outer spaces and empty texts are kept apart from nulls."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -80,6 +80,14 @@ def test_column_rule_audit_decimal_precision(spark):
     assert got == {"decimal": 1}
 
 
+def test_csv_keeps_every_value(spark):
+    # Invented texts that differ only in what CSV files tend to lose.
+    rows = [(1, " Stade A "), (2, ""), (3, None), (4, 'say "hi", x'), (5, "two\nlines"), (6, "\ttab"), (7, "back\\slash")]
+    out = tempfile.mkdtemp(prefix="csv-") + "/t"
+    storage.write_csv(spark.createDataFrame(rows, "id int, name string"), out)
+    assert sorted((int(r.id), r.name) for r in storage.read_csv(spark, out).collect()) == rows
+
+
 def test_build_audit_and_typed_load_of_small_tables(spark, small):
     out = tempfile.mkdtemp(prefix="warehouse-")
     built = {r.table_name: r.rows for r in warehouse.build_warehouse(spark, small, out).collect()}
@@ -87,7 +95,7 @@ def test_build_audit_and_typed_load_of_small_tables(spark, small):
     assert set(built) == set(stored)
     for name, df in stored.items():
         assert df.count() == built[name]
-        exported = spark.read.option("header", True).csv(warehouse.csv_path(out, name))
+        exported = storage.read_csv(spark, warehouse.csv_path(out, name))
         assert exported.count() == built[name]
 
     report = {r.file_name: r for r in warehouse.audit_folder(spark, out).collect()}
