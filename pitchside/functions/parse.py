@@ -37,9 +37,14 @@ def missing_to_null(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column
 
 
 def kickoff(c: Column, formats: Sequence[str] = KICKOFF_FORMATS) -> Column:
-    """First format that parses, as a time-zone-free timestamp; else null."""
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    """First format that parses, as a time-zone-free timestamp; else null.
+
+    The text is read as UTC and its distance from the epoch is added to a
+    time-zone-free epoch, so the session's zone and its clock changes don't matter.
+    """
+    utc = F.coalesce(*(F.try_to_timestamp(F.concat(c, F.lit(" Z")), F.lit(f"{fmt} X")) for fmt in formats))
+    since = F.make_dt_interval(secs=F.unix_micros(utc).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def competition_from_path(path: Column, folders: Sequence[str] = COMPETITION_FOLDERS) -> Column:
@@ -83,11 +88,6 @@ def season_from_file_name(name: Column, competition: Column) -> Column:
     )
 
 
-def short_season_label(c: Column) -> Column:
-    """'YYYY/YYYY' or 'YYYY-YYYY' as 'YYYY-YY'; other labels unchanged."""
-    return F.regexp_replace(c, r"^([0-9]{4})[/-][0-9]{2}([0-9]{2})$", "$1-$2")
-
-
 def honours_season_label(c: Column) -> Column:
     """Season text of an honours list as 'YYYY-YY'.
 

@@ -22,11 +22,6 @@ def remove_ws(c: Column) -> Column:
     return F.regexp_replace(c, rf"{_WS}+", "")
 
 
-def blank_to_null(c: Column) -> Column:
-    """Null when the text is empty after stripping; otherwise the text unchanged."""
-    return F.when(F.length(strip_ws(c)) > 0, c)
-
-
 def clean_name(c: Column) -> Column:
     """Stripped text, with blank text turned into null."""
     s = strip_ws(c)
@@ -41,7 +36,9 @@ def _fold_table() -> tuple[str, str]:
     with combining marks removed, is a single different character.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x2200):
+    for cp in range(0x00C0, 0x110000):
+        if 0xD800 <= cp < 0xE000:  # surrogates are no characters
+            continue
         ch = chr(cp)
         nfd = unicodedata.normalize("NFD", ch)
         base = "".join(x for x in nfd if not unicodedata.combining(x))
@@ -62,11 +59,6 @@ def header_name(c: Column) -> Column:
     return F.regexp_replace(F.lower(strip_ws(c)), r"[ .]", "_")
 
 
-def contract_name(c: Column) -> Column:
-    """Column name as compared with a column contract: dots stay."""
-    return F.regexp_replace(F.lower(strip_ws(c)), " ", "_")
-
-
 def primary_club(c: Column) -> Column:
     """First club of a scorer's club text such as 'A (80), B (12)'.
 

@@ -82,3 +82,20 @@ def test_honours_season_labels(spark):
     assert one(spark, parse.season_end_year, "1999-00") == 2000
     assert one(spark, parse.season_end_year, "1999-2000") == 2000
     assert one(spark, parse.season_end_year, "1999") is None
+
+
+def test_kickoff_ignores_the_session_time_zone(spark):
+    # 02:30 doesn't exist on this day in New York.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("10.03.2024 02:30",), ("2024-11-03 01:30",), ("TBD",), (None,)], "t string")
+        got = [r.k for r in df.select(parse.kickoff(F.col("t")).cast("string").alias("k")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2024-03-10 02:30:00", "2024-11-03 01:30:00", None, None]
+
+
+def test_fold_covers_letters_beyond_latin(spark):
+    df = spark.createDataFrame([("ガÉé",)], "t string")
+    assert df.select(text.fold(F.col("t"))).first()[0] == "カee"
