@@ -1,11 +1,10 @@
 """Substring (containment) matching between two sets of names.
 
-A theta join on ``instr(a, b) > 0`` is quadratic. When the contained side is
-dimension-sized it is broadcast and each row of the other side is tested against
-it. Beyond that bound the pairs are found with an exact k-gram blocking join:
-every substring of length k of the contained text occurs in the containing
-text, so the two sides are equi-joined on the rarest k-gram of the contained
-text and the candidates are then checked with ``instr``.
+A theta join on ``instr(a, b) > 0`` is quadratic. The pairs are found with an
+exact k-gram blocking join instead: every substring of length k of the contained
+text occurs in the containing text, so the two sides are equi-joined on the
+rarest k-gram of the contained text and the candidates are then checked with
+``instr``.
 
 Empty texts never match (callers turn blank names into nulls beforehand).
 """
@@ -15,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.joins import DEFAULT_BROADCAST_ROWS, fits
-
 GRAM = 3
 
 
@@ -49,43 +46,21 @@ def _blocked_pairs(outer: DataFrame, inner: DataFrame) -> DataFrame:
     )
 
 
-def contained_pairs(
-    outer: DataFrame,
-    inner: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def contained_pairs(outer: DataFrame, inner: DataFrame) -> DataFrame:
     """Pairs (o_key, i_key) where inner's ``i_text`` occurs inside outer's ``o_text``.
 
     ``outer`` has columns o_key, o_text; ``inner`` has i_key, i_text.
     """
-    outer = outer.where(F.length("o_text") > 0)
-    inner = inner.where(F.length("i_text") > 0)
-    if fits(inner, max_broadcast_rows):
-        return outer.join(F.broadcast(inner), F.instr(F.col("o_text"), F.col("i_text")) > 0).select(
-            "o_key", "i_key"
-        )
-    return _blocked_pairs(outer, inner)
+    return _blocked_pairs(outer.where(F.length("o_text") > 0), inner.where(F.length("i_text") > 0))
 
 
-def overlapping_pairs(
-    names: DataFrame,
-    members: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def overlapping_pairs(names: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs (o_key, i_key) where either text contains the other.
 
-    ``names`` has o_key, o_text; ``members`` (the dimension side) has i_key,
-    i_text. Only the dimension side is sized: when it fits, one broadcast
-    nested-loop join tests both directions; otherwise both directions use the
-    k-gram blocking join.
+    ``names`` has o_key, o_text; ``members`` has i_key, i_text.
     """
-    names = names.where(F.length("o_text") > 0)
-    members = members.where(F.length("i_text") > 0)
-    if fits(members, max_broadcast_rows):
-        either = (F.instr(F.col("o_text"), F.col("i_text")) > 0) | (F.instr(F.col("i_text"), F.col("o_text")) > 0)
-        return names.join(F.broadcast(members), either).select("o_key", "i_key")
-    forward = _blocked_pairs(names, members)
-    backward = _blocked_pairs(
+    forward = contained_pairs(names, members)
+    backward = contained_pairs(
         members.select(F.col("i_key").alias("o_key"), F.col("i_text").alias("o_text")),
         names.select(F.col("o_key").alias("i_key"), F.col("o_text").alias("i_text")),
     ).select(F.col("i_key").alias("o_key"), F.col("o_key").alias("i_key"))

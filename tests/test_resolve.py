@@ -56,13 +56,11 @@ def test_late_members_follow_largest_id(dim, names):
     assert again.where(F.col("tier") == "none").count() == 0
 
 
-def test_blocked_containment_equals_broadcast(spark):
+def test_blocked_containment_finds_every_pair(spark):
     # Invented names; the blocking join must find exactly the pairs a full comparison finds.
     outer = ["us alpha b", "country us alpha", "gamma", "ab", "xyz", "olympique de ville"]
     inner = ["alpha", "us", "a", "ville", "de v", "zz", "gamma"]
     o = spark.createDataFrame([(x, x) for x in outer], "o_key string, o_text string")
     i = spark.createDataFrame([(x, x) for x in inner], "i_key string, i_text string")
     brute = {(a, b) for a in outer for b in inner if b in a}
-    blocked = {(r.o_key, r.i_key) for r in containment._blocked_pairs(o, i).collect()}
-    broadcast = {(r.o_key, r.i_key) for r in containment.contained_pairs(o, i).collect()}
-    assert blocked == brute == broadcast
+    assert {(r.o_key, r.i_key) for r in containment.contained_pairs(o, i).collect()} == brute
