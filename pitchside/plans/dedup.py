@@ -47,7 +47,8 @@ def merge_latest(spark: SparkSession, staged: DataFrame, table_path: str) -> Dat
 
     The table is kept as numbered versions; a merge reads the newest version,
     keeps the latest copy per id over it and the new rows, and writes the next
-    version. Merging the same rows again leaves the same content.
+    version. Merging the same rows again leaves the same content. A version that
+    a stopped run left incomplete is never read.
     """
     versions = sorted(
         int(name.split("=", 1)[1])
@@ -55,8 +56,9 @@ def merge_latest(spark: SparkSession, staged: DataFrame, table_path: str) -> Dat
         if is_dir and name.startswith("version=")
     )
     incoming = staged.select(*feed.STAGED_COLUMNS)
-    if versions:
-        current = spark.read.parquet(f"{table_path}/version={versions[-1]}")
+    complete = [v for v in versions if storage.is_complete(spark, f"{table_path}/version={v}")]
+    if complete:
+        current = spark.read.parquet(f"{table_path}/version={complete[-1]}")
         incoming = current.select(*feed.STAGED_COLUMNS).unionByName(incoming)
     nxt = f"{table_path}/version={(versions[-1] + 1) if versions else 1}"
     storage.write_parquet(latest_rows(incoming), nxt)

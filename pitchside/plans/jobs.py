@@ -49,12 +49,15 @@ def duplicate_match_ids(spark: SparkSession, folder: str) -> DataFrame:
     return build(Warehouse(spark, folder).staged)
 
 
-def match_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """One staged row per match id: the last-seen copy, merged into a stored table."""
+def match_latest_rows(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """One staged row per match id: the last-seen copy, merged into a stored table.
+
+    ``table`` is the folder of a table that later runs, with other inputs, go on with.
+    """
     from pitchside.plans.dedup import merge_latest
 
     wh = Warehouse(spark, folder)
-    return merge_latest(spark, wh.staged, f"{wh.work_dir}/match_latest")
+    return merge_latest(spark, wh.staged, table or f"{wh.work_dir}/match_latest")
 
 
 # -- dimensions ------------------------------------------------------------------------
@@ -407,35 +410,36 @@ def typed_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- streaming -------------------------------------------------------------------------
-def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, label: str, base: str | None) -> tuple[str, str]:
+    """Folders of a stream's table and progress: those of an earlier run under ``base``, or new ones."""
     from pitchside.sources.storage import run_folder
 
-    base = run_folder(spark, label)
+    base = base or run_folder(spark, label)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def feed_stream_ingest(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Stage feed files as they arrive into a stored table, resumable from its checkpoint."""
     from pitchside.streaming.ingest import ingest_feed
 
-    table, checkpoint = _stream_dirs(spark, "feed-stream")
+    table, checkpoint = _stream_dirs(spark, "feed-stream", base)
     return ingest_feed(spark, tables.table_path(folder, tables.FEED_LINES), table, checkpoint)
 
 
-def team_dimension_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def team_dimension_incremental(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Keep the team dimension current as feed files arrive."""
     from pitchside.streaming.ingest import maintain_team_dimension
 
-    store, checkpoint = _stream_dirs(spark, "team-dimension-stream")
+    store, checkpoint = _stream_dirs(spark, "team-dimension-stream", base)
     seeded = Warehouse(spark, folder).team_seeded
     return maintain_team_dimension(spark, tables.table_path(folder, tables.FEED_LINES), seeded, store, checkpoint)
 
 
-def standings_stream(spark: SparkSession, folder: str) -> DataFrame:
+def standings_stream(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Keep the team-season table current as feed files arrive, late seasons included."""
     from pitchside.streaming.ingest import maintain_standings
 
-    store, checkpoint = _stream_dirs(spark, "standings-stream")
+    store, checkpoint = _stream_dirs(spark, "standings-stream", base)
     wh = Warehouse(spark, folder)
     return maintain_standings(
         spark, tables.table_path(folder, tables.FEED_LINES), wh.team_seeded, wh.season_seeded, store, checkpoint

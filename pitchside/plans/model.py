@@ -45,12 +45,15 @@ class Warehouse:
 
         ``df`` may be a function that builds the frame; it runs only when the
         frame is not stored yet, so plan-time work (size checks) is skipped too.
+        Its columns are stored beside it, for frames without rows.
         """
         path = f"{self.work_dir}/{name}"
         if not storage.is_complete(self.spark, path):
             frame = df() if callable(df) else df
+            storage.write_parquet(frame.limit(0), f"{path}-columns")
             storage.write_parquet(frame, path, partition_by=partition_by, sort_within=partition_by)
-        return self.spark.read.parquet(path)
+        columns = self.spark.read.parquet(f"{path}-columns").schema
+        return self.spark.read.schema(columns).parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)
@@ -148,9 +151,10 @@ class Warehouse:
 
     @cached_property
     def season_scorers(self) -> DataFrame:
-        return scorers.scorer_table(
-            self.table(tables.SEASON_SCORERS), self.scorer_clubs, "id_topscorer_season", True
-        )
+        def build() -> DataFrame:
+            return scorers.scorer_table(self.table(tables.SEASON_SCORERS), self.scorer_clubs, "id_topscorer_season", True)
+
+        return self._stored(build, "season_scorers")
 
     # -- honours -------------------------------------------------------------------
     @cached_property

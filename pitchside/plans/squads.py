@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.rates import ratio
 from pitchside.functions.text import clean_name, strip_ws
+from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.keys import sequence_ids
 from pitchside.operators.resolve import MATCH_TIERS, resolve_names
 from pitchside.plans.dimensions import previous_seasons, season_lookup, team_order
@@ -72,11 +73,10 @@ def roster_fact(
         F.col("market_value"),
     )
     names = rows.select(F.col("_team").alias("raw_name"))
-    teams = resolve_names(names, team_order(team_extended), MATCH_TIERS).select(
-        F.col("raw_name").alias("_team"), "id_team"
-    )
-    seasons = season_lookup(season_seeded)
-    pos = positions
+    resolved = resolve_names(names, team_order(team_extended), MATCH_TIERS)
+    teams = broadcast_if_small(resolved.select(F.col("raw_name").alias("_team"), "id_team"))
+    seasons = broadcast_if_small(season_lookup(season_seeded))
+    pos = broadcast_if_small(positions)
     joined = (
         rows.join(seasons, "_label", "left")
         .join(teams, "_team", "left")

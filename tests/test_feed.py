@@ -60,7 +60,7 @@ def test_layouts_keep_column_order(spark):
 
 
 def test_staging_matches_brute_force_on_tables(spark, small, data_dir):
-    for folder in (small, f"{data_dir}/../odd" if False else small):
+    for folder in (small, f"{data_dir}/sf0.01"):
         rows = [
             (p, n, bytes(b))
             for p, n, b in duckdb.sql(f"select file_path, line_no, line from '{folder}/feed_lines.parquet'").fetchall()
