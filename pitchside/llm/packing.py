@@ -29,7 +29,7 @@ from pitchside.sources.storage import materialize, run_folder
 SEQUENCE_TOKENS = 2048
 SLOT_TOKENS = 1 << 22
 REMEMBERED = 500_000  # words whose ids a worker keeps at most
-_PIECES = "row_id bigint, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
+_PIECE = {"start": "long", "length": "long", "ids": "binary", "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
 
 # Texts of these characters are normalised by lower-casing alone, and split by the tokenizer's own pattern.
@@ -136,8 +136,8 @@ def _pack_slot(size: int, width: int):
         first = start[piece] + a - begin[piece]
         kind = np.dtype(f"<u{width}")
         cut = [np.frombuffer(ids[d], kind, n, f * width).astype("<u4").tobytes() for d, f, n in zip(document[piece].tolist(), first.tolist(), (b - a).tolist())]
-        columns = [documents["row_id"].to_numpy()[document[piece]], first, b - a, pa.array(cut, pa.binary()), a // size, a % size]
-        return pa.table(columns, ["row_id", "start", "length", "ids", "sequence_id", "offset"])
+        names, tokens = (documents[c].combine_chunks().take(pa.array(document[piece])) for c in ("doc_id", "n_tokens"))
+        return pa.table([names, first, b - a, pa.array(cut, pa.binary()), tokens, a // size, a % size], ["doc_id", *_PIECE])
 
     return run
 
@@ -186,6 +186,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1, s
         F.coalesce(F.sum("tokens").over(own.orderBy("slot").rowsBetween(*earlier)), F.lit(0)).alias("source_before"),
     ).join(by_slot, "slot")
     plan = plan.toDF(*plan.columns)  # columns of its own, for the cogroup
-    pieces = rows.select("slot", "row_id", "source", "n_tokens", "ids").groupBy("slot").cogroup(plan.groupBy("slot")).applyInArrow(_pack_slot(sequence_tokens, width), _PIECES)
-    names = rows.select("row_id", "doc_id", F.col("n_tokens").alias("doc_tokens"))
-    return pieces.join(names, "row_id").select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+    schema = T.StructType().add("doc_id", documents.schema["doc_id"].dataType)
+    for column, kind in _PIECE.items():
+        schema = schema.add(column, kind)
+    queues = rows.select("slot", "row_id", "doc_id", "source", "n_tokens", "ids")
+    return queues.groupBy("slot").cogroup(plan.groupBy("slot")).applyInArrow(_pack_slot(sequence_tokens, width), schema)
