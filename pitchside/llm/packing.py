@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from itertools import islice
 
 import numpy as np
@@ -28,7 +29,7 @@ from pitchside.sources.storage import materialize, run_folder
 
 SEQUENCE_TOKENS = 2048
 SLOT_TOKENS = 1 << 22
-REMEMBERED = 500_000  # words whose ids a worker keeps at most
+REMEMBERED = 800_000  # words whose ids a worker keeps at most
 _PIECE = {"start": "long", "length": "long", "ids": "binary", "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
 
@@ -54,13 +55,16 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+        self.code = "H" if self.kind.itemsize == 2 else "I"
         self.end = self.kind.type(end_id).tobytes()
+        self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
 
     def _ids(self, word: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-        return np.array([t.id for t in tokens], self.kind).tobytes()
+        letters = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
+        tokens = self.model.tokenize(letters)
+        return array(self.code, [t.id for t in tokens]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids with the end id after them, as little-endian numbers of ``kind``."""
