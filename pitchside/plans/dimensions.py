@@ -72,6 +72,15 @@ def competition_dimension(staged: DataFrame, default: str = DEFAULT_COMPETITION)
     return sequence_ids(comps, ["competition"], "id_competition").select("competition", "id_competition")
 
 
+def seed_name_dimension(seed: DataFrame, name: str, place: str, id_col: str) -> DataFrame:
+    """Distinct names of a seed list, numbered by their first ``place`` in it.
+
+    Only names are taken from the list; any ids and attributes it holds are not trusted.
+    """
+    first = seed.where(F.col(name).isNotNull()).groupBy(name).agg(F.min(place).alias("_first"))
+    return sequence_ids(first, ["_first", name], id_col).select(name, id_col)
+
+
 def derive_season_dimension(staged: DataFrame) -> DataFrame:
     """Distinct season labels numbered in first-seen order (first file, then first line)."""
     first = (

@@ -274,6 +274,20 @@ def scorer_goal_share(spark: SparkSession, folder: str) -> DataFrame:
     return scorers.scorer_goal_share(wh.season_scorers, wh.team_season)
 
 
+def career_scorer_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Career goals per player (stored); rows that name no player are stored apart."""
+    wh = Warehouse(spark, folder)
+    wh._stored(scorers.unidentified_scorers(wh.career_scorers, by_season=False), "career_scorers_set_aside")
+    return wh._stored(scorers.scorer_fact(wh.career_scorers, wh.players_extended, by_season=False), "career_scorer_fact")
+
+
+def season_scorer_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per season and player (stored); rows without a season or player are stored apart."""
+    wh = Warehouse(spark, folder)
+    wh._stored(scorers.unidentified_scorers(wh.season_scorers, by_season=True), "season_scorers_set_aside")
+    return wh._stored(scorers.scorer_fact(wh.season_scorers, wh.players_extended, by_season=True), "season_scorer_fact")
+
+
 # -- honours ---------------------------------------------------------------------------
 def champions_copy(spark: SparkSession, folder: str) -> DataFrame:
     """The honours lists copied as they are (stored)."""
@@ -298,6 +312,11 @@ def player_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).players
 
 
+def player_dimension_extended(spark: SparkSession, folder: str) -> DataFrame:
+    """The player dimension plus scorers who are in no squad list."""
+    return Warehouse(spark, folder).players_extended
+
+
 def position_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct position texts."""
     return Warehouse(spark, folder).positions

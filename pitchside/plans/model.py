@@ -172,6 +172,14 @@ class Warehouse:
     def players(self) -> DataFrame:
         return squads.player_dimension(self.squads)
 
+    @cached_property
+    def players_extended(self) -> DataFrame:
+        def build() -> DataFrame:
+            lists = [self.table(tables.CAREER_SCORERS), self.table(tables.SEASON_SCORERS)]
+            return squads.extend_player_dimension(self.players, *lists)
+
+        return self._stored(build, "player_dimension_extended")
+
     @cached_property
     def positions(self) -> DataFrame:
         return squads.position_dimension(self.squads)

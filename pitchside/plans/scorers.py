@@ -13,6 +13,7 @@ from pitchside.operators.keys import sequence_ids
 from pitchside.operators.ranking import top_ranked
 from pitchside.operators.resolve import SCORER_TIERS, resolve_names
 from pitchside.plans.dimensions import team_order
+from pitchside.plans.squads import player_key
 
 # Number of leading positions kept per season (ties included).
 TOP_POSITIONS = 3
@@ -71,3 +72,29 @@ def scorer_goal_share(season_table: DataFrame, standings: DataFrame) -> DataFram
         F.col("team_goals").cast("int"),
         ratio(F.col("goals"), F.col("team_goals")).alias("share"),
     )
+
+
+def _identified(by_season: bool) -> F.Column:
+    """Whether a scorer row names a player and, where seasons count, a season."""
+    named = F.coalesce(player_key(F.col("player_name")) != "", F.lit(False))
+    return named & F.coalesce(F.col("season_id") != -1, F.lit(False)) if by_season else named
+
+
+def scorer_fact(scorer_table: DataFrame, players: DataFrame, by_season: bool) -> DataFrame:
+    """Goals per player, or per season and player, linked to the player dimension.
+
+    Rows of one player that agree in club and goals are repeats and count once.
+    Rows that ``unidentified_scorers`` returns are left out.
+    """
+    keys = ["season_id"] if by_season else []
+    rows = scorer_table.where(_identified(by_season)).select(
+        *keys, player_key(F.col("player_name")).alias("_key"), "id_team", "goals"
+    )
+    goals = rows.distinct().groupBy(*keys, "_key").agg(F.sum("goals").cast("bigint").alias("goals"))
+    ids = players.select(player_key(F.col("player_name")).alias("_key"), "id_player")
+    return goals.join(ids, "_key").select(*keys, "id_player", "goals")
+
+
+def unidentified_scorers(scorer_table: DataFrame, by_season: bool) -> DataFrame:
+    """Scorer rows without a player's name or, where seasons count, without a season."""
+    return scorer_table.where(~_identified(by_season))

@@ -646,3 +646,34 @@ SELECT id_team, season_id, season, CAST(start_year AS INTEGER) AS start_year, CA
        CAST(goals_diff - prev_diff AS INTEGER) AS goals_diff_change
 FROM lagged
 """
+
+PLAYERS_EXTENDED_SQL = f"""
+players AS ({PLAYER_DIMENSION_SQL}),
+scorer_names AS (
+  SELECT lower({_strip('player_name')}) AS k, arg_min({_strip('player_name')}, (list_no, row_no)) AS player_name
+  FROM (SELECT 0 AS list_no, row_no, player_name FROM career_scorers
+        UNION ALL SELECT 1, row_no, player_name FROM season_scorers)
+  WHERE {_strip('player_name')} <> '' GROUP BY 1),
+players_extended AS (
+  SELECT id_player, player_name, birth_date, nationality FROM players
+  UNION ALL
+  SELECT CAST((SELECT coalesce(max(id_player), 0) FROM players) + row_number() OVER (ORDER BY k) AS INTEGER), player_name, NULL, NULL
+  FROM scorer_names WHERE NOT EXISTS (SELECT 1 FROM players p WHERE lower(p.player_name) = k))"""
+
+PLAYER_DIMENSION_EXTENDED_SQL = "WITH " + PLAYERS_EXTENDED_SQL + """
+SELECT * FROM players_extended
+"""
+
+CAREER_SCORER_FACT_SQL = "WITH " + PLAYERS_EXTENDED_SQL + f"""
+SELECT p.id_player, CAST(sum(goals) AS BIGINT) AS goals
+FROM (SELECT DISTINCT lower({_strip('player_name')}) AS k, id_team, goals FROM ({CAREER_SCORER_TABLE_SQL})) s
+JOIN players_extended p ON lower(p.player_name) = s.k
+WHERE s.k <> '' GROUP BY ALL
+"""
+
+SEASON_SCORER_FACT_SQL = "WITH " + PLAYERS_EXTENDED_SQL + f"""
+SELECT s.season_id, p.id_player, CAST(sum(goals) AS BIGINT) AS goals
+FROM (SELECT DISTINCT season_id, lower({_strip('player_name')}) AS k, id_team, goals FROM ({SEASON_SCORER_TABLE_SQL})) s
+JOIN players_extended p ON lower(p.player_name) = s.k
+WHERE s.k <> '' AND s.season_id <> -1 GROUP BY ALL
+"""

@@ -43,6 +43,29 @@ def player_ids(squads: DataFrame) -> DataFrame:
     return sequence_ids(keys, ["_key"], "id_player")
 
 
+def extend_player_dimension(players: DataFrame, career_scorers: DataFrame, season_scorers: DataFrame) -> DataFrame:
+    """Players plus every listed scorer who is none of them, numbered after the largest id.
+
+    An appended player is spelled as on the career list's first row, or on the
+    season list's if the career list lacks the player. Blank names are no players.
+    """
+    listed = career_scorers.select(F.lit(0).alias("list"), "row_no", "player_name").unionByName(
+        season_scorers.select(F.lit(1).alias("list"), "row_no", "player_name")
+    )
+    named = listed.withColumn("player_name", clean_name(F.col("player_name"))).where(F.col("player_name").isNotNull())
+    known = players.select(player_key(F.col("player_name")).alias("_key"))
+    missing = (
+        named.groupBy(player_key(F.col("player_name")).alias("_key"))
+        .agg(F.min(F.struct("list", "row_no", "player_name"))["player_name"].alias("player_name"))
+        .join(known, "_key", "left_anti")
+    )
+    largest = players.agg(F.max("id_player")).first()[0] or 0
+    appended = sequence_ids(missing, ["_key"], "id_player", start=largest + 1).select(
+        "id_player", "player_name", F.lit(None).cast("date").alias("birth_date"), F.lit(None).cast("string").alias("nationality")
+    )
+    return players.unionByName(appended)
+
+
 def position_dimension(squads: DataFrame) -> DataFrame:
     """Distinct stripped, lower-cased position texts numbered in code-point order."""
     names = squads.select(position_key(F.col("position")).alias("position_name")).where(

@@ -59,6 +59,9 @@ CASES = {
     "season_scorer_table": sql.SEASON_SCORER_TABLE_SQL,
     "season_top_scorers": sql.SEASON_TOP_SCORERS_SQL,
     "scorer_goal_share": sql.SCORER_GOAL_SHARE_SQL,
+    "player_dimension_extended": sql.PLAYER_DIMENSION_EXTENDED_SQL,
+    "career_scorer_fact": sql.CAREER_SCORER_FACT_SQL,
+    "season_scorer_fact": sql.SEASON_SCORER_FACT_SQL,
     "champions_fact": sql.CHAMPIONS_FACT_SQL,
     "title_counts": sql.TITLE_COUNTS_SQL,
     "roster_fact": sql.ROSTER_FACT_SQL,
