@@ -1,9 +1,14 @@
 """Rule-based quality filter with perplexity bands from an n-gram language model.
 
-The model is a modified Kneser-Ney model of order four over characters, which are
-folded into 32 symbols: its n-grams are counted by Spark over the whole corpus and
-can't outnumber 32**4, so the model has a fixed size limit however large the
-corpus. It is kept as two arrays, sorted n-gram codes and their log probabilities.
+The model is a modified Kneser-Ney model of order five over the bytes of all
+texts. Spark counts the n-grams and works out their probabilities, so the model
+grows with the corpus and is never held in one place:
+
+1. Rows are stored in runs. Each run's n-grams are counted before any shuffle.
+2. The counts of all runs, and from them those of the lower orders, are tables;
+   joins of each order with the next lower one give the probabilities.
+3. Each run gets the probabilities of its own n-grams as two sorted arrays, and
+   scores its texts where they are stored.
 
 Each language has its own lower and upper band of perplexity, taken from all of
 its documents: text far less predictable than the language's usual text is noise,
@@ -17,108 +22,105 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchside.llm.parts import store_by_part
 from pitchside.llm.wordhash import column_bytes, mix, window_hashes, word_blocks
 from pitchside.sources.storage import materialize, run_folder
 
-ORDER = 4
-SYMBOLS = 32
+ORDER = 5
+RUN_BITS = 14  # a run has at most 2**14 rows
 WINDOW = 8
 BAND_SPREADS = 3.0  # allowed distance from a language's median, in half interquartile ranges
 LENGTH_NOISE = 2.5  # further allowance for short texts: this over the square root of their n-grams
+_COUNTED_BYTES = 1 << 22
 
-_SYMBOL_CHARACTERS = b"#*$%&|<>"
-_SPACE, _CAPITAL, _DIGIT, _MARK, _SYMBOL, _OTHER = range(26, 32)
-
-
-def _symbol_table() -> np.ndarray:
-    """The symbol of each byte: 26 letters, white space, capital, digit, mark, symbol, beyond ASCII."""
-    table = np.full(256, _MARK, np.int32)
-    table[128:] = _OTHER
-    table[[9, 10, 11, 12, 13, 32]] = _SPACE
-    table[ord("0") : ord("9") + 1] = _DIGIT
-    table[ord("A") : ord("Z") + 1] = _CAPITAL
-    table[ord("a") : ord("z") + 1] = np.arange(26)
-    table[list(_SYMBOL_CHARACTERS)] = _SYMBOL
-    return table
-
-
-_TABLE = _symbol_table()
-_IS_SYMBOL = np.isin(np.arange(256), list(_SYMBOL_CHARACTERS))
+_IS_SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
+_IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _STARTS_CHARACTER = np.arange(256) & 0xC0 != 0x80
 
 
 def ngram_codes(data: np.ndarray) -> np.ndarray:
-    """Codes of all n-grams of a run of bytes; the last symbol has the lowest digits."""
-    symbols = _TABLE[data]
-    n = max(len(symbols) - ORDER + 1, 0)
-    codes = np.zeros(n, np.int32)
+    """All n-grams of a run of bytes as numbers; the last byte has the lowest digits."""
+    n = max(len(data) - ORDER + 1, 0)
+    codes = np.zeros(n, np.int64)
     for k in range(ORDER):
-        codes = codes * SYMBOLS + symbols[k : k + n]
+        codes = codes << 8 | data[k : k + n]
     return codes
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The partition's n-gram counts."""
-    total = np.zeros(SYMBOLS**ORDER, np.int64)
-    for batch in batches:
-        data, offsets = column_bytes(batch.column(0))
-        for a, b in zip(offsets[:-1], offsets[1:]):
-            np.add.at(total, ngram_codes(data[a:b]), 1)
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen], pa.int64())], ["code", "count"])
+def _code_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The n-grams of whole texts, about ``_COUNTED_BYTES`` at a time."""
+    data, offsets = column_bytes(texts)
+    waiting, held = [], 0
+    for a, b in zip(offsets[:-1], offsets[1:]):
+        waiting.append(ngram_codes(data[a:b]))
+        held += b - a
+        if held > _COUNTED_BYTES:
+            yield np.concatenate(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+def _count_ngrams(run: pa.Table) -> pa.Table:
+    """A run's different n-grams with their counts."""
+    codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for block in _code_blocks(run["text"].combine_chunks()):
+        more, times = np.unique(block, return_counts=True)
+        codes, at = np.unique(np.concatenate((codes, more)), return_inverse=True)
+        counts = np.bincount(at, np.concatenate((counts, times)), len(codes)).astype(np.int64)
+    return pa.table({"part": pa.array(np.full(len(codes), run["part"][0].as_py()), pa.int64()), "code": codes, "count": counts})
+
+
+def _discount(counts: DataFrame) -> F.Column:
+    """The modified Kneser-Ney discount of each count: one for 1, for 2, and from 3 on."""
+    found = dict(counts.where("count < 5").groupBy("count").agg(F.count(F.lit(1))).collect())
+    n1, n2, n3, n4 = (max(found.get(k, 0), 1) for k in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    one, two, more = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [0.95, 1.9, 2.85]).tolist()
+    return F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
+
+
+def ngram_model(seen: DataFrame) -> DataFrame:
+    """``code``, ``count``, ``p`` and ``backoff`` of each n-gram in ``seen`` (``code``, ``count``; codes may repeat).
+
+    ``p`` is the last byte's probability after the others, and ``backoff`` the
+    part of it that comes from lower orders. The counts of a lower order are
+    those of different left neighbours. A context has at most 256 successors and
+    an n-gram as many left neighbours, so no key of these tables is hot.
+    """
+    folder = run_folder(seen.sparkSession, "ngram-counts")
+    orders = [materialize(seen.groupBy("code").agg(F.sum("count").alias("count")), f"{folder}/{ORDER}")]
+    for size in range(ORDER - 1, 0, -1):
+        ending = (F.col("code") % 256**size).alias("code")
+        orders.append(materialize(orders[-1].groupBy(ending).agg(F.count(F.lit(1)).alias("count")), f"{folder}/{size}"))
+    model = None
+    for size, counts in enumerate(reversed(orders), 1):
+        context = Window.partitionBy(F.shiftright("code", 8))
+        rows = counts.withColumn("discount", _discount(counts)).withColumn("total", F.sum("count").over(context)).withColumn("left", F.sum("discount").over(context))
+        if model is None:
+            rows = rows.withColumn("lower", F.lit(1 / 256))
+        else:
+            lower = model.select(F.col("code").alias("ending"), F.col("p").alias("lower"))
+            rows = rows.withColumn("ending", F.col("code") % 256 ** (size - 1)).join(lower, "ending")
+        backoff = F.col("left") / F.col("total") * F.col("lower")
+        model = rows.select("code", "count", ((F.col("count") - F.col("discount")) / F.col("total") + backoff).alias("p"), backoff.alias("backoff"))
+    return model
 
 
 @dataclass
-class NgramModel:
-    codes: np.ndarray  # sorted
+class NgramScores:
+    """Log probabilities of n-grams, by sorted code."""
+
+    codes: np.ndarray
     log_probabilities: np.ndarray
 
-    def mean_log_probability(self, codes: np.ndarray) -> float:
-        """Of a text's n-grams; those that the corpus lacks count as the rarest."""
-        if not len(codes):
-            return float("nan")
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        found = np.where(self.codes[at] == codes, self.log_probabilities[at], self.log_probabilities.min())
-        return float(found.mean(dtype=np.float64))
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and from 3 on."""
-    n = np.bincount(np.minimum(counts.ravel(), 5), minlength=6)[:5].astype(float)
-    n[1:] = np.maximum(n[1:], 1)
-    y = n[1] / (n[1] + 2 * n[2])
-    return np.clip([0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]], 0, [0, 0.95, 1.9, 2.85])
-
-
-def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> NgramModel:
-    """The model of n-gram counts: each order interpolates with the next lower one, whose
-    counts are those of different left neighbours."""
-    if not len(codes):
-        return NgramModel(np.zeros(1, np.int32), np.full(1, -np.log(SYMBOLS), np.float32))
-    whole = np.zeros(SYMBOLS**ORDER, np.int64)
-    whole[codes] = counts
-    orders = [whole.reshape([SYMBOLS] * ORDER)]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0))
-    p = np.full((), 1 / SYMBOLS)
-    for c in reversed(orders):
-        discount = _discounts(c)[np.minimum(c, 3)]
-        total = c.sum(axis=-1, keepdims=True)
-        left = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        p = (c - discount) / np.maximum(total, 1) + left * p
-    codes = np.sort(codes)
-    return NgramModel(codes.astype(np.int32), np.log(np.maximum(p.ravel()[codes], 1e-12)).astype(np.float32))
-
-
-def train_ngram_model(documents: DataFrame) -> NgramModel:
-    """A model of all texts; at most ``SYMBOLS**ORDER`` counts reach the driver."""
-    schema = T.StructType().add("code", "integer").add("count", "long")
-    counts = documents.select("text").mapInArrow(_count_ngrams, schema).groupBy("code").agg(F.sum("count").alias("count")).toArrow()
-    return kneser_ney(counts["code"].to_numpy(), counts["count"].to_numpy())
+    def mean(self, codes: np.ndarray) -> float:
+        """Of a text's n-grams, all of which must be known; NaN if it has none."""
+        return float(self.log_probabilities[np.searchsorted(self.codes, codes)].mean()) if len(codes) else float("nan")
 
 
 def repeated_window_words(block) -> np.ndarray:
@@ -148,45 +150,63 @@ for _name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 _MEASURES = _MEASURES.add("log_perplexity", "double")
 
 
-def measure(texts: pa.Array, model: NgramModel) -> pa.Array:
+def measure(texts: pa.Array, scores: NgramScores) -> pa.Array:
     """Counts and log perplexity of each text, as a struct array of ``_MEASURES``."""
     columns = [[] for _ in _MEASURES.names]
     row = 0
     for block in word_blocks(texts, lower=False):
         words = np.diff(block.word_starts)
         sums = lambda flags, at: np.diff(np.concatenate(([0], np.cumsum(flags)))[at])
-        symbols = _TABLE[block.data]
         columns[0] += words.tolist()
-        columns[1] += sums(_STARTS_CHARACTER[block.data] & (symbols != _SPACE), block.text_starts).tolist()
+        columns[1] += sums(_STARTS_CHARACTER[block.data] & ~_IS_SPACE[block.data], block.text_starts).tolist()
         columns[2] += sums(_IS_SYMBOL[block.data], block.text_starts).tolist()
         columns[4] += sums(repeated_window_words(block), block.word_starts).tolist()
         for a, b in zip(block.text_starts[:-1], block.text_starts[1:]):
             codes = ngram_codes(block.data[a:b])
             columns[3].append(duplicate_lines(texts[row].as_py() or ""))
             columns[5].append(len(codes))
-            columns[6].append(-model.mean_log_probability(codes))
+            columns[6].append(-scores.mean(codes))
             row += 1
     kinds = [pa.int64()] * 6 + [pa.float64()]
     return pa.StructArray.from_arrays([pa.array(c, k, from_pandas=True) for c, k in zip(columns, kinds)], _MEASURES.names)
 
 
+def _measure_run(rows: pa.Table, known: pa.Table) -> pa.Table:
+    """A run's documents with their measures, from the probabilities of its n-grams."""
+    known = known.sort_by("code")
+    measures = measure(rows["text"].combine_chunks(), NgramScores(known["code"].to_numpy(), known["log_p"].to_numpy()))
+    return pa.table([rows["doc_id"], rows["lang"], *measures.flatten()], ["doc_id", "lang", *_MEASURES.names])
+
+
+def measure_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang`` and the measures of each document, with its log perplexity under a model of all.
+
+    An n-gram that the corpus has only once is known from the scored text alone,
+    so it counts with what the lower orders say about it.
+    """
+    run = F.shiftright(F.monotonically_increasing_id(), RUN_BITS).alias("part")
+    rows = store_by_part(documents.select("doc_id", "lang", "text", run), "perplexity-rows")
+    folder = run_folder(documents.sparkSession, "perplexity")
+    seen = rows.select("part", "text").groupBy("part").applyInArrow(_count_ngrams, "part long, code long, count long")
+    seen = materialize(seen, f"{folder}/seen")
+    log_p = F.log(F.when(F.col("count") == 1, F.col("backoff")).otherwise(F.col("p"))).cast("float").alias("log_p")
+    known = seen.select("part", "code").join(ngram_model(seen).select("code", log_p), "code")
+    schema = T.StructType([rows.schema["doc_id"], rows.schema["lang"], *_MEASURES])
+    measured = rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_measure_run, schema)
+    return materialize(measured, f"{folder}/measured")
+
+
 def filter_by_rules(documents: DataFrame) -> DataFrame:
-    """``row`` (a struct of the input's columns, whatever their names), measures, ``base_failed`` and ``kept``.
+    """``doc_id``, the measures, ``base_failed`` and ``kept`` for each row of ``documents``.
 
     A text fails the base rules with fewer than 20 words, or with over 30 % of
     its words in repeated 8-word windows. Others are kept when their perplexity
     lies in their language's band; a null language is a language of its own.
-    Null and empty texts fail. An empty table gives an empty result.
+    Null and empty texts fail. Repeated rows are measured once each. Columns
+    other than ``doc_id``, ``lang`` and ``text`` are ignored. An empty table
+    gives an empty result.
     """
-    spark = documents.sparkSession
-    held = spark.sparkContext.broadcast(train_ngram_model(documents))
-
-    @F.arrow_udf(_MEASURES)
-    def measures(texts: pa.Array) -> pa.Array:
-        return measure(texts, held.value)
-
-    rows = documents.select(F.struct("*").alias("row")).withColumn("m", measures("row.text")).select("row.doc_id", "row.lang", "m.*")
-    rows = materialize(rows, run_folder(spark, "perplexity"))
+    rows = measure_documents(documents)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     quarters = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000)

@@ -9,7 +9,7 @@ import pytest
 
 from pitchside.llm.licences import TEMPLATES, find_licences
 from pitchside.llm.linear import dual_coordinate_descent
-from pitchside.llm.perplexity import ORDER, SYMBOLS, filter_by_rules, kneser_ney
+from pitchside.llm.perplexity import ORDER, filter_by_rules, measure_documents, ngram_codes, ngram_model
 from pitchside.llm.quality import score_quality, train_quality
 from pitchside.llm.surrogates import entity_surrogates, replace_personal_data, without_personal_data
 from pitchside.llm.toxicity import score_toxicity, train_toxicity
@@ -58,14 +58,49 @@ def test_dual_coordinate_descent_separates():
     assert weights[0] > 0 > weights[1]
 
 
-def test_kneser_ney_contexts_sum_to_one():
-    rng = np.random.default_rng(3)
-    # Every successor of every context of three symbols below 3 is counted, so their probabilities must add up to nearly 1.
-    counts = Counter(int(sum(s * SYMBOLS**k for k, s in enumerate(rng.integers(0, 3, ORDER)))) for _ in range(6000))
-    model = kneser_ney(np.array(list(counts)), np.array(list(counts.values())))
-    context = model.codes // SYMBOLS
-    for c in set(context.tolist()):
-        assert 0.95 < np.exp(model.log_probabilities[context == c]).sum() <= 1.0001
+def discounts(counts):
+    n = [max(sum(c == k for c in counts.values()), 1) for k in range(1, 5)]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), 0.95 * k) for k in (1, 2, 3)]
+
+
+def plain_model(counts):
+    """Modified Kneser-Ney probabilities of byte strings, order by order, from their counts."""
+    orders = [counts]
+    while len(next(iter(orders[-1]))) > 1:
+        orders.append(Counter(g[1:] for g in orders[-1]))
+    lower = {b"": 1 / 256}
+    for own in reversed(orders):
+        cut, total, left = discounts(own), Counter(), Counter()
+        for g, c in own.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += cut[min(c, 3) - 1]
+        lower = {g: (c - cut[min(c, 3) - 1] + left[g[:-1]] * lower[g[1:]]) / total[g[:-1]] for g, c in own.items()}
+    return lower
+
+
+def test_ngram_model_equals_plain_one(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdé ", [9, 5, 3, 2, 1, 4], k=300)) for _ in range(40)] + ["", "abc", "abcd "]
+    grams = [t.encode()[i : i + ORDER] for t in texts for i in range(len(t.encode()) - ORDER + 1)]
+    want = plain_model(Counter(grams))
+    rows = [(int(c), 1) for t in texts for c in ngram_codes(np.frombuffer(t.encode(), np.uint8))]
+    got = {r["code"].to_bytes(ORDER, "big"): r for r in ngram_model(spark.createDataFrame(rows, "code long, count long")).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[g].p - p) < 1e-9 and 0 < got[g].backoff < p for g, p in want.items())
+    documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(4)
+    for r in measure_documents(documents).collect():
+        own = [got[texts[r.doc_id].encode()[i : i + ORDER]] for i in range(r.n_ngrams)]
+        assert r.log_perplexity is None if not own else abs(r.log_perplexity + np.mean([np.log(g.backoff if g["count"] == 1 else g.p) for g in own])) < 1e-5
+
+
+def test_perplexity_rejects_noise(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("bdklmnrst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=80)), "x") for i in range(600)]
+    rows += [(i, " ".join("".join(rng.choices("bcdfghjkqwxyzaeiou0189", k=6)) for _ in range(80)), "x") for i in range(600, 620)]
+    kept = {r.doc_id for r in filter_by_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert not kept & set(range(600, 620)) and len(kept) > 570
 
 
 def brute_measures(text):
