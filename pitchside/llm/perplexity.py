@@ -33,8 +33,8 @@ from pitchside.sources.storage import materialize, run_folder
 ORDER = 5
 RUN_BITS = 14  # a run has at most 2**14 rows
 WINDOW = 8
-BAND_SPREADS = 3.0  # allowed distance from a language's median, in half interquartile ranges
-LENGTH_NOISE = 2.5  # further allowance for short texts: this over the square root of their n-grams
+BAND_SPREADS = 2.0  # allowed distance from a language's median, in half interquartile ranges
+LENGTH_NOISE = 2.0  # further allowance for short texts: this over the square root of their n-grams
 _COUNTED_BYTES = 1 << 22
 
 _IS_SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
