@@ -135,11 +135,16 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
     """Word weights from at most ``training_rows`` texts with labels; held-out labels are never read."""
     sample = F.broadcast(labelled_sample(labels, "toxic", training_rows))
     found = F.udf(lambda text: sorted(signs(text)), T.ArrayType(T.StringType()))
-    rows = documents.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "label", found("text").alias("s")).orderBy("doc_id", "s").limit(2 * training_rows)
-    texts, given = [], []
+    rows = documents.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "label", found("text").alias("s"))
+    rows = rows.orderBy(F.desc("label"), "doc_id", "s").limit(2 * training_rows)
+    texts, given, useful = [], [], None
     for r in rows.toLocalIterator():
-        texts.append(set(map(sys.intern, r.s)))
-        given.append(min(max(r.label, 0), 1))
+        toxic = r.label >= 1
+        if not toxic and useful is None:  # toxic texts come first; of the others only signs that may join the lexicon matter
+            counts = Counter(s for t in texts for s in t)
+            useful = {s for s, n in counts.items() if n >= MIN_TEXTS}.union(SEEDS)
+        texts.append({sys.intern(s) for s in r.s if toxic or s in useful})
+        given.append(int(toxic))
     return fit(texts, np.array(given, float))
 
 
