@@ -156,15 +156,19 @@ def maintain_standings(
 ) -> DataFrame:
     """Keep the team-season table current as files arrive, late seasons included.
 
-    Each batch stores its side partials under its batch id; the table is then
-    rebuilt from all partials (small: one row per season, team and role per
-    batch) and stored as the batch's snapshot.
+    Each batch adds its side partials to the totals that the batch before it left
+    and stores both the new totals (one row per season, team and role) and the
+    table under its batch id. A replayed batch starts from the same earlier totals.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        storage.write_parquet(_side_partials(feed.staged_matches(batch)), f"{store}/partials/batch_id={batch_id}")
-        partials = spark.read.parquet(f"{store}/partials").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        table = standings_from_partials(partials, team_seeded, season_seeded)
+        totals = _side_partials(feed.staged_matches(batch))
+        earlier = [v for v in _versions(spark, f"{store}/totals", "version=") if v < batch_id]
+        if earlier:
+            both = spark.read.parquet(f"{store}/totals/version={earlier[-1]}").unionByName(totals)
+            totals = both.groupBy("season", "team", "is_home").agg(*[F.sum(f).alias(f) for f in SIDE_FIGURES])
+        totals = storage.materialize(totals, f"{store}/totals/version={batch_id}")
+        table = standings_from_partials(totals, team_seeded, season_seeded)
         storage.write_parquet(table, f"{store}/table/version={batch_id}")
 
     _run(feed_stream(spark, source, max_files_per_trigger), update, checkpoint)
