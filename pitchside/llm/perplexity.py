@@ -1,7 +1,7 @@
 """Rule-based quality filter with perplexity bands from an n-gram language model.
 
 The model is a modified Kneser-Ney model of order five over the bytes of all
-texts. Spark counts the n-grams and works out their probabilities, so the model
+different texts, each counted once however many copies it has. Spark counts the n-grams and works out their probabilities, so the model
 grows with the corpus and is never held in one place:
 
 1. Rows are stored in runs. Each run's n-grams are counted before any shuffle.
@@ -11,7 +11,7 @@ grows with the corpus and is never held in one place:
    scores its texts where they are stored.
 
 Each language has its own lower and upper band of perplexity, taken from all of
-its documents: text far less predictable than the language's usual text is noise,
+its different texts: text far less predictable than the language's usual text is noise,
 text far more predictable is repetition.
 """
 
@@ -65,13 +65,15 @@ def _code_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def _count_ngrams(run: pa.Table) -> pa.Table:
-    """A run's different n-grams with their counts."""
+def _count_ngrams(run: pa.Table, firsts: pa.Table) -> pa.Table:
+    """A run's different n-grams with their counts in the rows of ``firsts``; those of other rows alone have count 0."""
     codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for block in _code_blocks(run["text"].combine_chunks()):
-        more, times = np.unique(block, return_counts=True)
-        codes, at = np.unique(np.concatenate((codes, more)), return_inverse=True)
-        counts = np.bincount(at, np.concatenate((counts, times)), len(codes)).astype(np.int64)
+    first = np.isin(run["row_id"].to_numpy(), firsts["row_id"].to_numpy())
+    for counted in (True, False):
+        for block in _code_blocks(run["text"].filter(pa.array(first == counted)).combine_chunks()):
+            more, times = np.unique(block, return_counts=True)
+            codes, at = np.unique(np.concatenate((codes, more)), return_inverse=True)
+            counts = np.bincount(at, np.concatenate((counts, times * counted)), len(codes)).astype(np.int64)
     return pa.table({"part": pa.array(np.full(len(codes), run["part"][0].as_py()), pa.int64()), "code": codes, "count": counts})
 
 
@@ -175,24 +177,27 @@ def _measure_run(rows: pa.Table, known: pa.Table) -> pa.Table:
     """A run's documents with their measures, from the probabilities of its n-grams."""
     known = known.sort_by("code")
     measures = measure(rows["text"].combine_chunks(), NgramScores(known["code"].to_numpy(), known["log_p"].to_numpy()))
-    return pa.table([rows["doc_id"], rows["lang"], *measures.flatten()], ["doc_id", "lang", *_MEASURES.names])
+    return pa.table([rows["doc_id"], rows["lang"], rows["digest"], *measures.flatten()], ["doc_id", "lang", "digest", *_MEASURES.names])
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and the measures of each document, with its log perplexity under a model of all.
+    """``doc_id``, ``lang``, the text's ``digest`` and the measures of each document, with its log perplexity under a model of all.
 
-    An n-gram that the corpus has only once is known from the scored text alone,
+    Only the first stored row of each text counts in the model, so copies don't
+    make a text look usual. An n-gram that the different texts have only once is known from the scored text alone,
     so it counts with what the lower orders say about it.
     """
-    run = F.shiftright(F.monotonically_increasing_id(), RUN_BITS).alias("part")
-    rows = store_by_part(documents.select("doc_id", "lang", "text", run), "perplexity-rows")
+    number, run = F.monotonically_increasing_id(), lambda row_id: F.shiftright(row_id, RUN_BITS).alias("part")
+    digest = F.unhex(F.md5("text")).alias("digest")
+    rows = store_by_part(documents.select("doc_id", "lang", "text", digest, number.alias("row_id"), run(number)), "perplexity-rows")
+    firsts = rows.groupBy("digest").agg(F.min("row_id").alias("row_id")).select("row_id", run(F.col("row_id")))
     folder = run_folder(documents.sparkSession, "perplexity")
-    seen = rows.select("part", "text").groupBy("part").applyInArrow(_count_ngrams, "part long, code long, count long")
+    seen = rows.select("part", "row_id", "text").groupBy("part").cogroup(firsts.groupBy("part")).applyInArrow(_count_ngrams, "part long, code long, count long")
     seen = materialize(seen, f"{folder}/seen")
     log_p = F.log(F.when(F.col("count") == 1, F.col("backoff")).otherwise(F.col("p"))).cast("float").alias("log_p")
     known = seen.select("part", "code").join(ngram_model(seen).select("code", log_p), "code")
-    schema = T.StructType([rows.schema["doc_id"], rows.schema["lang"], *_MEASURES])
-    measured = rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_measure_run, schema)
+    schema = T.StructType([rows.schema["doc_id"], rows.schema["lang"], rows.schema["digest"], *_MEASURES])
+    measured = rows.drop("row_id").groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_measure_run, schema)
     return materialize(measured, f"{folder}/measured")
 
 
@@ -201,7 +206,8 @@ def filter_by_rules(documents: DataFrame) -> DataFrame:
 
     A text fails the base rules with fewer than 20 words, or with over 30 % of
     its words in repeated 8-word windows. Others are kept when their perplexity
-    lies in their language's band; a null language is a language of its own.
+    lies in their language's band, for which each different text of the language
+    counts once; a null language is a language of its own.
     Null and empty texts fail. Repeated rows are measured once each. Columns
     other than ``doc_id``, ``lang`` and ``text`` are ignored. An empty table
     gives an empty result.
@@ -210,7 +216,8 @@ def filter_by_rules(documents: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     quarters = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000)
-    bands = rows.where("not base_failed").groupBy("lang").agg(quarters.alias("q")).withColumnRenamed("lang", "band_lang")
+    different = rows.where("not base_failed").groupBy("lang", "digest").agg(F.min("log_perplexity").alias("log_perplexity"))
+    bands = different.groupBy("lang").agg(quarters.alias("q")).withColumnRenamed("lang", "band_lang")
     allowed = F.col("q")[2] - F.col("q")[0]
     inside = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= allowed / 2 * BAND_SPREADS + LENGTH_NOISE / F.sqrt("n_ngrams")
     joined = rows.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")

@@ -103,6 +103,19 @@ def test_perplexity_rejects_noise(spark):
     assert not kept & set(range(600, 620)) and len(kept) > 570
 
 
+def test_copies_do_not_move_perplexity_bands(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choice("bdklmnrst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=80)), "x") for i in range(300)]
+    rows += [(i, " ".join("".join(rng.choices("bcdfghjkqwxyzaeiou0189", k=6)) for _ in range(80)), "x") for i in range(300, 320)]
+    copies = [(1000 + i, rows[7][1], "x") for i in range(400)]
+    judge = lambda rows: {r.doc_id: r for r in filter_by_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)).collect()}
+    alone, among = judge(rows), judge(rows + copies)
+    assert len(among) == len(rows) + len(copies)
+    assert all(r.kept == among[i].kept and abs(r.log_perplexity - among[i].log_perplexity) < 1e-5 for i, r in alone.items())
+    assert {among[i].kept for i, _, _ in copies} == {alone[7].kept}
+
+
 def brute_measures(text):
     text = text or ""
     words = WORD.findall(text)
