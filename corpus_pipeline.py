@@ -18,6 +18,8 @@ from pitchside.llm.surrogates import without_personal_data
 from pitchside.sources.storage import materialize, run_folder
 from pitchside.sources.tables import read_table
 
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
@@ -31,8 +33,8 @@ def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group of near duplicates, which share 80 % of their shingles or more."""
+    return drop_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

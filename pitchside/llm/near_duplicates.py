@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from pitchside.llm.parts import pick_rows, store_by_part
 from pitchside.llm.wordhash import mix, shingle_sets
 from pitchside.sources.storage import materialize, run_folder
 
-BANDS = 24
-ROWS_PER_BAND = 6  # a pair at 0.85 is missed with probability (1 - 0.85**6)**24, about 1 in 85,000
+ROWS_PER_BAND = 6
+MISSED = 1 / 80_000  # highest probability that a pair at exactly the asked similarity shares no band
 BLOCK_MEMBERS = 512
 _FEATURES = T.StructType().add("n_shingles", "long").add("class", "binary").add("bands", T.ArrayType(T.LongType()))
 _CHUNK = 1 << 15
@@ -57,42 +58,53 @@ def circulant_signature(shingles: np.ndarray, starts: np.ndarray, coordinates: i
     return out
 
 
+def band_count(percent: int) -> int:
+    """Bands that find pairs at ``percent`` or more; equal sets need one only."""
+    differs = 1 - (percent / 100) ** ROWS_PER_BAND
+    return math.ceil(math.log(MISSED) / math.log(differs)) if differs > 0 else 1
+
+
 def _band_keys(signature: np.ndarray) -> np.ndarray:
-    rows = signature.astype(np.uint64).reshape(len(signature), BANDS, ROWS_PER_BAND)
-    key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
+    rows = signature.astype(np.uint64).reshape(len(signature), -1, ROWS_PER_BAND)
+    key = np.broadcast_to(np.arange(1, rows.shape[1] + 1, dtype=np.uint64), rows.shape[:2])
     for k in range(ROWS_PER_BAND):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
     return key.view(np.int64)
 
 
-@F.arrow_udf(_FEATURES)
-def _features(texts: pa.Array) -> pa.Array:
-    counts, classes, bands, waiting, waiting_at = [], [], [None] * len(texts), [], []
-
-    def sign() -> None:
-        if waiting:
-            starts = np.cumsum([0, *(len(s) for s in waiting[:-1])])
-            for at, keys in zip(waiting_at, _band_keys(circulant_signature(np.concatenate(waiting), starts, BANDS * ROWS_PER_BAND))):
-                bands[at] = keys
-            waiting.clear()
-            waiting_at.clear()
-
-    held = 0
-    for at, shingles in enumerate(shingle_sets(texts)):
-        counts.append(len(shingles))
-        classes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-        if len(shingles):
-            waiting.append(shingles)
-            waiting_at.append(at)
-            held += len(shingles)
-            if held > _CHUNK:
-                sign()
-                held = 0
-    sign()
-    return pa.StructArray.from_arrays(
-        [pa.array(counts, pa.int64()), pa.array(classes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-        ["n_shingles", "class", "bands"],
-    )
+def _features(n_bands: int):
+    """Size, class and band keys of each text's shingle set."""
+
+    @F.arrow_udf(_FEATURES)
+    def features(texts: pa.Array) -> pa.Array:
+        counts, classes, bands, waiting, waiting_at = [], [], [None] * len(texts), [], []
+
+        def sign() -> None:
+            if waiting:
+                starts = np.cumsum([0, *(len(s) for s in waiting[:-1])])
+                for at, keys in zip(waiting_at, _band_keys(circulant_signature(np.concatenate(waiting), starts, n_bands * ROWS_PER_BAND))):
+                    bands[at] = keys
+                waiting.clear()
+                waiting_at.clear()
+
+        held = 0
+        for at, shingles in enumerate(shingle_sets(texts)):
+            counts.append(len(shingles))
+            classes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+            if len(shingles):
+                waiting.append(shingles)
+                waiting_at.append(at)
+                held += len(shingles)
+                if held > _CHUNK:
+                    sign()
+                    held = 0
+        sign()
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(classes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["n_shingles", "class", "bands"],
+        )
+
+    return features
 
 
 @F.arrow_udf(T.BinaryType())
@@ -195,7 +207,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     ``doc_id`` counts as the largest. An empty table gives an empty result.
     """
     folder = run_folder(documents.sparkSession, "near-duplicates")
-    rows = documents.select(F.struct("*").alias("row")).withColumn("f", _features("row.text"))
+    rows = documents.select(F.struct("*").alias("row")).withColumn("f", _features(band_count(percent))("row.text"))
     number = F.monotonically_increasing_id()
     rows = store_by_part(rows.select("row", number.alias("row_id"), *_address(number), "f.*"), "near-duplicate-rows")
     first = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "row_id")

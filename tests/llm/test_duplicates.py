@@ -7,8 +7,9 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pitchside.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups, golomb_decode, golomb_encode
-from pitchside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from pitchside.llm.near_duplicates import ROWS_PER_BAND, band_count, drop_near_duplicates, near_duplicate_groups
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -86,6 +87,20 @@ def test_near_groups(spark, rows):
     assert kept.columns == df.columns and kept.count() == len(set(group))
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    words = [f"w{i}" for i in range(204)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:182] + [f"new{i}" for i in range(22)])), (3, " ".join(["other"] + words[:150]))]
+    sets = [shingles(t) for _, t in rows]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85 and len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.8
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_bands_find_pairs_at_any_percentage():
+    assert all((1 - (p / 100) ** ROWS_PER_BAND) ** band_count(p) <= 1 / 80_000 for p in range(40, 101))
+    assert band_count(85) == 24
+
+
 @pytest.mark.parametrize("operator", [exact_duplicate_groups, near_duplicate_groups])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).collect() == []
