@@ -38,14 +38,14 @@ SIGNS = ["@", "AKIA", "ghp_", "sk-", *re.findall(r"[^|.]+", f"{MALE}|{FEMALE}|Dr
 
 KEY_VERSIONS = 8
 
-# Given names by script and gender.
+# Starts of given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "male"): "Adam Bruno Daniel Emil Felix Hugo Ivan Jonas Leo Marco Noah Oscar Paul Robin Simon Victor".split(),
     ("latin", "female"): "Alice Bella Clara Diana Emma Flora Helena Ida Julia Laura Maria Nora Olivia Rosa Sara Vera".split(),
     ("cyrillic", "male"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Семён Юрий".split(),
     ("cyrillic", "female"): "Алла Белла Вера Галина Дарья Ева Жанна Зоя Ирина Клара Лидия Мария Нина Ольга Раиса Юлия".split(),
 }
-# Syllables of family names.
+# Syllables of family names, and of the rest of given names.
 SYLLABLES = {
     "latin": [c + v for c in "bdfgklmnprstvwzh" for v in "aeio"],
     "cyrillic": [c + v for c in "бвгдзклмнпрстфхш" for v in "аеио"],
@@ -176,15 +176,18 @@ def _name(text: Column, key: str) -> Column:
     names = F.split(F.substr(text, F.length(title) + 2), "[ -]")
     female = title.rlike(rf"^(?:{FEMALE})\.?$")
 
+    def syllables(script: str, digest: Column, places: range) -> Column:
+        return F.concat(*(F.element_at(F.array(*map(F.lit, SYLLABLES[script])), (_hash_number(digest, 9 * k) % 64 + 1).cast("int")) for k in places))
+
     def given(name: Column) -> Column:
-        n = (_hash_number(_hash(key, "given", F.lower(name))) % 16 + 1).cast("int")
-        pick = lambda script, gender: F.element_at(F.array(*map(F.lit, GIVEN_NAMES[script, gender])), n)
-        by_gender = lambda script: F.when(female, pick(script, "female")).otherwise(pick(script, "male"))
+        digest = _hash(key, "given", F.lower(name))
+        pick = lambda script, gender: F.element_at(F.array(*map(F.lit, GIVEN_NAMES[script, gender])), (_hash_number(digest) % 16 + 1).cast("int"))
+        by_gender = lambda script: F.concat(F.when(female, pick(script, "female")).otherwise(pick(script, "male")), syllables(script, digest, range(1, 6)))
         return F.when(name.rlike(r"\p{IsCyrillic}"), by_gender("cyrillic")).otherwise(by_gender("latin"))
 
     def family(name: Column) -> Column:
         digest = _hash(key, "family", F.lower(name))
-        built = lambda script: F.initcap(F.concat(*(F.element_at(F.array(*map(F.lit, SYLLABLES[script])), (_hash_number(digest, 9 * k) % 64 + 1).cast("int")) for k in range(6))))
+        built = lambda script: F.initcap(syllables(script, digest, range(6)))
         return F.when(name.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin"))
 
     new = F.transform(names, lambda n, i: F.when((i == 0) & (F.size(names) > 1), given(n)).otherwise(family(n)))
@@ -218,9 +221,10 @@ def surrogate(text: Column, key: str) -> Column:
 
 
 def _same_entity(text: Column) -> Column:
-    """Equal for all spellings of one entity: without case and punctuation; of names, the last one."""
+    """Equal for all spellings of one entity: without case and punctuation; names without their title."""
     plain = F.lower(F.regexp_replace(text, r"[ ().-]|^\+", ""))
-    return F.when(text.rlike(f"^(?:{TITLES}) "), F.lower(F.regexp_extract(text, r"(\p{L}+)$", 1))).when(text.contains("@"), F.lower(text)).when(text.contains("."), text).otherwise(plain)
+    name = F.lower(F.translate(F.regexp_replace(text, f"^{TITLES} ", ""), "-", " "))
+    return F.when(text.rlike(f"^(?:{TITLES}) "), name).when(text.contains("@"), F.lower(text)).when(text.contains("."), text).otherwise(plain)
 
 
 def _entities(text: Column) -> Column:

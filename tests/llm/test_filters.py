@@ -181,3 +181,12 @@ def test_different_numbers_keep_different_surrogates(spark):
     numbers = spark.range(3000).selectExpr("id doc_id", "concat('+1 (017) 555-', lpad(id, 4, '0'), ' and 10.0.', id div 250, '.', id % 250) text")
     pairs = entity_surrogates(numbers, "key").collect()
     assert len(pairs) == len({p.new for p in pairs}) == 6000
+
+
+def test_people_of_one_family_stay_different(spark):
+    # Made-up names.
+    given = [a + b + c for a in ("Jo", "Pe", "Ka", "Mi") for b in ("ha", "te", "ri") for c in ("n", "r", "s")]
+    documents = spark.createDataFrame([(i, f"Mr {name} Smith") for i, name in enumerate(given)], "doc_id long, text string")
+    new = [r.text.split() for r in replace_personal_data(documents, "key").collect()]
+    assert len({family for _, _, family in new}) == 1 and len({name for _, name, _ in new}) == len(given)
+    assert {p.entity for p in entity_surrogates(documents, "key").collect()} == {f"{name} smith".lower() for name in given}
