@@ -247,21 +247,47 @@ def shares_surrogates(documents: DataFrame, key: str) -> bool:
     return bool(shared.agg(F.max("shared")).first()[0])
 
 
+def _mentions(found: Column, text: Column, key: str) -> Column:
+    """The names after titles in ``found``, whole and word by word, as they can stand in the text without a title.
+
+    A single word that the text also has in small letters is an ordinary word, so it is no mention.
+    """
+
+    def parts(name: Column) -> Column:
+        plain = lambda n: F.regexp_replace(n, f"^{TITLES} ", "")
+        whole = F.struct(plain(name).alias("old"), plain(surrogate(name, key)).alias("new"))
+        words = lambda pair: F.zip_with(F.split(pair["old"], "[ -]"), F.split(pair["new"], " "), lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+        return _let(whole, lambda pair: F.struct(pair.alias("whole"), words(pair).alias("words")))
+
+    def listed(names: Column) -> Column:
+        single = F.filter(F.flatten(names["words"]), lambda w: ~F.rlike(text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(w["old"]), F.lit(r"(?!\p{L})"))))
+        return F.concat(names["whole"], single)
+
+    titled = F.filter(found, lambda entity: entity.rlike(f"^{TITLES} "))
+    return F.when(F.size(titled) > 0, _let(F.transform(titled, parts), listed))
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``row`` (a struct of the input's columns, whatever their names), the rewritten ``text`` and ``n_entities``.
 
     Found are e-mail and IP addresses, card, phone, bank account and social
-    security numbers, hexadecimal secrets and access keys, and names after a
-    title. Other text stays as it is, null texts stay null. The same ``key``
+    security numbers, hexadecimal secrets and access keys, names after a title,
+    and the same names where the text has them without one. Other text stays as it is, null texts stay null. The same ``key``
     gives the same surrogates in every run over the same documents.
     """
     version = next((v for v in range(KEY_VERSIONS) if not shares_surrogates(documents, f"{key}/{v}")), None)
     if version is None:
         raise ValueError(f"{KEY_VERSIONS} versions of the key all give different entities one surrogate")
+    key = f"{key}/{version}"
     text = F.col("row.text")
     found = documents.select(F.struct("*").alias("row")).withColumn("found", _entities(text))
-    between = F.split(text, ANY, -1)
-    new = F.transform("found", lambda entity, i: F.concat(surrogate(entity, f"{key}/{version}"), F.get(F.col("between"), i + 1)))
+    found = found.withColumn("mentions", _mentions(F.col("found"), text, key))
+    names = F.array_join(F.transform("mentions", lambda m: m["old"]), "|")
+    found = found.withColumn("pattern", F.when(F.col("mentions").isNotNull(), F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})(?:"), names, F.lit(r")(?!\p{L})"))))
+    found = found.withColumn("found", F.when(F.col("pattern").isNotNull(), F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.col("found")))
+    between = F.split(text, F.coalesce("pattern", F.lit(ANY)), -1)
+    known = lambda entity: F.get(F.filter("mentions", lambda m: m["old"] == entity), F.lit(0))["new"]
+    new = F.transform("found", lambda entity, i: F.concat(F.coalesce(known(entity), surrogate(entity, key)), F.get(F.col("between"), i + 1)))
     found = found.withColumn("between", F.when(F.size("found") > 0, between))
     rewritten = F.when(F.size("found") > 0, F.concat(F.get("between", F.lit(0)), F.array_join(new, ""))).otherwise(text)
     return found.select("row", rewritten.alias("text"), F.when(F.col("found").isNull(), 0).otherwise(F.size("found")).cast("long").alias("n_entities"))

@@ -190,3 +190,13 @@ def test_people_of_one_family_stay_different(spark):
     new = [r.text.split() for r in replace_personal_data(documents, "key").collect()]
     assert len({family for _, _, family in new}) == 1 and len({name for _, name, _ in new}) == len(given)
     assert {p.entity for p in entity_surrogates(documents, "key").collect()} == {f"{name} smith".lower() for name in given}
+
+
+def test_names_are_replaced_without_their_title_too(spark):
+    # Made-up names.
+    text = "Mr John Will Smith called. John Will Smith said that Smith's dog will bark. Will John go? Smithson won't. Anna Weiß met Frau Anna Weiß."
+    documents = spark.createDataFrame([(1, text), (2, "John Smith has no title here.")], "doc_id long, text string")
+    new = {r.row.doc_id: r for r in replace_personal_data(documents, "key").collect()}
+    john, will, smith, anna, weiss = re.match(r"Mr (\w+) (\w+) (\w+) called.*Frau (\w+) (\w+)\.$", new[1].text).groups()
+    assert new[1].text == f"Mr {john} {will} {smith} called. {john} {will} {smith} said that {smith}'s dog will bark. Will {john} go? Smithson won't. {anna} {weiss} met Frau {anna} {weiss}."
+    assert new[1].n_entities == 6 and new[2].text == documents.where("doc_id = 2").first().text
