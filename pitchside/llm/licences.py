@@ -1,6 +1,9 @@
 """Licence notices found by a trained paragraph classifier and confirmed against templates.
 
-Paragraphs (lines) that name licensing at all are split into word n-grams. A
+Lines that end in the middle of a sentence are joined with the next ones, without
+their comment marks, so that a wrapped notice is one paragraph. Blank lines and
+line breaks after a sentence end a paragraph: many texts have no blank lines.
+Paragraphs that name licensing at all are split into word n-grams. A
 sparse logistic regression, trained on the templates below and on unrelated
 sentences, gives each licence family a probability; a paragraph without a
 sufficiently probable family is of an unknown one. The best template of the
@@ -20,6 +23,8 @@ UNKNOWN = "unknown"
 LEAST_PROBABILITY = 0.6
 LEAST_SIMILARITY = 0.5
 ANCHORS = r"licen[cs]|copyright|copyleft|permission|redistribut|rights reserved|public domain|warrant|creative commons|spdx|cc by|cc0"
+COMMENT_MARKS = r"^\s*(?:(?:#+|//+|/?\*+/?|;+|%+|--+|<!--|>+)(?=\s|$)\s*)?|\s*(?:\*/|-->)?\s*$"
+PARAGRAPH_END = r"\n{2,}|(?<=[.!?:;][\"')\]]?)\n"
 
 # Notices by licence family, as they stand in files.
 TEMPLATES = {
@@ -86,6 +91,14 @@ def _ngrams(text: Column) -> Column:
     return F.array_distinct(F.concat(words, F.when(F.size(words) > 1, pairs(words)).otherwise(F.array().cast("array<string>"))))
 
 
+def _paragraphs(text: Column) -> Column:
+    """The text's paragraphs, each with the number of its first line."""
+    clean = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("no"), F.regexp_replace(line, COMMENT_MARKS, "").alias("line")))
+    numbered = F.array_join(F.transform(clean, lambda c: F.when(c["line"] == "", "").otherwise(F.concat(c["no"].cast("string"), F.lit("\t"), c["line"]))), "\n")
+    joined = lambda p: F.regexp_replace(F.regexp_replace(p, r"^\n*\d+\t", ""), r"\n\d+\t", " ")
+    return F.transform(F.split(numbered, PARAGRAPH_END), lambda p: F.struct(F.regexp_extract(p, r"^\n*(\d+)\t", 1).alias("no"), joined(p).alias("paragraph")))
+
+
 def train(passes: int = 400, ridge: float = 0.002) -> tuple[list[str], list[str], np.ndarray]:
     """Families, n-grams and the weights (n-grams by families; the last row is the intercept)."""
     families = [*TEMPLATES, UNKNOWN]
@@ -121,16 +134,17 @@ def _reference(spark) -> DataFrame:
 def find_licences(documents: DataFrame) -> DataFrame:
     """One row for each paragraph of ``documents`` that names licensing.
 
-    Returns ``doc_id``, ``paragraph_no`` (its line in the text, from 0),
-    ``paragraph``, ``family``, ``probability``, ``template_similarity`` (the share
+    Returns ``doc_id``, ``paragraph_no`` (its first line in the text, from 0),
+    ``paragraph`` (on one line), ``family``, ``probability``, ``template_similarity`` (the share
     of the family's best template that the paragraph has) and ``confirmed``.
     Null and empty texts have no such paragraph; repeated rows give repeated
     results.
     """
     spark = documents.sparkSession
-    lines = documents.where(F.lower("text").rlike(ANCHORS)).select("doc_id", F.monotonically_increasing_id().alias("row_id"), F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph"))
-    lines = lines.where(F.lower("paragraph").rlike(ANCHORS))
-    found = lines.select("*", F.explode(_ngrams(F.col("paragraph"))).alias("ngram")).join(F.broadcast(_reference(spark)), "ngram")
+    possible = documents.where(F.lower("text").rlike(ANCHORS.replace(" ", r"[\s\W]+")))
+    paragraphs = possible.select("doc_id", F.monotonically_increasing_id().alias("row_id"), F.explode(_paragraphs(F.col("text"))).alias("p"))
+    paragraphs = paragraphs.where(F.lower("p.paragraph").rlike(ANCHORS)).select("doc_id", "row_id", F.col("p.no").cast("int").alias("paragraph_no"), "p.paragraph")
+    found = paragraphs.select("*", F.explode(_ngrams(F.col("paragraph"))).alias("ngram")).join(F.broadcast(_reference(spark)), "ngram")
     key = ["doc_id", "row_id", "paragraph_no", "paragraph"]
     sums = found.groupBy(*key, "family", "template").agg(F.sum("value").alias("value"))
     families, _, weights = train()

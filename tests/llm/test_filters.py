@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -151,6 +152,25 @@ def test_licences(spark):
     assert not {900, 901, 903} & got.keys()
 
 
+def test_wrapped_licences(spark):
+    # The opening of the MIT permission text as it stands in files.
+    notice = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:"
+    )
+    share_alike = TEMPLATES["CC BY-SA"][1]
+    wrap = lambda text, mark="", width=72: "\n".join(mark + line for line in textwrap.wrap(text, width))
+    rows = [(1, notice), (2, wrap(notice)), (3, "#!/bin/sh\n#\n" + wrap(notice, "# ")), (4, "/*\n" + wrap(notice, " * ") + "\n */\ncode"), (5, wrap(share_alike, "// ", 50))]
+    rows += [(6, "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.")]
+    got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family, r.confirmed) for r in got) == [
+        (1, 0, "MIT", True), (2, 0, "MIT", True), (3, 2, "MIT", True), (4, 1, "MIT", True), (5, 0, "CC BY-SA", True), (6, 0, "MIT", True), (6, 1, "Apache", True),
+    ]
+    assert {r.paragraph for r in got if r.doc_id < 5} == {notice}
+
+
 def test_surrogates(spark):
     # All personal data here are made up.
     rows = [
