@@ -16,6 +16,7 @@ from pitchside.llm.exact_duplicates import exact_duplicate_groups
 from pitchside.llm.licences import find_licences
 from pitchside.llm.linear import held_out
 from pitchside.llm.near_duplicates import near_duplicate_groups
+from pitchside.llm.neighbours import nearest_neighbours
 from pitchside.llm.packing import pack_documents
 from pitchside.llm.perplexity import filter_by_rules
 from pitchside.llm.quality import score_quality, train_quality
@@ -99,3 +100,10 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data and secrets replaced by surrogates."""
     return replace_personal_data(_documents(spark, folder), SURROGATE_KEY).select("row.doc_id", "text", "n_entities")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding: one row for each neighbour."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
+    return nearest_neighbours(vectors, queries)
