@@ -34,7 +34,8 @@ BUCKET_VECTORS = 64  # vectors for each bucket that the number of directions aim
 MOST_PROBES = 1024
 FITTED_VECTORS, FITTED_QUERIES = 4096, 128
 FITTED_RECALL = 0.95
-BLOCK_VECTORS, BLOCK_QUERIES = 4096, 2048
+BLOCK_VECTORS, BLOCK_QUERIES = 32768, 1024
+_VECTORS_AT_ONCE = 4096
 
 
 @dataclass
@@ -200,6 +201,16 @@ def _visits(queries: DataFrame, index: Index, vector_type: str) -> DataFrame:
     return queries.select("query_id", "vector").mapInArrow(visit, f"hash_table int, block long, query_id long, vector {vector_type}, buckets array<long>")
 
 
+def _best(scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and exact inner product of each row's ``k`` best scores, and of what ties with them."""
+    place = min(k, scores.shape[1]) - 1
+    least = -np.partition(-scores, place, axis=1)[:, place, None]
+    margin = 1e-9 * np.abs(np.where(least > -np.inf, least, 0))
+    rows, columns = np.nonzero((scores > -np.inf) & (scores >= least - margin))
+    parts = [(queries[rows[i : i + 65536]] * vectors[columns[i : i + 65536]]).sum(axis=1) for i in range(0, len(rows), 65536)]
+    return rows, columns, np.concatenate([np.zeros(0), *parts])
+
+
 def _rank_block(visits: pa.Table, placed: pa.Table, k: int) -> pa.Table:
     """Each visiting query's ``k`` nearest vectors among those of its buckets, by exact inner products."""
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -216,17 +227,23 @@ def _rank_block(visits: pa.Table, placed: pa.Table, k: int) -> pa.Table:
     hit = known[at] == asked
     order = np.argsort(at[hit], kind="stable")
     at, visitors = at[hit][order], visitors[hit][order]
-    scores = np.full((len(visits), len(ids)), -np.inf)
-    for bucket, first, last in zip(*np.unique(at, return_index=True), np.append(np.flatnonzero(np.diff(at)) + 1, len(at))):
-        rows = visitors[first:last]
-        scores[rows, starts[bucket] : ends[bucket]] = queries[rows] @ vectors[starts[bucket] : ends[bucket]].T
-    least = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1, None]
-    rows, columns = np.nonzero((scores > -np.inf) & (scores >= least - 1e-9 * np.abs(least, where=least > -np.inf, out=np.zeros_like(least))))
-    exact = np.concatenate([np.zeros(0), *((queries[rows[i : i + 65536]] * vectors[columns[i : i + 65536]]).sum(axis=1) for i in range(0, len(rows), 65536))])
-    order = np.lexsort((ids[columns], -exact, rows))
-    rows, columns, exact = rows[order], columns[order], exact[order]
+    visited, first = np.unique(at, return_index=True)
+    of_bucket = list(zip(starts[visited], ends[visited], np.split(visitors, first[1:])))
+    found = []
+    for left in range(0, len(ids), _VECTORS_AT_ONCE):
+        right = min(left + _VECTORS_AT_ONCE, len(ids))
+        scores = np.full((len(visits), right - left), -np.inf)
+        for start, end, rows in of_bucket:
+            if start < right and end > left:
+                start, end = max(start, left), min(end, right)
+                scores[rows, start - left : end - left] = queries[rows] @ vectors[start:end].T
+        rows, columns, exact = _best(scores, queries, vectors[left:right], k)
+        found.append((rows, ids[columns + left], exact))
+    rows, near, exact = map(np.concatenate, zip(*found))
+    order = np.lexsort((near, -exact, rows))
+    rows, near, exact = rows[order], near[order], exact[order]
     keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-    return pa.table([visits["query_id"].take(pa.array(rows[keep])), pa.array(ids[columns[keep]]), pa.array(exact[keep])], schema=schema)
+    return pa.table([visits["query_id"].take(pa.array(rows[keep])), pa.array(near[keep]), pa.array(exact[keep])], schema=schema)
 
 
 def _split_blocks(placed: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:

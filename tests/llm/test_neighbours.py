@@ -51,6 +51,7 @@ def test_few_vectors_are_all_neighbours_and_none_give_none(spark):
 def test_most_true_neighbours_are_found_among_many_vectors(spark, monkeypatch, stretch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 512)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 32)
+    monkeypatch.setattr(neighbours, "_VECTORS_AT_ONCE", 100)
     rng = np.random.default_rng(8)
     centres = rng.standard_normal((60, 16))
     x = centres[rng.integers(0, 60, 6000)] + 0.4 * rng.standard_normal((6000, 16))
