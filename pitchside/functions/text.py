@@ -48,10 +48,23 @@ def _fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def _split_hangul(c: Column) -> Column:
+    """Hangul syllables as their two or three letters, by the rule that numbers syllables by letters."""
+    letters = lambda first, n: F.array(*[F.lit(chr(first + i)) for i in range(n)])
+    leads, vowels, tails = letters(0x1100, 19), letters(0x1161, 21), F.concat(F.array(F.lit("")), letters(0x11A8, 27))
+
+    def split(ch: Column) -> Column:
+        n = F.ascii(ch) - 0xAC00
+        parts = F.concat(F.get(leads, F.floor(n / 588).cast("int")), F.get(vowels, F.floor(n % 588 / 28).cast("int")), F.get(tails, n % 28))
+        return F.when(ch.between("\uac00", "\ud7a3"), parts).otherwise(ch)
+
+    return F.when(c.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(c, ""), split), "")).otherwise(c)
+
+
 def fold(c: Column) -> Column:
     """Accent- and case-insensitive form: lower-case, decompose, drop combining marks."""
     src, dst = _fold_table()
-    return F.regexp_replace(F.translate(F.lower(c), src, dst), r"\p{M}+", "")
+    return _split_hangul(F.regexp_replace(F.translate(F.lower(c), src, dst), r"\p{M}+", ""))
 
 
 def header_name(c: Column) -> Column:

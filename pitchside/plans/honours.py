@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pitchside.functions.parse import honours_season_label, leading_score
 from pitchside.functions.text import strip_ws
 from pitchside.operators.resolve import MATCH_TIERS, resolve_names
-from pitchside.plans.dimensions import season_lookup, team_order
+from pitchside.plans.dimensions import DEFAULT_COMPETITION, season_lookup, team_order
 
 HONOURS_COLUMNS: tuple[str, ...] = (
     "competition", "row_no", "era_note", "era", "season", "winner", "score", "runner_up", "date_text", "venue",
 )
 # Winner text marking a season without a title.
 NOT_PLAYED = "not played"
+# Stages whose winner wins the competition.
+FINAL_STAGES = ("FINAL", "SUPER CUP")
 
 
 def champions_copy(honours: DataFrame) -> DataFrame:
@@ -68,6 +70,29 @@ def champions_fact(
     )
 
 
+def champions_crosscheck(champions: DataFrame, fact: DataFrame, competition_table: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Listed winners beside the teams that won by the match data, and whether they agree.
+
+    A league's winners are the leaders of its table by points, goal difference and goals, ties included;
+    other competitions are won by the higher score in a final.
+    """
+    names = competitions.select("competition", "id_competition")
+    standing = F.struct("points", "goals_diff", "goals_for")
+    tables = competition_table.join(names.where(F.col("competition") == DEFAULT_COMPETITION), "id_competition").where(F.col("season_id").isNotNull())
+    best = tables.groupBy("season_id").agg(F.max(standing).alias("best"))
+    leaders = tables.join(best, "season_id").where(standing == F.col("best")).select("season_id", "id_competition", "id_team")
+    finals = fact.where(F.upper(strip_ws(F.col("stage"))).isin(*FINAL_STAGES)).join(names.where(F.col("competition") != DEFAULT_COMPETITION), "id_competition")
+    winner = F.when(F.col("result_home") > F.col("result_away"), F.col("id_home_team")).when(F.col("result_home") < F.col("result_away"), F.col("id_away_team"))
+    won = leaders.unionByName(finals.select("season_id", "id_competition", winner.alias("id_team")))
+    winners = won.groupBy("season_id", F.col("id_competition").alias("competition_id")).agg(F.sort_array(F.collect_set("id_team")).alias("match_winners"))
+    listed = champions.where(F.col("season_id").isNotNull() & F.col("competition_id").isNotNull() & F.col("winner_id").isNotNull())
+    found = F.coalesce("match_winners", F.array().cast("array<int>"))
+    return listed.join(winners, ["season_id", "competition_id"], "left").select(
+        "competition", "row_no", "season_id", "winner_id", found.alias("match_winners"),
+        F.when(F.size(found) == 0, "unknown").when(F.array_contains(found, F.col("winner_id")), "agree").otherwise("differ").alias("verdict"),
+    )
+
+
 def title_counts(champions: DataFrame, season_seeded: DataFrame) -> DataFrame:
     """Titles and runner-up places by club, competition and era."""
     eras = season_seeded.select("season_id", "era")

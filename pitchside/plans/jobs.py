@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.plans import dimensions as dims
-from pitchside.plans import honours, matches, reports, scorers, squads, standings
+from pitchside.plans import honours, matches, reports, scorers, squads, standings, strengths
 from pitchside.plans.model import Warehouse
 from pitchside.sources import feed, tables
 
@@ -42,6 +42,12 @@ def feed_staged_matches(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).staged
 
 
+def match_statistics_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Possession, shots, corners and whatever else the feeds' headers name, per match and metric (stored)."""
+    wh = Warehouse(spark, folder)
+    return wh._stored(feed.match_statistics(wh.feed_lines), "match_statistics_fact")
+
+
 def duplicate_match_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Match ids on more than one staged line and whether the copies agree."""
     from pitchside.plans.dedup import duplicate_match_ids as build
@@ -160,6 +166,11 @@ def match_fact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return wh._stored(matches.quarantine(wh.fact), "match_fact_quarantine")
 
 
+def match_stadium(spark: SparkSession, folder: str) -> DataFrame:
+    """The stadium of each match: the venue it names, else the home team's usual ground."""
+    return Warehouse(spark, folder).match_stadiums
+
+
 def match_sides(spark: SparkSession, folder: str) -> DataFrame:
     """Each match as a home and an away side."""
     return Warehouse(spark, folder).sides
@@ -203,6 +214,17 @@ def season_positions(spark: SparkSession, folder: str) -> DataFrame:
     return standings.season_positions(wh.team_season, wh.season_seeded)
 
 
+def league_table_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    """The league table after every round of each season."""
+    wh = Warehouse(spark, folder)
+    return standings.league_table_by_round(wh.fact, wh.competitions)
+
+
+def results_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Results at every subtotal of season, competition and team."""
+    return standings.results_cube(Warehouse(spark, folder).fact)
+
+
 def season_team_membership(spark: SparkSession, folder: str) -> DataFrame:
     """Teams per season with labels and names."""
     wh = Warehouse(spark, folder)
@@ -247,6 +269,17 @@ def goal_difference_trends(spark: SparkSession, folder: str) -> DataFrame:
     return reports.goal_difference_trends(wh.team_season, wh.season_seeded)
 
 
+def team_strengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's attack and leak, estimated from all results at once (stored)."""
+    return Warehouse(spark, folder).strengths
+
+
+def fixture_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected goals and outcome chances of every match that has no result yet."""
+    wh = Warehouse(spark, folder)
+    return strengths.fixture_forecast(wh.fact, wh.strengths)
+
+
 # -- scorers ---------------------------------------------------------------------------
 def scorer_club_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Primary club texts of the scorer lists resolved to team ids."""
@@ -300,6 +333,12 @@ def champions_fact(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).champions
 
 
+def champions_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed winners beside the winners by the match results."""
+    wh = Warehouse(spark, folder)
+    return honours.champions_crosscheck(wh.champions, wh.fact, team_competition_season_table(spark, folder), wh.competitions)
+
+
 def title_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Titles by club, competition and era."""
     wh = Warehouse(spark, folder)
@@ -317,6 +356,11 @@ def player_dimension_extended(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).players_extended
 
 
+def player_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who may be one person under two spellings."""
+    return squads.player_merge_candidates(Warehouse(spark, folder).players_extended)
+
+
 def position_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct position texts."""
     return Warehouse(spark, folder).positions
@@ -327,6 +371,12 @@ def roster_fact(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).roster
 
 
+def player_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Players' moves between clubs, with the clubs they left."""
+    wh = Warehouse(spark, folder)
+    return squads.player_transfers(wh.roster, wh.season_seeded)
+
+
 def market_value_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Squad size and value by season, club and position."""
     wh = Warehouse(spark, folder)

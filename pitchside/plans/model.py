@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.plans import dimensions as dims
-from pitchside.plans import honours, matches, reports, scorers, squads, standings
+from pitchside.plans import honours, matches, reports, scorers, squads, standings, strengths
 from pitchside.sources import feed, storage, tables
 
 
@@ -131,6 +131,10 @@ class Warehouse:
     def sides(self) -> DataFrame:
         return matches.match_sides(self.fact)
 
+    @cached_property
+    def match_stadiums(self) -> DataFrame:
+        return matches.match_stadiums(self.fact, self.stadiums)
+
     @cached_property
     def team_season(self) -> DataFrame:
         return standings.team_season_table(self.fact)
@@ -191,6 +195,10 @@ class Warehouse:
         )
 
     # -- reports -------------------------------------------------------------------
+    @cached_property
+    def strengths(self) -> DataFrame:
+        return self._stored(lambda: strengths.team_strengths(self.fact), "team_strengths")
+
     @cached_property
     def form(self) -> DataFrame:
         return reports.team_form(self.fact, self.dates)

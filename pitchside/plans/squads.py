@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.rates import ratio
-from pitchside.functions.text import clean_name, strip_ws
+from pitchside.functions.text import clean_name, fold, strip_ws
+from pitchside.operators.edits import one_edit_pairs
 from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.keys import sequence_ids
 from pitchside.operators.resolve import MATCH_TIERS, resolve_names
@@ -66,6 +67,19 @@ def extend_player_dimension(players: DataFrame, career_scorers: DataFrame, seaso
     return players.unionByName(appended)
 
 
+def player_merge_candidates(players: DataFrame) -> DataFrame:
+    """Pairs of players whose folded names are equal (edits 0) or one character apart (edits 1).
+
+    Pairs with two known and different birth dates are left out. Nothing is merged.
+    """
+    named = players.select("id_player", fold(F.col("player_name")).alias("text"), "birth_date")
+    side = lambda name: named.select(F.col("id_player").alias(f"player_{name}"), F.col("text").alias(name), F.col("birth_date").alias(f"born_{name}"))
+    alike = side("a").join(side("b").withColumnRenamed("b", "a"), "a").where("player_a < player_b").withColumn("edits", F.lit(0))
+    near = one_edit_pairs(named).join(side("a"), "a").join(side("b"), "b").withColumn("edits", F.lit(1))
+    pairs = alike.drop("a").unionByName(near.drop("a", "b")).where(F.coalesce(F.col("born_a") == F.col("born_b"), F.lit(True)))
+    return pairs.select(F.least("player_a", "player_b").alias("player_a"), F.greatest("player_a", "player_b").alias("player_b"), "edits")
+
+
 def position_dimension(squads: DataFrame) -> DataFrame:
     """Distinct stripped, lower-cased position texts numbered in code-point order."""
     names = squads.select(position_key(F.col("position")).alias("position_name")).where(
@@ -180,6 +194,29 @@ def player_career_summary(roster: DataFrame, season_seeded: DataFrame, players:
     )
 
 
+def player_transfers(roster: DataFrame, season_seeded: DataFrame) -> DataFrame:
+    """Roster rows with a club that the player was not at in the previous active year, and the clubs left.
+
+    Years are the seasons' start years; roster rows of seasons without one are left out. A player's first
+    year gives no rows.
+    """
+    years = season_seeded.where(F.col("start_year").isNotNull()).select("season_id", "start_year")
+    rows = roster.join(years, "season_id")
+    clubs = rows.groupBy("id_player", "start_year").agg(F.collect_set("id_team").alias("clubs"))
+    career = Window.partitionBy("id_player").orderBy("start_year")
+    moves = clubs.withColumn("earlier", F.lag(F.struct("start_year", "clubs")).over(career)).where(F.col("earlier").isNotNull())
+    return (
+        rows.join(moves, ["id_player", "start_year"])
+        .where(~F.array_contains("earlier.clubs", F.col("id_team")))
+        .select(
+            "season_id", "id_player", "id_team",
+            F.sort_array(F.array_except("earlier.clubs", "clubs")).alias("from_teams"),
+            (F.col("start_year") - F.col("earlier.start_year")).cast("int").alias("gap_years"),
+            "market_value",
+        )
+    )
+
+
 def points_vs_squad_value(standings: DataFrame, roster: DataFrame) -> DataFrame:
     """Each team-season's points beside its squad size and total market value."""
     squads = roster.groupBy("season_id", "id_team").agg(

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.rates import rate_decimal, rate_half_even
-from pitchside.plans.dimensions import previous_seasons
+from pitchside.functions.text import strip_ws
+from pitchside.plans.dimensions import DEFAULT_COMPETITION, previous_seasons
 
 # Points for a win and a draw.
 WIN_POINTS = 3
@@ -29,6 +30,9 @@ VIEW_FIGURES: tuple[str, ...] = (
     "draws_home", "draws_away", "losses_home", "losses_away", "goals_for", "goals_against", "goals_diff",
     "goals_for_home", "goals_for_away", "goals_against_home", "goals_against_away",
 )
+# Dimensions of the results cube, by the flag that tells where each is totalled.
+CUBE_DIMENSIONS = {"all_seasons": "season_id", "all_competitions": "id_competition", "all_teams": "id_team"}
+
 VIEW_POINTS: tuple[str, ...] = ("points", "points_home", "points_away")
 
 
@@ -212,6 +216,50 @@ def season_positions(table: DataFrame, season_seeded: DataFrame) -> DataFrame:
     )
 
 
+def league_table_by_round(fact: DataFrame, competitions: DataFrame) -> DataFrame:
+    """The league table after every round of each season, with the change from the round before.
+
+    A round is a league match's stage 'ROUND' and a number. Every team of a season has a row for every
+    round that occurs, with what it has gathered by then. Windows span one team's season or one table.
+    """
+    league = competitions.where(F.col("competition") == DEFAULT_COMPETITION).select("id_competition")
+    number = F.regexp_extract(F.upper(strip_ws(F.col("stage"))), r"^ROUND ([0-9]{1,3})$", 1).try_cast("int")
+    rows = fact.join(F.broadcast(league), "id_competition").withColumn("round", number).where(F.col("round").isNotNull() & F.col("season_id").isNotNull())
+    sides = _sides(rows, ("season_id", "round", "id_team"), None)
+    played = F.col("wins") + F.col("draws") + F.col("losses")
+    gained = sides.groupBy("season_id", "round", "id_team").agg(
+        F.sum(played).alias("played"), F.sum("points").alias("points"),
+        F.sum(F.col("goals_for") - F.col("goals_against")).alias("goals_diff"), F.sum("goals_for").alias("goals_for"),
+    )
+    grid = rows.select("season_id", "round").distinct().join(gained.select("season_id", "id_team").distinct(), "season_id")
+    season = Window.partitionBy("season_id", "id_team").orderBy("round")
+    so_far = lambda name: F.coalesce(F.sum(name).over(season), F.lit(0)).alias(name)
+    totals = grid.join(gained, ["season_id", "round", "id_team"], "left").select("season_id", "round", "id_team", *map(so_far, ("played", "points", "goals_diff", "goals_for")))
+    table = Window.partitionBy("season_id", "round").orderBy(F.desc("points"), F.desc("goals_diff"), F.desc("goals_for"))
+    ranked = totals.withColumn("position", F.rank().over(table))
+    return ranked.withColumn("position_change", F.lag("position").over(season) - F.col("position"))
+
+
+def results_cube(fact: DataFrame) -> DataFrame:
+    """Results at every subtotal of season, competition and team, from single records to the grand total.
+
+    Matches are summed for each pair of teams first, so the subtotals never see single matches. Where a
+    dimension is totalled its id is null and its ``all_`` flag true; a null season is a group of its own.
+    """
+    side = lambda own, other: F.struct(
+        F.col(f"id_{own}_team").alias("id_team"), F.col(f"id_{other}_team").alias("opponent"), F.col(f"result_{own}").alias("gf"), F.col(f"result_{other}").alias("ga")
+    )
+    sides = fact.select("season_id", "id_competition", F.inline(F.array(side("home", "away"), side("away", "home")))).where(F.col("id_team").isNotNull())
+    sums = ("matches", "wins", "draws", "losses", "goals_for", "goals_against")
+    by_pair = sides.groupBy(*CUBE_DIMENSIONS.values(), "opponent").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(F.col("gf") > F.col("ga")).alias("wins"), F.count_if(F.col("gf") == F.col("ga")).alias("draws"),
+        F.count_if(F.col("gf") < F.col("ga")).alias("losses"), F.coalesce(F.sum("gf"), F.lit(0)).alias("goals_for"), F.coalesce(F.sum("ga"), F.lit(0)).alias("goals_against"),
+    )
+    totalled = [(F.grouping(column) == 1).alias(flag) for flag, column in CUBE_DIMENSIONS.items()]
+    cube = by_pair.cube(*CUBE_DIMENSIONS.values()).agg(*totalled, *(F.sum(c).alias(c) for c in sums), F.countDistinct("opponent").alias("opponents"))
+    return cube.select(*CUBE_DIMENSIONS, *CUBE_DIMENSIONS.values(), *sums, "opponents")
+
+
 def season_team_membership(table: DataFrame, season_seeded: DataFrame, team_extended: DataFrame) -> DataFrame:
     """Which teams played in which season, with the season label and team name."""
     labels = season_seeded.select("season_id", "season")

@@ -22,7 +22,7 @@ from pitchside.functions.parse import (
     season_from_file_name,
     truncated_int,
 )
-from pitchside.functions.text import clean_name, header_name
+from pitchside.functions.text import clean_name, header_name, strip_ws
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -275,6 +275,39 @@ def staged_matches(
     )
 
 
+def _statistic_columns(names: Column) -> Column:
+    """Metrics of a header with the 1-based positions of their home and away columns (0: no such column)."""
+    pattern = r"(?s)^statistics_(.+)_(home|away)$"
+    metrics = F.array_distinct(F.transform(F.filter(names, lambda n: n.rlike(pattern)), lambda n: F.regexp_extract(n, pattern, 1)))
+    position = lambda metric, side: F.array_position(names, F.concat(F.lit("statistics_"), metric, F.lit(f"_{side}"))).cast("int")
+    return F.transform(metrics, lambda m: F.struct(m.alias("metric"), position(m, "home").alias("home"), position(m, "away").alias("away")))
+
+
+def match_statistics(feed_lines: DataFrame) -> DataFrame:
+    """One row per data line and metric that its file's header names, with the home and away value.
+
+    A header names a metric by a column ``statistics_<metric>_home`` or ``_away``. Values lose a final
+    '%'; what is no decimal number is null, and metrics without any value on a line give no row.
+    """
+    headers = match_file_headers(feed_lines).select("file_path", "utf8", _statistic_columns(F.col("column_names")).alias("statistics"))
+    lines = feed_lines.where((F.col("line_no") >= 1) & is_match_file(F.col("file_path")))
+    fields = (
+        lines.join(headers.where(F.size("statistics") > 0), "file_path")
+        .withColumn("_text", decode_line(F.col("line"), F.col("utf8")))
+        .where(F.length("_text") > 0)
+        .withColumn("_f", csv_fields(F.col("_text")))
+    )
+
+    def value(position: Column) -> Column:
+        text = F.regexp_replace(strip_ws(missing_to_null(F.get("_f", position - 1))), r"%\z", "")
+        return F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+
+    read = F.transform("statistics", lambda s: F.struct(s["metric"].alias("metric"), value(s["home"]).alias("home_value"), value(s["away"]).alias("away_value")))
+    return fields.select(F.col("file_path").alias("source_file"), F.col("line_no").cast("int").alias("line_no"), F.inline(read)).where(
+        F.col("home_value").isNotNull() | F.col("away_value").isNotNull()
+    )
+
+
 def feed_layouts(feed_lines: DataFrame) -> DataFrame:
     """Distinct header layouts with their file, line and Latin-1 file counts."""
     headers = match_file_headers(feed_lines)

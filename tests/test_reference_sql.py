@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from pitchside.plans import jobs, sql
+from pitchside.plans import analysis_sql, jobs, sql
 from pitchside.sources import feed_sql
 
 CASES = {
@@ -68,6 +68,13 @@ CASES = {
     "market_value_trends": sql.MARKET_VALUE_TRENDS_SQL,
     "player_career_summary": sql.PLAYER_CAREER_SUMMARY_SQL,
     "points_vs_squad_value": sql.POINTS_VS_SQUAD_VALUE_SQL,
+    "match_statistics_fact": analysis_sql.MATCH_STATISTICS_FACT_SQL,
+    "match_stadium": analysis_sql.MATCH_STADIUM_SQL,
+    "results_cube": analysis_sql.RESULTS_CUBE_SQL,
+    "league_table_by_round": analysis_sql.LEAGUE_TABLE_BY_ROUND_SQL,
+    "player_merge_candidates": analysis_sql.PLAYER_MERGE_CANDIDATES_SQL,
+    "player_transfers": analysis_sql.PLAYER_TRANSFERS_SQL,
+    "champions_crosscheck": analysis_sql.CHAMPIONS_CROSSCHECK_SQL,
     "feed_stream_ingest": feed_sql.FEED_STAGED_MATCHES_SQL,
     "standings_stream": sql.TEAM_SEASON_TABLE_SQL,
 }
