@@ -50,12 +50,12 @@ def _fold_table() -> tuple[str, str]:
 
 def _split_hangul(c: Column) -> Column:
     """Hangul syllables as their two or three letters, by the rule that numbers syllables by letters."""
-    letters = lambda first, n: F.array(*[F.lit(chr(first + i)) for i in range(n)])
-    leads, vowels, tails = letters(0x1100, 19), letters(0x1161, 21), F.concat(F.array(F.lit("")), letters(0x11A8, 27))
+    letters = lambda first, n, at: F.substring(F.lit("".join(chr(first + i) for i in range(n))), at.cast("int"), F.lit(1))
 
     def split(ch: Column) -> Column:
         n = F.ascii(ch) - 0xAC00
-        parts = F.concat(F.get(leads, F.floor(n / 588).cast("int")), F.get(vowels, F.floor(n % 588 / 28).cast("int")), F.get(tails, n % 28))
+        tail = F.when(n % 28 > 0, letters(0x11A8, 27, n % 28)).otherwise("")
+        parts = F.concat(letters(0x1100, 19, F.floor(n / 588) + 1), letters(0x1161, 21, F.floor(n % 588 / 28) + 1), tail)
         return F.when(ch.between("\uac00", "\ud7a3"), parts).otherwise(ch)
 
     return F.when(c.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(c, ""), split), "")).otherwise(c)

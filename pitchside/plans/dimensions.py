@@ -145,6 +145,12 @@ def date_dimension(staged: DataFrame) -> DataFrame:
     )
 
 
+def with_city(teams: DataFrame, cities: DataFrame) -> DataFrame:
+    """The teams with the id_city of their location."""
+    ids = cities.select(F.col("city_name").alias("_city"), "id_city")
+    return teams.withColumn("_city", clean_name(F.col("location"))).join(ids, "_city", "left").drop("_city")
+
+
 def city_dimension(team_seeded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cities from the seeded teams' locations, and the seeded teams with their id_city."""
     cities = team_seeded.select(clean_name(F.col("location")).alias("city_name")).where(
@@ -156,10 +162,7 @@ def city_dimension(team_seeded: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit(None).cast("decimal(9,6)").alias("latitude"),
         F.lit(None).cast("decimal(9,6)").alias("longitude"),
     )
-    teams = team_seeded.withColumn("_city", clean_name(F.col("location"))).join(
-        cities.select(F.col("city_name").alias("_city"), "id_city"), "_city", "left"
-    ).drop("_city")
-    return cities, teams
+    return cities, with_city(team_seeded, cities)
 
 
 def extend_team_dimension(team_seeded: DataFrame, unresolved_names: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def feed_staged_matches(spark: SparkSession, folder: str) -> DataFrame:
 def match_statistics_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Possession, shots, corners and whatever else the feeds' headers name, per match and metric (stored)."""
     wh = Warehouse(spark, folder)
-    return wh._stored(feed.match_statistics(wh.feed_lines), "match_statistics_fact")
+    return wh._stored(lambda: feed.match_statistics(wh.feed_lines), "match_statistics_fact")
 
 
 def duplicate_match_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,6 +424,14 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_warehouse(spark, folder, run_folder(spark, "warehouse-build"))
 
 
+def constellation_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the full declared schema into a new folder; kept and rejected rows of each table."""
+    from pitchside.plans.constellation import build_constellation
+    from pitchside.sources.storage import run_folder
+
+    return build_constellation(Warehouse(spark, folder), run_folder(spark, "constellation"))
+
+
 def column_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of each warehouse table checked against its column contract."""
     from pitchside.plans.contracts import WAREHOUSE_TABLES

@@ -114,20 +114,24 @@ def match_fact(
     return fact.select(*[F.col(c).cast("int").alias(c) if c in keys else F.col(c) for c in FACT_COLUMNS])
 
 
-def match_stadiums(fact: DataFrame, stadiums: DataFrame) -> DataFrame:
-    """Each match's stadium: the venue it names, else the ground named most often for its home team.
+def with_stadium(fact: DataFrame, stadiums: DataFrame) -> DataFrame:
+    """The fact with each match's real stadium as ``id_stadium``, and ``origin``: where it is known from.
 
-    ``origin`` tells which ('venue', 'home'), or 'none' if neither is known. Of equally frequent grounds
-    the one with the smallest id counts.
+    It is the venue that the match names ('venue'), else the ground named most often for its home team
+    ('home'), else null ('none'). Of equally frequent grounds the one with the smallest id counts.
     """
     ids = broadcast_if_small(stadiums.select(F.col("stadium_name").alias("venue"), F.col("id_stadium").alias("named")))
-    rows = fact.select("source_file", "line_no", "id_home_team", "venue").join(ids, "venue", "left")
+    rows = fact.drop("id_stadium").join(ids, "venue", "left")
     counts = rows.where(F.col("named").isNotNull() & F.col("id_home_team").isNotNull()).groupBy("id_home_team", "named").count()
     usual = counts.groupBy("id_home_team").agg(F.min_by("named", F.struct(-F.col("count"), "named")).alias("usual"))
-    return rows.join(broadcast_if_small(usual), "id_home_team", "left").select(
-        "source_file", "line_no", F.coalesce("named", "usual").cast("int").alias("id_stadium"),
-        F.when(F.col("venue").isNotNull(), "venue").when(F.col("usual").isNotNull(), "home").otherwise("none").alias("origin"),
-    )
+    origin = F.when(F.col("venue").isNotNull(), "venue").when(F.col("usual").isNotNull(), "home").otherwise("none")
+    found = rows.join(broadcast_if_small(usual), "id_home_team", "left")
+    return found.withColumn("id_stadium", F.coalesce("named", "usual").cast("int")).withColumn("origin", origin).drop("named", "usual")
+
+
+def match_stadiums(fact: DataFrame, stadiums: DataFrame) -> DataFrame:
+    """The real stadium of each match, as ``with_stadium`` finds it."""
+    return with_stadium(fact, stadiums).select("source_file", "line_no", "id_stadium", "origin")
 
 
 def sentinel_fact(fact: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class Warehouse:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return self._stored(feed.staged_matches(self.feed_lines), "staged_matches")
+        return self._stored(lambda: feed.staged_matches(self.feed_lines), "staged_matches")
 
     # -- dimensions ----------------------------------------------------------------
     @cached_property
@@ -81,15 +81,15 @@ class Warehouse:
 
     @cached_property
     def competitions(self) -> DataFrame:
-        return self._stored(dims.competition_dimension(self.staged), "competition_dimension")
+        return self._stored(lambda: dims.competition_dimension(self.staged), "competition_dimension")
 
     @cached_property
     def dates(self) -> DataFrame:
-        return self._stored(dims.date_dimension(self.staged), "date_dimension")
+        return self._stored(lambda: dims.date_dimension(self.staged), "date_dimension")
 
     @cached_property
     def stadiums(self) -> DataFrame:
-        return self._stored(dims.stadium_dimension(self.staged), "stadium_dimension")
+        return self._stored(lambda: dims.stadium_dimension(self.staged), "stadium_dimension")
 
     @cached_property
     def seasons_derived(self) -> DataFrame:
@@ -97,7 +97,7 @@ class Warehouse:
 
     @cached_property
     def resolution(self) -> DataFrame:
-        return self._stored(matches.resolve_match_names(self.staged, self.team_seeded), "team_name_resolution")
+        return self._stored(lambda: matches.resolve_match_names(self.staged, self.team_seeded), "team_name_resolution")
 
     @cached_property
     def unresolved(self) -> DataFrame:
@@ -105,23 +105,29 @@ class Warehouse:
 
     @cached_property
     def team_extended(self) -> DataFrame:
-        none = self.resolution.where(F.col("tier") == "none").select("raw_name")
-        return self._stored(dims.extend_team_dimension(self.team_seeded, none), "team_dimension")
+        def build() -> DataFrame:
+            none = self.resolution.where(F.col("tier") == "none").select("raw_name")
+            return dims.extend_team_dimension(self.team_seeded, none)
+
+        return self._stored(build, "team_dimension")
 
     # -- facts ---------------------------------------------------------------------
+    def build_fact(self) -> DataFrame:
+        """The match fact to be written elsewhere: read from the work folder only if it is stored there already."""
+        if storage.is_complete(self.spark, f"{self.work_dir}/match_fact"):
+            return self.fact
+        return matches.match_fact(
+            self.staged,
+            matches.team_id_lookup(self.resolution, self.team_extended),
+            self.dates,
+            self.competitions,
+            self.season_seeded,
+            matches.home_stadiums(self.team_extended),
+        )
+
     @cached_property
     def fact(self) -> DataFrame:
-        def build() -> DataFrame:
-            return matches.match_fact(
-                self.staged,
-                matches.team_id_lookup(self.resolution, self.team_extended),
-                self.dates,
-                self.competitions,
-                self.season_seeded,
-                matches.home_stadiums(self.team_extended),
-            )
-
-        return self._stored(build, "match_fact", partition_by=("season_id",)).select(*matches.FACT_COLUMNS)
+        return self._stored(self.build_fact, "match_fact", partition_by=("season_id",)).select(*matches.FACT_COLUMNS)
 
     @cached_property
     def sentinel_fact(self) -> DataFrame:
@@ -146,8 +152,8 @@ class Warehouse:
     # -- scorers -------------------------------------------------------------------
     @cached_property
     def scorer_clubs(self) -> DataFrame:
-        lists = [self.table(tables.CAREER_SCORERS), self.table(tables.SEASON_SCORERS)]
-        return scorers.resolve_scorer_clubs(lists, self.team_extended)
+        lists = [self.table(name) for name in (tables.CAREER_SCORERS, tables.SEASON_SCORERS) if self.has_table(name)]
+        return self._stored(lambda: scorers.resolve_scorer_clubs(lists, self.team_extended), "scorer_clubs")
 
     @cached_property
     def career_scorers(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pitchside.operators.joins import broadcast_if_small
 from pitchside.operators.keys import sequence_ids
 from pitchside.operators.resolve import MATCH_TIERS, resolve_names
 from pitchside.plans.dimensions import previous_seasons, season_lookup, team_order
+from pitchside.sources.storage import materialize, run_folder
 
 
 def player_key(c: F.Column) -> F.Column:
@@ -110,8 +111,8 @@ def roster_fact(
         F.col("market_value"),
     )
     names = rows.select(F.col("_team").alias("raw_name"))
-    resolved = resolve_names(names, team_order(team_extended), MATCH_TIERS)
-    teams = broadcast_if_small(resolved.select(F.col("raw_name").alias("_team"), "id_team"))
+    resolved = resolve_names(names, team_order(team_extended), MATCH_TIERS).select(F.col("raw_name").alias("_team"), "id_team")
+    teams = broadcast_if_small(materialize(resolved, run_folder(squads.sparkSession, "squad-clubs")))
     seasons = broadcast_if_small(season_lookup(season_seeded))
     pos = broadcast_if_small(positions)
     joined = (

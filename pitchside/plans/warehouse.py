@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchside.plans import honours, quality, scorers, standings
+from pitchside.plans import honours, quality, standings
 from pitchside.plans.contracts import COLUMN_CONTRACTS, TABLE_TYPES, WAREHOUSE_TABLES
 from pitchside.plans.model import Warehouse
 from pitchside.sources import feed, storage, tables
@@ -45,10 +45,15 @@ def csv_path(out_dir: str, table: str) -> str:
     return f"{out_dir}/{WAREHOUSE_TABLES[table]['file']}.csv"
 
 
+def _read(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A stored table with its declared types, also if it has no rows or one partition without a value."""
+    return spark.read.schema(TABLE_TYPES[table]).parquet(parquet_path(out_dir, table))
+
+
 def _store(spark: SparkSession, out_dir: str, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     path = parquet_path(out_dir, table)
     storage.write_parquet(df, path, partition_by=partition_by, sort_within=partition_by)
-    stored = spark.read.parquet(path).select(*df.columns)
+    stored = _read(spark, out_dir, table).select(*df.columns)
     storage.write_csv(stored.orderBy(*EXPORT_ORDER[table]), csv_path(out_dir, table))
     return stored
 
@@ -76,27 +81,14 @@ def build_warehouse(spark: SparkSession, folder: str, out_dir: str, work_dir: st
     ):
         written[name] = _store(spark, out_dir, name, df)
 
-    fact = _store(spark, out_dir, "match_fact", wh.fact, partition_by=("season_id",))
+    fact = _store(spark, out_dir, "match_fact", wh.build_fact(), partition_by=("season_id",))
     written["match_fact"] = fact
-    written["team_season_table"] = _store(
-        spark, out_dir, "team_season_table", standings.team_season_table(spark.read.parquet(parquet_path(out_dir, "match_fact")))
-    )
-
-    lists = {
-        n: wh.table(n) for n in (tables.CAREER_SCORERS, tables.SEASON_SCORERS) if wh.has_table(n)
-    }
-    if lists:
-        clubs = scorers.resolve_scorer_clubs(list(lists.values()), written["team_dimension_extended"])
-        if tables.CAREER_SCORERS in lists:
-            written["career_scorer_table"] = _store(
-                spark, out_dir, "career_scorer_table",
-                scorers.scorer_table(lists[tables.CAREER_SCORERS], clubs, "id_topscorer", False),
-            )
-        if tables.SEASON_SCORERS in lists:
-            written["season_scorer_table"] = _store(
-                spark, out_dir, "season_scorer_table",
-                scorers.scorer_table(lists[tables.SEASON_SCORERS], clubs, "id_topscorer_season", True),
-            )
+    written["team_season_table"] = _store(spark, out_dir, "team_season_table", standings.team_season_table(fact))
+
+    if wh.has_table(tables.CAREER_SCORERS):
+        written["career_scorer_table"] = _store(spark, out_dir, "career_scorer_table", wh.career_scorers)
+    if wh.has_table(tables.SEASON_SCORERS):
+        written["season_scorer_table"] = _store(spark, out_dir, "season_scorer_table", wh.season_scorers)
     if wh.has_table(tables.HONOURS):
         try:
             written["champions_copy"] = _store(
@@ -107,14 +99,14 @@ def build_warehouse(spark: SparkSession, folder: str, out_dir: str, work_dir: st
                 spark.createDataFrame([(str(err),)], "error string"), f"{out_dir}/reports/champions_copy_error"
             )
 
-    counts = [(name, spark.read.parquet(parquet_path(out_dir, name)).count()) for name in written]
+    counts = [(name, stored.count()) for name, stored in written.items()]
     return spark.createDataFrame(counts, _ROWS_SCHEMA)
 
 
 def warehouse_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The stored Parquet tables of a built warehouse."""
     present = {name for name, is_dir in storage.list_entries(spark, f"{out_dir}/parquet") if is_dir}
-    return {t: spark.read.parquet(parquet_path(out_dir, t)) for t in WAREHOUSE_TABLES if t in present}
+    return {t: _read(spark, out_dir, t) for t in WAREHOUSE_TABLES if t in present}
 
 
 _AUDIT_SCHEMA = T.StructType(
