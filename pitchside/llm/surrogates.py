@@ -5,8 +5,8 @@ go through a keyed permutation of their digits, so different numbers can't meet;
 names, addresses and secrets are drawn from a keyed hash. A surrogate depends only
 on the key and on the entity without its punctuation and case, so an entity has
 one surrogate wherever and however it is written. Before anything is rewritten,
-the surrogates of all different entities are compared, and the key is varied until
-none is shared.
+the surrogates of all different entities are compared; while any are shared, the key
+is varied and the surrogates of names and addresses get longer.
 """
 
 from __future__ import annotations
@@ -20,23 +20,25 @@ from pyspark.sql import functions as F
 MALE = r"Mr|Herr|Monsieur|Señor|Sr|господин|г-н"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|г-жа"
 TITLES = rf"(?:{MALE}|{FEMALE}|Dr|Prof)\.?"
+# A name's word, such as Smith or O'Neil, but not the ending of Smith's.
+NAME_WORD = r"\p{Lu}(?:\p{L}++|(?=['’]))(?:['’]\p{Lu}\p{L}++)*+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # Each starts only where a run of its characters starts, so a long run is read once.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<![A-Za-z0-9])(?:(?=[a-fA-F]*\d)(?:[0-9a-f]{32,128}+|[0-9A-F]{32,128}+)|AKIA[0-9A-Z]{16}|(?:ghp_|sk-)[A-Za-z0-9]{20,64}+)(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?:(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)|AKIA[0-9A-Z]{16}|(?:ghp_|sk-)[A-Za-z0-9]{20,}+)(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "card": r"(?<![\d-])(?:\d{16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\w.-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![\w-])",
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<!\p{{L}}){TITLES} \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
+    "name": rf"(?<!\p{{L}}){TITLES} {NAME_WORD}(?:[ -]{NAME_WORD})*+",
 }
 ANY = rf"(?<![A-Za-z0-9])(?:{'|'.join(PATTERNS.values())})"
 # Every entity has a digit or one of these.
 SIGNS = ["@", "AKIA", "ghp_", "sk-", *re.findall(r"[^|.]+", f"{MALE}|{FEMALE}|Dr|Prof")]
 
-KEY_VERSIONS = 8
+KEY_VERSIONS = 8  # each lengthens names by two syllables and e-mail addresses by four letters
 
 # Starts of given names by script and gender.
 GIVEN_NAMES = {
@@ -152,46 +154,48 @@ def _letters(text: Column, digest: Column) -> Column:
     return _let(digest, lambda keyed: F.array_join(F.transform(F.split(text, ""), lambda c, i: letter(c, i, keyed)), ""))
 
 
-def _email(text: Column, key: str) -> Column:
+def _email(text: Column, key: str, longer: int) -> Column:
     """Ten letters or more before the sign; the domain keeps its form and last part, and is the same for all its addresses."""
     local, domain = F.substring_index(text, "@", 1), F.substring_index(text, "@", -1)
     host = F.regexp_replace(domain, r"\.[^.]+$", "")
-    padded = F.concat(local, F.substr(F.lit("aaaaaaaaaa"), F.lit(1), F.greatest(10 - F.length(local), F.lit(0))))
+    padded = F.concat(local, F.substr(F.lit("a" * (10 + 4 * longer)), F.lit(1), F.greatest(10 + 4 * longer - F.length(local), F.lit(0))))
     own, shared = _hash(key, "email", F.lower(text)), _hash(key, "domain", F.lower(domain))
     return F.concat(_letters(F.lower(padded), own), F.lit("@"), _letters(F.lower(host), shared), F.lit("."), F.substring_index(domain, ".", -1))
 
 
 def _secret(text: Column, key: str) -> Column:
     """Of hexadecimal strings the same length and case; others keep their prefix."""
-    digest = F.concat(_hash(key, "secret", text), _hash(key, "more", text))
-    plain = F.substr(digest, F.lit(1), F.length(text))
+    digest = _hash(key, "secret", text)
+    blocks = _let(digest, lambda d: F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / 64)), lambda i: F.sha2(F.concat(d, i.cast("string")), 256)))
+    plain = F.substr(F.array_join(blocks, ""), F.lit(1), F.length(text))
     prefix = F.regexp_extract(text, "^(AKIA|ghp_|sk-)", 1)
     marked = F.concat(prefix, _letters(F.substr(text, F.length(prefix) + 1), digest))
     return F.when(F.length(prefix) > 0, marked).when(text.rlike("[A-F]"), F.upper(plain)).otherwise(plain)
 
 
-def _name(text: Column, key: str) -> Column:
-    """Title and number of names stay. The given name follows the title's gender, both follow the script."""
+def _name(text: Column, key: str, longer: int) -> Column:
+    """Title, number of names and hyphens stay. The given name follows the title's gender, both follow the script."""
     title = F.regexp_extract(text, rf"^({TITLES}) ", 1)
-    names = F.split(F.substr(text, F.length(title) + 2), "[ -]")
+    whole = F.substr(text, F.length(title) + 2)
+    names, signs = F.split(whole, "[ -]"), F.regexp_extract_all(whole, F.lit("[ -]"), F.lit(0))
     female = title.rlike(rf"^(?:{FEMALE})\.?$")
 
     def syllables(script: str, digest: Column, places: range) -> Column:
-        return F.concat(*(F.element_at(F.array(*map(F.lit, SYLLABLES[script])), (_hash_number(digest, 9 * k) % 64 + 1).cast("int")) for k in places))
+        return F.concat(*(F.element_at(F.array(*map(F.lit, SYLLABLES[script])), (_hash_number(digest, 2 * k) % 64 + 1).cast("int")) for k in places))
 
     def given(name: Column) -> Column:
         digest = _hash(key, "given", F.lower(name))
         pick = lambda script, gender: F.element_at(F.array(*map(F.lit, GIVEN_NAMES[script, gender])), (_hash_number(digest) % 16 + 1).cast("int"))
-        by_gender = lambda script: F.concat(F.when(female, pick(script, "female")).otherwise(pick(script, "male")), syllables(script, digest, range(1, 6)))
+        by_gender = lambda script: F.concat(F.when(female, pick(script, "female")).otherwise(pick(script, "male")), syllables(script, digest, range(1, 6 + 2 * longer)))
         return F.when(name.rlike(r"\p{IsCyrillic}"), by_gender("cyrillic")).otherwise(by_gender("latin"))
 
     def family(name: Column) -> Column:
         digest = _hash(key, "family", F.lower(name))
-        built = lambda script: F.initcap(syllables(script, digest, range(6)))
+        built = lambda script: F.initcap(syllables(script, digest, range(6 + 2 * longer)))
         return F.when(name.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin"))
 
     new = F.transform(names, lambda n, i: F.when((i == 0) & (F.size(names) > 1), given(n)).otherwise(family(n)))
-    return F.concat(title, F.lit(" "), F.array_join(new, " "))
+    return F.concat(title, F.lit(" "), F.array_join(F.transform(new, lambda n, i: F.concat(n, F.coalesce(F.get(signs, i), F.lit("")))), ""))
 
 
 def _kind(text: Column) -> Column:
@@ -202,18 +206,18 @@ def _kind(text: Column) -> Column:
     return kind.otherwise("phone")
 
 
-def surrogate(text: Column, key: str) -> Column:
-    """The replacement of one entity."""
+def surrogate(text: Column, key: str, longer: int = 0) -> Column:
+    """The replacement of one entity; ``longer`` lengthens names and e-mail addresses."""
 
     def by_kind(kind: Column) -> Column:
         return (
-            F.when(kind == "email", _email(text, key))
+            F.when(kind == "email", _email(text, key, longer))
             .when(kind == "secret", _secret(text, key))
             .when(kind == "iban", F.concat(F.substr(text, F.lit(1), F.lit(2)), _letters(F.substr(text, F.lit(3)), _hash(key, "iban", F.replace(text, F.lit(" "))))))
             .when(kind == "address", _address(text, key))
             .when(kind == "card", _card(text, key))
             .when(kind == "number", _into_format(text, _let(_digits(text), lambda d: _permute(d, key))))
-            .when(kind == "name", _name(text, key))
+            .when(kind == "name", _name(text, key, longer))
             .otherwise(_phone(text, key))
         )
 
@@ -235,33 +239,36 @@ def _entities(text: Column) -> Column:
     return F.when(possible, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
 
 
-def entity_surrogates(documents: DataFrame, key: str) -> DataFrame:
+def entity_surrogates(documents: DataFrame, key: str, longer: int = 0) -> DataFrame:
     """The texts' different entities and their surrogates, both without case and punctuation."""
     found = documents.select(F.explode(F.array_distinct(_entities(F.col("text")))).alias("entity")).distinct()
-    return found.select(_same_entity(F.col("entity")).alias("entity"), _let(surrogate(F.col("entity"), key), _same_entity).alias("new"))
+    return found.select(_same_entity(F.col("entity")).alias("entity"), _let(surrogate(F.col("entity"), key, longer), _same_entity).alias("new"))
 
 
-def shares_surrogates(documents: DataFrame, key: str) -> bool:
+def shares_surrogates(documents: DataFrame, key: str, longer: int = 0) -> bool:
     """Whether two different entities of the texts would get one surrogate under ``key``."""
-    shared = entity_surrogates(documents, key).groupBy("new").agg((F.min("entity") != F.max("entity")).alias("shared"))
+    shared = entity_surrogates(documents, key, longer).groupBy("new").agg((F.min("entity") != F.max("entity")).alias("shared"))
     return bool(shared.agg(F.max("shared")).first()[0])
 
 
-def _mentions(found: Column, text: Column, key: str) -> Column:
+def _mentions(found: Column, text: Column, key: str, longer: int) -> Column:
     """The names after titles in ``found``, whole and word by word, as they can stand in the text without a title.
 
-    A single word that the text also has in small letters is an ordinary word, so it is no mention.
+    Words of longer names come before names of one word, so that a person's given name stays the same
+    where it stands alone. A word of a longer name that the text also has in small letters is an ordinary
+    word, so it is no mention.
     """
 
     def parts(name: Column) -> Column:
         plain = lambda n: F.regexp_replace(n, f"^{TITLES} ", "")
-        whole = F.struct(plain(name).alias("old"), plain(surrogate(name, key)).alias("new"))
-        words = lambda pair: F.zip_with(F.split(pair["old"], "[ -]"), F.split(pair["new"], " "), lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+        whole = F.struct(plain(name).alias("old"), plain(surrogate(name, key, longer)).alias("new"))
+        words = lambda pair: F.zip_with(F.split(pair["old"], "[ -]"), F.split(pair["new"], "[ -]"), lambda old, new: F.struct(old.alias("old"), new.alias("new")))
         return _let(whole, lambda pair: F.struct(pair.alias("whole"), words(pair).alias("words")))
 
     def listed(names: Column) -> Column:
-        single = F.filter(F.flatten(names["words"]), lambda w: ~F.rlike(text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(w["old"]), F.lit(r"(?!\p{L})"))))
-        return F.concat(names["whole"], single)
+        several, single = (F.filter(names, lambda n: (F.size(n["words"]) > 1) == many) for many in (True, False))
+        ordinary = lambda word: F.rlike(text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(word), F.lit(r"(?!\p{L})")))
+        return F.concat(several["whole"], F.filter(F.flatten(several["words"]), lambda w: ~ordinary(w["old"])), single["whole"])
 
     titled = F.filter(found, lambda entity: entity.rlike(f"^{TITLES} "))
     return F.when(F.size(titled) > 0, _let(F.transform(titled, parts), listed))
@@ -273,21 +280,22 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     Found are e-mail and IP addresses, card, phone, bank account and social
     security numbers, hexadecimal secrets and access keys, names after a title,
     and the same names where the text has them without one. Other text stays as it is, null texts stay null. The same ``key``
-    gives the same surrogates in every run over the same documents.
+    gives the same surrogates in every run over the same documents. Texts and entities may be of any
+    length; an empty table gives no rows.
     """
-    version = next((v for v in range(KEY_VERSIONS) if not shares_surrogates(documents, f"{key}/{v}")), None)
-    if version is None:
-        raise ValueError(f"{KEY_VERSIONS} versions of the key all give different entities one surrogate")
-    key = f"{key}/{version}"
+    longer = next((v for v in range(KEY_VERSIONS - 1) if not shares_surrogates(documents, f"{key}/{v}", v)), KEY_VERSIONS - 1)
+    key = f"{key}/{longer}"
     text = F.col("row.text")
     found = documents.select(F.struct("*").alias("row")).withColumn("found", _entities(text))
-    found = found.withColumn("mentions", _mentions(F.col("found"), text, key))
+    found = found.withColumn("mentions", _mentions(F.col("found"), text, key, longer))
     names = F.array_join(F.transform("mentions", lambda m: m["old"]), "|")
     found = found.withColumn("pattern", F.when(F.col("mentions").isNotNull(), F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})(?:"), names, F.lit(r")(?!\p{L})"))))
     found = found.withColumn("found", F.when(F.col("pattern").isNotNull(), F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.col("found")))
     between = F.split(text, F.coalesce("pattern", F.lit(ANY)), -1)
     known = lambda entity: F.get(F.filter("mentions", lambda m: m["old"] == entity), F.lit(0))["new"]
-    new = F.transform("found", lambda entity, i: F.concat(F.coalesce(known(entity), surrogate(entity, key)), F.get(F.col("between"), i + 1)))
+    alone = rf"^({TITLES} )({NAME_WORD})$"
+    titled = lambda entity: F.when(entity.rlike(alone), F.concat(F.regexp_extract(entity, alone, 1), known(F.regexp_extract(entity, alone, 2))))
+    new = F.transform("found", lambda entity, i: F.concat(F.coalesce(known(entity), titled(entity), surrogate(entity, key, longer)), F.get(F.col("between"), i + 1)))
     found = found.withColumn("between", F.when(F.size("found") > 0, between))
     rewritten = F.when(F.size("found") > 0, F.concat(F.get("between", F.lit(0)), F.array_join(new, ""))).otherwise(text)
     return found.select("row", rewritten.alias("text"), F.when(F.col("found").isNull(), 0).otherwise(F.size("found")).cast("long").alias("n_entities"))

@@ -220,3 +220,36 @@ def test_names_are_replaced_without_their_title_too(spark):
     john, will, smith, anna, weiss = re.match(r"Mr (\w+) (\w+) (\w+) called.*Frau (\w+) (\w+)\.$", new[1].text).groups()
     assert new[1].text == f"Mr {john} {will} {smith} called. {john} {will} {smith} said that {smith}'s dog will bark. Will {john} go? Smithson won't. {anna} {weiss} met Frau {anna} {weiss}."
     assert new[1].n_entities == 6 and new[2].text == documents.where("doc_id = 2").first().text
+
+
+def rewritten(spark, *texts):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in sorted(replace_personal_data(documents, "key").collect(), key=lambda r: r.row.doc_id)]
+
+
+def test_long_secrets_and_names_leave_nothing_behind(spark):
+    # All secrets and names here are made up.
+    long_key, token = "0123456789abcdef" * 40, "sk-" + "aB3" * 400
+    new = rewritten(spark, f"key {long_key} end", f"token {token}.", "Mr Alpha Bravo Charlie Delta Echo left", f"Mr {'Foxtrot ' * 5000}ran")
+    assert re.fullmatch(r"key [0-9a-f]{640} end", new[0]) and long_key[:32] not in new[0]
+    assert re.fullmatch(r"token sk-[A-Za-z0-9]{1200}\.", new[1]) and "aB3aB3" not in new[1]
+    assert re.fullmatch(r"Mr \w+ \w+ \w+ \w+ \w+ left", new[2]) and not re.search("Alpha|Bravo|Charlie|Delta|Echo", new[2])
+    assert "Foxtrot" not in new[3] and new[3].endswith(" ran")
+
+
+def test_a_person_keeps_one_surrogate_in_every_form_of_the_name(spark):
+    # All names here are made up.
+    new = rewritten(spark, "Mr. O'Neil's dog. O'Neil left.", "Mr John Smith came. Mr John sat. Mr Smith ate. John slept.", "Mrs Anne-Marie Low and Anne-Marie")
+    neil = re.fullmatch(r"Mr\. (\w+)'s dog\. (\w+) left\.", new[0]).groups()
+    assert neil[0] == neil[1] != "Neil"
+    john, smith, *again = re.fullmatch(r"Mr (\w+) (\w+) came\. Mr (\w+) sat\. Mr (\w+) ate\. (\w+) slept\.", new[1]).groups()
+    assert again == [john, smith, john] and john != smith
+    anne, marie, *again = re.fullmatch(r"Mrs (\w+)-(\w+) \w+ and (\w+)-(\w+)", new[2]).groups()
+    assert again == [anne, marie]
+
+
+def test_shared_surrogates_never_stop_the_run(spark, monkeypatch):
+    monkeypatch.setattr("pitchside.llm.surrogates.shares_surrogates", lambda *args: True)
+    new = rewritten(spark, "Mr Smith of smith@mail.example.com")  # made up
+    assert "mith" not in new[0] and len(new[0]) > 60
+    assert rewritten(spark) == []
