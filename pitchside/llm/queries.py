@@ -75,7 +75,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures, and whether rules and perplexity bands keep it."""
-    return filter_by_rules(_documents(spark, folder, "lang"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    decided = filter_by_rules(_documents(spark, folder, "lang"))
+    return decided.select("doc_id", *measures, "base_failed", "kept", "n_ngrams", "log_perplexity")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
