@@ -107,3 +107,13 @@ SELECT c.competition, c.row_no, c.season_id, c.winner_id, coalesce(w.teams, [])
 FROM champions c LEFT JOIN winners w ON w.season_id = c.season_id AND w.id_competition = c.competition_id
 WHERE c.season_id IS NOT NULL AND c.competition_id IS NOT NULL AND c.winner_id IS NOT NULL
 """
+
+TEAM_STATISTICS_BY_SEASON_SQL = "WITH " + DIMENSIONS_SQL + f""",
+statistics AS ({MATCH_STATISTICS_FACT_SQL}),
+both_sides AS (
+  SELECT f.season_id, f.id_home_team AS id_team, s.metric, s.home_value AS own, s.away_value AS other FROM statistics s JOIN fact f USING (source_file, line_no)
+  UNION ALL
+  SELECT f.season_id, f.id_away_team, s.metric, s.away_value, s.home_value FROM statistics s JOIN fact f USING (source_file, line_no))
+SELECT season_id, id_team, metric, count(*) AS matches, avg(own) AS avg_for, avg(other) AS avg_against
+FROM both_sides WHERE season_id IS NOT NULL AND id_team IS NOT NULL GROUP BY season_id, id_team, metric
+"""

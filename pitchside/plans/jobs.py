@@ -269,6 +269,11 @@ def goal_difference_trends(spark: SparkSession, folder: str) -> DataFrame:
     return reports.goal_difference_trends(wh.team_season, wh.season_seeded)
 
 
+def team_statistics_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Average match statistics per team and season, for and against."""
+    return reports.team_statistics_by_season(match_statistics_fact(spark, folder), Warehouse(spark, folder).fact)
+
+
 def team_strengths(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's attack and leak, estimated from all results at once (stored)."""
     return Warehouse(spark, folder).strengths

@@ -16,6 +16,20 @@ from pitchside.sources import storage
 FORM_WINDOW = 5
 
 
+def team_statistics_by_season(statistics: DataFrame, fact: DataFrame) -> DataFrame:
+    """Means of each match statistic per team and season: the team's own values, and its opponents' against it.
+
+    ``statistics`` has a row per match and metric; competitions are pooled, and missing values don't count.
+    """
+    sides = statistics.join(fact.select("source_file", "line_no", "season_id", "id_home_team", "id_away_team"), ["source_file", "line_no"])
+    side = lambda team, own, other: F.struct(F.col(team).alias("id_team"), F.col(own).alias("value_for"), F.col(other).alias("value_against"))
+    both = F.array(side("id_home_team", "home_value", "away_value"), side("id_away_team", "away_value", "home_value"))
+    known = sides.select("season_id", "metric", F.inline(both)).where(F.col("season_id").isNotNull() & F.col("id_team").isNotNull())
+    return known.groupBy("season_id", "id_team", "metric").agg(
+        F.count(F.lit(1)).alias("matches"), F.avg("value_for").alias("avg_for"), F.avg("value_against").alias("avg_against")
+    )
+
+
 def result_patterns(fact: DataFrame) -> DataFrame:
     """Outcome shares and goals per played match by season and competition."""
     rh, ra = F.col("result_home"), F.col("result_away")

@@ -69,6 +69,7 @@ CASES = {
     "player_career_summary": sql.PLAYER_CAREER_SUMMARY_SQL,
     "points_vs_squad_value": sql.POINTS_VS_SQUAD_VALUE_SQL,
     "match_statistics_fact": analysis_sql.MATCH_STATISTICS_FACT_SQL,
+    "team_statistics_by_season": analysis_sql.TEAM_STATISTICS_BY_SEASON_SQL,
     "match_stadium": analysis_sql.MATCH_STADIUM_SQL,
     "results_cube": analysis_sql.RESULTS_CUBE_SQL,
     "league_table_by_round": analysis_sql.LEAGUE_TABLE_BY_ROUND_SQL,
