@@ -1,20 +1,24 @@
-"""Packing documents into token sequences whose mixture of sources follows set shares.
-
-1. Texts become token ids, stored once.
-2. Documents are dealt into slots by a hash, so every slot has all large sources.
-3. In a slot each source has a queue, and deficit round-robin takes turns from
-   them: a source's credit grows by its share of a sequence each round, and it may
-   send its next piece when its credit covers it. A slot starts with the credit
-   that the slots before it left over. That follows from their token counts alone,
-   so slots are packed at the same time.
-4. The slots' streams join without a gap and are cut into sequences; only the
-   corpus' last sequence can be short.
+"""Packing documents into token sequences, each of which has the corpus' mixture of sources.
+
+1. Texts become token ids, stored once. Each source's documents form a queue; a
+   document's place in it follows from the token counts of the partitions before.
+2. Deficit round-robin has one round for each sequence. In a round a queue's
+   credit grows by the source's share of a sequence, and the queue sends that many
+   tokens; documents are cut where the credit ends, and fractions are carried on.
+   A source that earns less than ``LEAST_TURN`` tokens in a round saves up for
+   some rounds. So the round of every token follows from its place in the queue,
+   and no task needs to see a whole queue.
+3. Rounds are joined without a gap, many at the same time, and cut into sequences;
+   only the corpus' last sequence can be short.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -28,7 +32,8 @@ from tokenizers import Tokenizer
 from pitchside.sources.storage import materialize, run_folder
 
 SEQUENCE_TOKENS = 2048
-SLOT_TOKENS = 1 << 22
+SLOT_TOKENS = 1 << 22  # rounds that one task joins
+LEAST_TURN = 16  # tokens
 REMEMBERED = 800_000  # words whose ids a worker keeps at most
 _PIECE = {"start": "long", "length": "long", "ids": "binary", "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
@@ -91,69 +96,123 @@ def _tokenizer(definition: str, end_id: int) -> WordTokenizer:
     return _tokenizers[key]
 
 
-def round_robin(lengths: np.ndarray, source: np.ndarray, share: np.ndarray, credit: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order in which deficit round-robin sends documents: document, start and length of each piece.
+@dataclass
+class Rounds:
+    """Deficit round-robin over a corpus of ``total`` tokens, with ``size`` tokens sent in each round."""
 
-    ``source`` numbers each document's queue, ``share`` and ``credit`` are by
-    queue. A document longer than ``turn`` is sent in several turns. A queue's
-    k-th piece leaves in the first round in which its credit and its shares of
-    ``turn`` since then add up to all that it has sent by the end of that piece.
-    """
-    parts = -(-lengths // turn)
-    document = np.repeat(np.arange(len(lengths)), parts)
-    start = (np.arange(len(document)) - np.repeat(np.cumsum(parts) - parts, parts)) * turn
-    length = np.minimum(lengths[document] - start, turn)
-    queue = source[document]
-    grouped = np.argsort(queue, kind="stable")
-    sent = np.cumsum(length[grouped])
-    firsts = np.searchsorted(queue[grouped], np.arange(len(share)))
-    sent -= np.concatenate(([0], sent))[firsts][queue[grouped]]
-    rounds = np.ceil((sent - credit[queue[grouped]]) / (share[queue[grouped]] * turn))
-    order = grouped[np.lexsort((np.arange(len(grouped)), queue[grouped], rounds))]
-    document, start, length = document[order], start[order], length[order]
-    # Pieces of one document that follow each other are one piece.
-    opens = np.ones(len(order), bool)
-    opens[1:] = (document[1:] != document[:-1]) | (start[1:] != start[:-1] + length[:-1])
-    at = np.flatnonzero(opens)
-    return document[at], start[at], np.add.reduceat(length, at) if len(at) else length
-
-
-def _pack_slot(size: int, width: int):
-    """One slot's pieces, cut at the borders of sequences."""
-
-    def run(documents: pa.Table, plan: pa.Table) -> pa.Table:
-        documents = documents.sort_by("row_id")
-        ids = documents["ids"].to_pylist()
-        number = {s: k for k, s in enumerate(plan["source"].to_pylist())}
-        source = np.array([number[s] for s in documents["source"].to_pylist()])
-        total, target, before = (plan[c].to_numpy().astype(float) for c in ("total", "source_total", "source_before"))
-        offset = plan["slot_before"][0].as_py()
-        share = target / total
-        document, start, length = round_robin(documents["n_tokens"].to_numpy(), source, share, offset * share - before, size)
-        end = offset + np.cumsum(length)
+    total: int
+    size: int
+
+    def turns(self, first: np.ndarray, length: np.ndarray, queue: np.ndarray, queue_total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces in which documents are sent: document, start in it, length and round.
+
+        ``first`` is a document's place in its queue, ``queue`` the queue's number
+        (not negative) and ``queue_total`` the tokens in it. Queues that save up
+        send in different rounds; what is left at the end goes into the first ones.
+        """
+        rounds = -(-self.total // self.size)
+        earned = queue_total * (self.size / self.total)
+        period = np.clip(np.ceil(LEAST_TURN / earned), 1, rounds).astype(np.int64)
+        step = earned * period
+        bound = lambda turn, step: np.floor(turn * step + 1e-6).astype(np.int64)
+
+        def turn_of(token: np.ndarray) -> np.ndarray:
+            turn = np.floor(token / step).astype(np.int64)
+            turn += bound(turn + 1, step) <= token
+            return turn - (bound(turn, step) > token)
+
+        opening = turn_of(first)
+        parts = turn_of(first + length - 1) - opening + 1
+        document = np.repeat(np.arange(len(first)), parts)
+        turn = opening[document] + np.arange(len(document)) - np.repeat(np.cumsum(parts) - parts, parts)
+        begin = np.maximum(first[document], bound(turn, step[document]))
+        end = np.minimum((first + length)[document], bound(turn + 1, step[document]))
+        sent_in = (turn * period[document] + (queue % period)[document]) % rounds
+        return document, begin - first[document], end - begin, sent_in
+
+
+def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [batch[name].to_numpy() for name in names]
+
+
+def _slot_tokens(rounds: Rounds, slot_rounds: int):
+    """Tokens sent in each slot of rounds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, length, sent_in = rounds.turns(*_columns(batch, "first", "n_tokens", "queue", "queue_total"))
+            slots, at = np.unique(sent_in // slot_rounds, return_inverse=True)
+            yield pa.record_batch([slots, np.bincount(at, length, len(slots)).astype(np.int64)], ["slot", "tokens"])
+
+    return run
+
+
+def _send(rounds: Rounds, slot_rounds: int, width: int):
+    """The pieces of documents, with the slot and round in which they are sent."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, queue = _columns(batch, "first", "queue")
+            document, start, length, sent_in = rounds.turns(first, *_columns(batch, "n_tokens", "queue", "queue_total"))
+            ids = batch["ids"].to_pylist()
+            cut = [ids[d][a:b] for d, a, b in zip(document.tolist(), (start * width).tolist(), ((start + length) * width).tolist())]
+            names, tokens = (batch[c].take(pa.array(document)) for c in ("doc_id", "n_tokens"))
+            columns = [names, tokens, start, pa.array(cut, pa.binary()), sent_in // slot_rounds, sent_in, queue[document], first[document] + start]
+            yield pa.record_batch(columns, ["doc_id", "doc_tokens", "start", "ids", "slot", "round", "queue", "place"])
+
+    return run
+
+
+def _join_rounds(size: int, width: int):
+    """One slot's pieces in the order of their rounds, cut at the borders of sequences."""
+
+    def run(pieces: pa.Table, slot: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([("round", "ascending"), ("queue", "ascending"), ("place", "ascending")])
+        ids = pieces["ids"].to_pylist()
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // width
+        end = slot["before"][0].as_py() + np.cumsum(length)
         begin = end - length
         cuts = (end - 1) // size - begin // size + 1
-        piece = np.repeat(np.arange(len(document)), cuts)
+        piece = np.repeat(np.arange(len(ids)), cuts)
         part = np.arange(len(piece)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
         a = np.maximum(begin[piece], (begin[piece] // size + part) * size)
         b = np.minimum(end[piece], (begin[piece] // size + part + 1) * size)
-        first = start[piece] + a - begin[piece]
-        kind = np.dtype(f"<u{width}")
-        cut = [np.frombuffer(ids[d], kind, n, f * width).astype("<u4").tobytes() for d, f, n in zip(document[piece].tolist(), first.tolist(), (b - a).tolist())]
-        names, tokens = (documents[c].combine_chunks().take(pa.array(document[piece])) for c in ("doc_id", "n_tokens"))
+        inside, kind = a - begin[piece], np.dtype(f"<u{width}")
+        cut = [np.frombuffer(ids[p], kind, n, f * width).astype("<u4").tobytes() for p, f, n in zip(piece.tolist(), inside.tolist(), (b - a).tolist())]
+        names, tokens = (pieces[c].combine_chunks().take(pa.array(piece)) for c in ("doc_id", "doc_tokens"))
+        first = pieces["start"].to_numpy()[piece] + inside
         return pa.table([names, first, b - a, pa.array(cut, pa.binary()), tokens, a // size, a % size], ["doc_id", *_PIECE])
 
     return run
 
 
+def _encode(definition, end_id: int, width: int):
+    """Documents with their ids and the tokens that their source has before them in the partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, sent = _tokenizer(definition.value, end_id), defaultdict(int)
+        for batch in batches:
+            ids = [tokenizer.encode(t.as_py()) for t in batch["text"]]
+            lengths, before = [len(i) // width for i in ids], []
+            for source, length in zip(batch["source"].to_pylist(), lengths):
+                before.append(sent[source])
+                sent[source] += length
+            columns = [batch["doc_id"], batch["source"], batch["part"], pa.array(lengths, pa.int64()), pa.array(before, pa.int64()), pa.array(ids, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "source", "part", "n_tokens", "before", "ids"])
+
+    return run
+
+
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of ``documents`` and their places in sequences of ``sequence_tokens`` tokens.
 
     Every document (``doc_id``, ``text``, ``source``) is encoded and followed by
-    ``end_id``; each of its tokens lies in exactly one piece. Sources are mixed in
-    proportion to their tokens. Returns ``doc_id``, ``start`` (the document's
-    tokens before the piece), ``length``, ``ids`` (little-endian unsigned 32-bit
-    numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
+    ``end_id``; each of its tokens lies in exactly one piece. Every sequence has
+    the sources in proportion to their tokens in the corpus, to within a few tokens
+    for each source (``LEAST_TURN`` for rare ones). Returns ``doc_id``, ``start``
+    (the document's tokens before the piece), ``length``, ``ids`` (little-endian
+    unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the
+    sequence.
 
     Null and empty texts are the end id alone. A null source is a source of its
     own. Repeated rows are packed once each. An empty table gives an empty result.
@@ -161,37 +220,42 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1, s
     lower-casing byte-level BPE that drops white space.
     """
     spark = documents.sparkSession
+    folder = run_folder(spark, "packing")
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     width = WordTokenizer(definition, end_id).kind.itemsize
-    held = spark.sparkContext.broadcast(definition)
-
-    @F.arrow_udf(T.BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(held.value, end_id)
-        return pa.array([tokenizer.encode(t.as_py()) for t in texts], pa.binary())
-
-    rows = documents.select("doc_id", F.col("source").cast("string").alias("source"), F.monotonically_increasing_id().alias("row_id"), encode("text").alias("ids"))
-    rows = materialize(rows.withColumn("n_tokens", (F.octet_length("ids") / width).cast("long")), run_folder(spark, "packing"))
-
-    total = rows.agg(F.sum("n_tokens")).first()[0] or 0
-    slots = max(1, -(-total // SLOT_TOKENS))
-    rows = rows.withColumn("slot", F.pmod(F.xxhash64("row_id"), F.lit(slots)))
-    earlier = (Window.unboundedPreceding, -1)
-    by_source = rows.groupBy("slot", "source").agg(F.sum("n_tokens").alias("tokens"))
-    by_slot = by_source.groupBy("slot").agg(F.sum("tokens").alias("tokens"))
-    by_slot = by_slot.select("slot", F.coalesce(F.sum("tokens").over(Window.orderBy("slot").rowsBetween(*earlier)), F.lit(0)).alias("slot_before"))
+
+    def schema(columns: dict[str, str]) -> T.StructType:
+        out = T.StructType().add("doc_id", documents.schema["doc_id"].dataType)
+        for column, kind in columns.items():
+            out = out.add(column, kind)
+        return out
+
+    part = F.shiftright(F.monotonically_increasing_id(), 33).alias("part")
+    rows = documents.select("doc_id", F.col("source").cast("string").alias("source"), part, "text")
+    encoded = {"source": "string", "part": "long", "n_tokens": "long", "before": "long", "ids": "binary"}
+    rows = materialize(rows.mapInArrow(_encode(spark.sparkContext.broadcast(definition), end_id, width), schema(encoded)), f"{folder}/ids")
+
     own = Window.partitionBy("source")
-    plan = by_source.select(
-        "slot",
-        "source",
-        F.lit(total).alias("total"),
-        F.sum("tokens").over(own).alias("source_total"),
-        F.coalesce(F.sum("tokens").over(own.orderBy("slot").rowsBetween(*earlier)), F.lit(0)).alias("source_before"),
-    ).join(by_slot, "slot")
-    plan = plan.toDF(*plan.columns)  # columns of its own, for the cogroup
-    schema = T.StructType().add("doc_id", documents.schema["doc_id"].dataType)
-    for column, kind in _PIECE.items():
-        schema = schema.add(column, kind)
-    queues = rows.select("slot", "row_id", "doc_id", "source", "n_tokens", "ids")
-    return queues.groupBy("slot").cogroup(plan.groupBy("slot")).applyInArrow(_pack_slot(sequence_tokens, width), schema)
+    earlier = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    queues = rows.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens")).select(
+        F.col("source").alias("of_source"),
+        F.col("part").alias("of_part"),
+        F.sum("tokens").over(own).alias("queue_total"),
+        F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("part_first"),
+        F.shiftrightunsigned(F.xxhash64("source"), 1).alias("queue"),
+    )
+    queues = materialize(queues, f"{folder}/queues")  # its size is known then, so that a small one is broadcast
+    rows = rows.join(queues, (F.col("part") == F.col("of_part")) & F.col("source").eqNullSafe(F.col("of_source")))
+    rows = rows.withColumn("first", F.col("part_first") + F.col("before"))
+
+    rounds = Rounds(max(1, rows.agg(F.sum("n_tokens")).first()[0] or 0), sequence_tokens)
+    slot_rounds = max(1, SLOT_TOKENS // sequence_tokens)
+    place = ("first", "n_tokens", "queue", "queue_total")
+    slots = rows.select(*place).mapInArrow(_slot_tokens(rounds, slot_rounds), "slot long, tokens long").groupBy("slot").agg(F.sum("tokens").alias("tokens"))
+    before = F.sum("tokens").over(Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
+    slots = slots.select("slot", F.coalesce(before, F.lit(0)).alias("before"))
+
+    sent = {"doc_tokens": "long", "start": "long", "ids": "binary", "slot": "long", "round": "long", "queue": "long", "place": "long"}
+    pieces = rows.select("doc_id", *place, "ids").mapInArrow(_send(rounds, slot_rounds, width), schema(sent))
+    return pieces.groupBy("slot").cogroup(slots.groupBy("slot")).applyInArrow(_join_rounds(sequence_tokens, width), schema(_PIECE))

@@ -1,5 +1,7 @@
 """Token operators against the tokenizer libraries and a plain greedy matcher."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 import tiktoken
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchside.llm.byte_bpe import PerfectHash, decode_ids, encode_documents
-from pitchside.llm.packing import pack_documents
+from pitchside.llm.packing import LEAST_TURN, pack_documents
 from pitchside.llm.token_counts import LongestMatch, count_tokens
 from pitchside.llm.vocabularies import SPLIT_PATTERN, read_ranks
 
@@ -86,16 +88,21 @@ def test_packing(documents, vocabulary, size):
         assert [i for _, part in own for i in part] == ids and [s for s, _ in own] == [0, *np.cumsum([len(x) for _, x in own])[:-1]]
 
 
-def test_packed_sources_follow_their_shares(spark, vocabulary):
-    rows = [(i, "word " * (5 + i % 60), "big" if i % 3 else "small") for i in range(900)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    pieces = pack_documents(documents, vocabulary("word_bpe_49k.json"), sequence_tokens=512).join(documents.select("doc_id", "source"), "doc_id")
-    big, total = 0, 0
-    share = pieces.where("source = 'big'").agg(F.sum("length")).first()[0] / pieces.agg(F.sum("length")).first()[0]
-    for p in pieces.orderBy("sequence_id", "offset").collect():
-        total += p.length
-        big += p.length * (p.source == "big")
-        assert abs(big - share * total) <= 2 * 512
+def test_every_sequence_has_the_mixture(spark, vocabulary):
+    names = ["big"] * 12 + ["middle"] * 5 + ["small"] * 2 + [None]
+    rows = [(i, "word " * (5 + 37 * i % 600), names[i * 7 % 20]) for i in range(1500)]
+    rows.append((1500, "word " * 9, "rare"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    source = {i: s for i, _, s in rows}
+    pieces = pack_documents(documents, vocabulary("word_bpe_49k.json"), sequence_tokens=512).collect()
+    total, windows = Counter(), defaultdict(Counter)
+    for p in pieces:
+        total[source[p.doc_id]] += p.length
+        windows[p.sequence_id][source[p.doc_id]] += p.length
+    windows.pop(max(windows))
+    for window in windows.values():
+        assert sum(window.values()) == 512
+        assert all(abs(window[s] - 512 * n / total.total()) <= LEAST_TURN for s, n in total.items())
 
 
 def test_empty_tables(spark, vocabulary):
