@@ -8,10 +8,27 @@ from pyspark.sql import functions as F
 from pitchside.sources.storage import materialize, run_folder
 
 
+CROWDED_NODES = 1000
+
+
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
+def _with_smallest(edges: DataFrame, n_edges: int) -> DataFrame:
+    """``edges`` with ``m``, the smallest ``b`` of each ``a``.
+
+    Nodes with over a thousandth of the edges are at most a thousand, so their
+    smallest neighbours are broadcast; no task gets all edges of such a node.
+    """
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+    crowded = F.col("n") * CROWDED_NODES > n_edges
+    hot = F.broadcast(smallest.where(crowded).select("a", F.col("m").alias("hot_m")))
+    marked = edges.join(hot, "a", "left")
+    others = marked.where("hot_m is null").select("a", "b").join(smallest.where(~crowded).select("a", "m"), "a")
+    return others.union(marked.where("hot_m is not null"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for nodes with an edge.
 
@@ -27,10 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before, turn = _digest(down), 0
     while before[0]:
         both = down.union(down.select("b", "a")).toDF("a", "b")
-        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
+        large = _with_smallest(both, 2 * before[0]).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        small = _with_smallest(large, before[0]).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
         turn += 1
         down = materialize(small.distinct(), f"{folder}/{turn}")
         after = _digest(down)

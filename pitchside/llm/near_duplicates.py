@@ -5,11 +5,14 @@
 2. A class gets its MinHash signature from two permutations only: one scatters
    the shingles, the other is shifted by one place for each further coordinate.
 3. Classes that share a band of coordinates form a bucket. Buckets with the same
-   members are worked on once. A large bucket is dealt into blocks, and each pair
-   of blocks is one piece of work, so no task holds a whole bucket.
-4. Inside a piece, sizes of intersections are counted on the full sets; of the
-   links found, only those that join the piece's groups are written.
-5. Connected components over the links give the groups.
+   members are worked on once. A large bucket is dealt into blocks, so no task holds
+   a whole bucket. Each block is compared with itself and with one representative of
+   the bucket, so the work grows with the bucket's size and not with its square.
+4. Inside a piece of work, sizes of intersections are counted on the full sets; of
+   the links found, only those that join the piece's groups are written.
+5. Connected components over the links give the groups. In a large bucket whose
+   members are then not all in one group, those outside its largest group are
+   compared with all others, and the components are formed again.
 """
 
 from __future__ import annotations
@@ -167,8 +170,12 @@ def _joining_links(percent: int):
     return run
 
 
-def _pieces(classes: DataFrame, folder: str) -> DataFrame:
-    """Where each class has to be compared: bucket, pair of blocks and the class's row."""
+def _blocks(size: Column) -> Column:
+    return F.ceil(size / BLOCK_MEMBERS).cast("int")
+
+
+def _members(classes: DataFrame, folder: str) -> DataFrame:
+    """``bucket``, its ``size`` and its ``least`` class, and ``row_id`` of each class in it; of buckets with the same classes only one."""
     members = classes.select("row_id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(members.join(buckets, "bucket"), f"{folder}/members")
@@ -177,14 +184,36 @@ def _pieces(classes: DataFrame, folder: str) -> DataFrame:
         .agg(F.min("row_id").alias("least"), F.bit_xor(F.xxhash64("row_id")).alias("digest"))
         .groupBy("size", "least", "digest")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("row_id"), "blocks").cast("int")
-    return (
-        members.join(buckets, "bucket")
-        .select("bucket", "row_id", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "row_id")
     )
+    return members.drop("size").join(buckets.drop("digest"), "bucket")
+
+
+def _first_pieces(members: DataFrame) -> DataFrame:
+    """Every block of a bucket, with the bucket's least class in each of them."""
+    blocks = _blocks(F.col("size"))
+    every = F.sequence(F.lit(0), blocks - 1)
+    own = F.array(F.pmod(F.xxhash64("row_id"), blocks).cast("int"))
+    return members.select("bucket", "row_id", F.explode(F.when(F.col("row_id") == F.col("least"), every).otherwise(own)).alias("low")).withColumn("high", F.col("low"))
+
+
+def _further_pieces(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of blocks of large buckets, without those inside the bucket's largest group.
+
+    Members of the largest group are in blocks with negative numbers. Each other
+    block meets all blocks, so the pieces are as many as the blocks of the bucket
+    times those outside its largest group: none, if all are in one group.
+    """
+    grouped = members.where(F.col("size") > BLOCK_MEMBERS).join(roots.withColumnRenamed("node", "row_id"), "row_id", "left")
+    grouped = grouped.select("bucket", "size", "row_id", F.coalesce("root", "row_id").alias("root"))
+    groups = grouped.groupBy("bucket", "size", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("bucket", "size").agg(F.max(F.struct("n", "root")).alias("largest")).where("largest.n < size")
+    largest = largest.select("bucket", F.col("largest.root").alias("largest"), _blocks(F.col("largest.n")).alias("inner"), _blocks(F.col("size") - F.col("largest.n")).alias("outer"))
+    inside, hashed = F.col("root") == F.col("largest"), F.xxhash64("row_id")
+    own = F.when(inside, -1 - F.pmod(hashed, "inner")).otherwise(F.pmod(hashed, "outer")).cast("int")
+    outer = F.sequence(F.lit(0), F.col("outer") - 1)
+    met = F.when(inside, outer).otherwise(F.concat(outer, F.sequence(-F.col("inner"), F.lit(-1))))
+    placed = grouped.join(largest, "bucket").select("bucket", "row_id", own.alias("own"), F.explode(met).alias("other"))
+    return placed.select("bucket", "row_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
 def _address(row_id: Column) -> tuple[Column, Column]:
@@ -215,12 +244,18 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         rows.where("class is not null").groupBy("class").agg(F.min(first).alias("first"), F.first("bands").alias("bands"), F.min("row_id").alias("row_id")),
         f"{folder}/classes",
     )
-    pieces = materialize(_pieces(classes, folder), f"{folder}/pieces")
-    compared = pieces.select("row_id").distinct().select(*_address(F.col("row_id")))
-    texts = pick_rows(rows.select("part", "place", "row_id", F.col("row.text").alias("text")), compared)
-    sets = texts.select("row_id", _full_set("text").alias("shingles"))
-    links = pieces.join(sets, "row_id").groupBy("bucket", "low", "high").applyInArrow(_joining_links(percent), "a bigint, b bigint")
-    roots = connected_components(links)
+    members = materialize(_members(classes, folder), f"{folder}/compared")
+
+    def links(pieces: DataFrame) -> DataFrame:
+        compared = pieces.select("row_id").distinct().select(*_address(F.col("row_id")))
+        texts = pick_rows(rows.select("part", "place", "row_id", F.col("row.text").alias("text")), compared)
+        sets = texts.select("row_id", _full_set("text").alias("shingles"))
+        return pieces.join(sets, "row_id").groupBy("bucket", "low", "high").applyInArrow(_joining_links(percent), "a bigint, b bigint")
+
+    roots = connected_components(links(materialize(_first_pieces(members), f"{folder}/pieces")))
+    further = materialize(_further_pieces(members, roots), f"{folder}/further")
+    if not further.isEmpty():
+        roots = connected_components(links(further).union(roots))
     named = classes.join(roots.withColumnRenamed("node", "row_id"), "row_id", "left").select("class", "first", F.coalesce("root", "row_id").alias("root"))
     firsts = named.groupBy("root").agg(F.min("first").alias("group_first"))
     groups = named.join(firsts, "root").select("class", "group_first")

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from pitchside.llm import near_duplicates
+from pitchside.llm.components import connected_components
 from pitchside.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups, golomb_decode, golomb_encode
 from pitchside.llm.near_duplicates import ROWS_PER_BAND, band_count, drop_near_duplicates, near_duplicate_groups
 
@@ -87,6 +89,33 @@ def test_near_groups(spark, rows):
     assert kept.columns == df.columns and kept.count() == len(set(group))
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
+
+
+def test_near_groups_over_many_blocks(spark, rows, small_blocks):
+    test_near_groups(spark, rows)
+
+
+def test_large_group_takes_work_in_proportion_to_its_size(spark, small_blocks):
+    for size in (40, 160):
+        members = spark.range(size).selectExpr("id as row_id", "7L as bucket", f"{size}L as size", "0L as least")
+        assert near_duplicates._first_pieces(members).count() == size - 1 + size // 4
+        one_group = spark.range(1, size).selectExpr("id as node", "0L as root")
+        assert near_duplicates._further_pieces(members, one_group).count() == 0
+        pieces = near_duplicates._further_pieces(members, one_group.where(f"node < {size - 2}"))  # two are outside
+        met = [{r.row_id for r in pieces.where(f"low = {low} and high = 0").collect()} for low in range(-(size // 4), 1)]
+        assert set().union(*met) == set(range(size)) and all({size - 1, size - 2} <= m for m in met)
+        assert pieces.count() <= 2 * size
+
+
+def test_components_with_a_crowded_node(spark):
+    edges = [(5000, k) for k in range(3000)] + [(k, k + 1) for k in range(6000, 6040)] + [(7000, 7000)]
+    found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {k: 0 for k in [*range(3000), 5000]} | {k: 6000 for k in range(6000, 6041)}
+
+
 def test_pipeline_drops_copies_from_80_percent(spark):
     words = [f"w{i}" for i in range(204)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:182] + [f"new{i}" for i in range(22)])), (3, " ".join(["other"] + words[:150]))]
