@@ -19,6 +19,9 @@ from pitchside.llm.vocabularies import read_ranks
 from pitchside.llm.wordhash import word_blocks
 
 
+FEW_WORDS = 16  # as many are faster one by one than together
+
+
 class LongestMatch:
     """The automaton; state 0 is the trie's root, and -1 stands for letters that no token covers."""
 
@@ -52,7 +55,9 @@ class LongestMatch:
             level = below
         edges = sorted((s << 8 | letter, to) for s, own in enumerate(steps) for letter, to in own.items())
         self.keys, self.targets = (np.array(x, np.int64) for x in zip(*edges)) if edges else (np.full(1, -1), np.zeros(1, np.int64))
+        self.links, self.pops = link, popped
         self.link, self.popped = np.array(link), np.array(popped)
+        self.steps = dict(zip(self.keys.tolist(), self.targets.tolist()))
         self.start = steps[0].get(ord(" "), 0)  # words are counted with the space before them
 
     def _step(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -60,6 +65,20 @@ class LongestMatch:
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.targets[at], -1)
 
+    def _walk_on(self, state: int, letters: bytes) -> tuple[int, int]:
+        """The state after more letters of one word, and the tokens completed on the way."""
+        steps, link, popped, count = self.steps, self.links, self.pops, 0
+        for letter in letters:
+            to = steps.get(state << 8 | letter)
+            while to is None:
+                count += popped[state]
+                state = link[state]
+                if state < 0:
+                    return state, count
+                to = steps.get(state << 8 | letter)
+            state = to
+        return state, count
+
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Tokens of each word, a span of ``data``; a word that the vocabulary can't cover is one token."""
         states, counts = np.full(len(starts), self.start), np.zeros(len(starts), np.int64)
@@ -67,6 +86,11 @@ class LongestMatch:
         lengths = (ends - starts)[order]
         for place in range(int(lengths[0]) if len(lengths) else 0):
             walking = order[: np.searchsorted(-lengths, -place)]
+            if len(walking) <= FEW_WORDS:
+                for word in walking[states[walking] >= 0].tolist():
+                    states[word], more = self._walk_on(int(states[word]), data[starts[word] + place : ends[word]].tobytes())
+                    counts[word] += more
+                break
             letters = data[starts[walking] + place].astype(np.int64)
             live = states[walking] >= 0
             walking, letters = walking[live], letters[live]

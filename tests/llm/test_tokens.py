@@ -58,6 +58,16 @@ def test_longest_match_equals_greedy(documents, vocabulary):
         assert r.n_tokens == greedy(r.row.text, tokens)
 
 
+def test_long_words_among_short_ones(vocabulary):
+    tokens = read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    automaton, rng = LongestMatch(list(tokens)), np.random.default_rng(4)
+    words = [bytes(rng.integers(97, 123, size).astype(np.uint8)) for size in [3] * 40 + [900, 5000, 1_000_000]]
+    ends = np.cumsum([len(w) for w in words])
+    counts = automaton.count(np.frombuffer(b"".join(words), np.uint8), np.concatenate(([0], ends[:-1])), ends)
+    assert counts.tolist()[:-1] == [greedy(w.decode(), tokens) for w in words[:-1]]
+    assert 300_000 < counts[-1] < 1_000_000
+
+
 def test_uncovered_word_is_one_token():
     tokens = [b" ", b"a", b" ab", b"abc", b"b", b"bcd"]
     automaton = LongestMatch(tokens)
