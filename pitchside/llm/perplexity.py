@@ -31,7 +31,8 @@ from pitchside.llm.wordhash import column_bytes, mix, window_hashes, word_blocks
 from pitchside.sources.storage import materialize, run_folder
 
 ORDER = 5
-RUN_BITS = 14  # a run has at most 2**14 rows
+RUN_BYTES = 1 << 25  # of text; a run ends with the row that reaches them
+ROW_BYTES = 1 << 11  # counted for each row at least, so that runs of short texts are bounded too
 WINDOW = 8
 BAND_SPREADS = 2.0  # allowed distance from a language's median, in half interquartile ranges
 LENGTH_NOISE = 2.0  # further allowance for short texts: this over the square root of their n-grams
@@ -42,6 +43,16 @@ _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _STARTS_CHARACTER = np.arange(256) & 0xC0 != 0x80
 
 
+@F.arrow_udf(T.LongType())
+def _run_numbers(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Numbers the runs of a partition, given the bytes of each row."""
+    held = 0
+    for batch in sizes:
+        ends = held + np.cumsum(batch.to_numpy(zero_copy_only=False).astype(np.int64))
+        yield pa.array(np.concatenate(([held], ends))[:-1] // RUN_BYTES)
+        held = int(ends[-1]) if len(ends) else held
+
+
 def ngram_codes(data: np.ndarray) -> np.ndarray:
     """All n-grams of a run of bytes as numbers; the last byte has the lowest digits."""
     n = max(len(data) - ORDER + 1, 0)
@@ -187,10 +198,12 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     make a text look usual. An n-gram that the different texts have only once is known from the scored text alone,
     so it counts with what the lower orders say about it.
     """
-    number, run = F.monotonically_increasing_id(), lambda row_id: F.shiftright(row_id, RUN_BITS).alias("part")
+    number = F.monotonically_increasing_id()
+    sizes = F.greatest(F.coalesce(F.octet_length("text"), F.lit(0)), F.lit(ROW_BYTES))
+    part = (F.shiftleft(F.shiftright(number, 33), 32) + _run_numbers(sizes)).alias("part")
     digest = F.unhex(F.md5("text")).alias("digest")
-    rows = store_by_part(documents.select("doc_id", "lang", "text", digest, number.alias("row_id"), run(number)), "perplexity-rows")
-    firsts = rows.groupBy("digest").agg(F.min("row_id").alias("row_id")).select("row_id", run(F.col("row_id")))
+    rows = store_by_part(documents.select("doc_id", "lang", "text", digest, number.alias("row_id"), part), "perplexity-rows")
+    firsts = rows.groupBy("digest").agg(F.min(F.struct("row_id", "part")).alias("first")).select("first.*")
     folder = run_folder(documents.sparkSession, "perplexity")
     seen = rows.select("part", "row_id", "text").groupBy("part").cogroup(firsts.groupBy("part")).applyInArrow(_count_ngrams, "part long, code long, count long")
     seen = materialize(seen, f"{folder}/seen")

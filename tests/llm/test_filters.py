@@ -6,11 +6,12 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchside.llm.licences import TEMPLATES, find_licences
 from pitchside.llm.linear import dual_coordinate_descent
-from pitchside.llm.perplexity import ORDER, filter_by_rules, measure_documents, ngram_codes, ngram_model
+from pitchside.llm.perplexity import ORDER, ROW_BYTES, RUN_BYTES, _run_numbers, filter_by_rules, measure_documents, ngram_codes, ngram_model
 from pitchside.llm.quality import score_quality, train_quality
 from pitchside.llm.surrogates import entity_surrogates, replace_personal_data, without_personal_data
 from pitchside.llm.toxicity import score_toxicity, train_toxicity
@@ -95,6 +96,16 @@ def test_ngram_model_equals_plain_one(spark):
         assert r.log_perplexity is None if not own else abs(r.log_perplexity + np.mean([np.log(g.backoff if g["count"] == 1 else g.p) for g in own])) < 1e-5
 
 
+def test_runs_are_bounded_by_bytes(spark):
+    rng = np.random.default_rng(3)
+    sizes = np.concatenate((rng.integers(ROW_BYTES, 200_000, 5000), [3 * RUN_BYTES], rng.integers(ROW_BYTES, 5000, 5000)))
+    batches = [pa.array(sizes[i : i + 700]) for i in range(0, len(sizes), 700)]
+    runs = np.concatenate([r.to_numpy() for r in _run_numbers.func(iter([*batches, pa.array([], pa.int64())]))])
+    assert len(runs) == len(sizes) and (np.diff(runs) >= 0).all()
+    for run in np.unique(runs):
+        assert sizes[runs == run][:-1].sum() < RUN_BYTES
+
+
 def test_perplexity_rejects_noise(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("bdklmnrst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(300)]
