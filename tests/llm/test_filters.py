@@ -163,6 +163,30 @@ def test_licences(spark):
     assert not {900, 901, 903} & got.keys()
 
 
+def test_notices_that_are_no_templates(spark):
+    """Each paragraph that names licensing gives one row, known or not."""
+    notices = [
+        ("MIT", "The code is free to use under the MIT License."),
+        ("Apache", "Source code is licensed under Apache License 2.0 unless noted."),
+        ("GPL", "You can copy this game under the GNU General Public License."),
+        ("BSD", "All examples are released under the BSD license."),
+        ("CC BY-SA", "Articles are licensed under CC BY-SA 3.0."),
+        ("public domain", "The drawings were released into the public domain."),
+        ("unknown", "Licencia."),
+        ("unknown", "Copyrighted"),
+        ("unknown", "Her pilot licence expired in May."),
+        ("unknown", "The landlord refused permission for a dog."),
+    ]
+    rows = [(i, t, "x") for i, (_, t) in enumerate(notices)]
+    rows += [(50, "Plain words. " * 40_000 + "\n" + notices[0][1], "x"), (51, notices[1][1], "x"), (51, notices[1][1], "x")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string, family string")).collect()
+    assert sorted(r.doc_id for r in found) == sorted(i for i, _, _ in rows)
+    got = {r.doc_id: r for r in found}
+    assert [got[i].family for i in range(len(notices))] == [f for f, _ in notices]
+    assert all(0 < r.probability <= 1 for r in found) and got[50].family == "MIT"
+    assert find_licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_wrapped_licences(spark):
     # The opening of the MIT permission text as it stands in files.
     notice = (
