@@ -64,3 +64,13 @@ def test_blocked_containment_finds_every_pair(spark):
     i = spark.createDataFrame([(x, x) for x in inner], "i_key string, i_text string")
     brute = {(a, b) for a in outer for b in inner if b in a}
     assert {(r.o_key, r.i_key) for r in containment.contained_pairs(o, i).collect()} == brute
+
+
+def buffers(df):
+    """Aggregates and joins that a query still has to do; each keeps buffers in its task."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan.count("Aggregate [") + plan.count("Join ")
+
+
+def test_match_tiers_leave_few_buffers(dim, names):
+    assert buffers(resolve_names(names, team_order(dim), MATCH_TIERS)) <= 4
