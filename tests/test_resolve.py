@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pitchside.operators import containment
 from pitchside.operators.resolve import MATCH_TIERS, SCORER_TIERS, resolve_names
 from pitchside.plans.dimensions import extend_team_dimension, team_order
+from pitchside.plans.scorers import resolve_scorer_clubs
 
 # Invented dimension, in seed order, and an alias table.
 DIM = [("US Alpha", 1, None, None, 1), ("US Alpha B", 2, None, None, 2), ("Étoile Beta", 3, None, None, 3), ("Gamma", 4, None, None, 4)]
@@ -74,3 +75,16 @@ def buffers(df):
 
 def test_match_tiers_leave_few_buffers(dim, names):
     assert buffers(resolve_names(names, team_order(dim), MATCH_TIERS)) <= 4
+
+
+def test_scorer_lists_are_read_once(spark, dim):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(team):
+        read.add(1)
+        return team
+
+    counted = F.udf(count, "string").asNondeterministic()  # so that it runs once for each row read
+    listed = spark.createDataFrame([("US Alpha",), ("Gamma",), ("Zeta",)], "team string")
+    resolve_scorer_clubs([listed.select(counted("team").alias("team"))], dim).collect()
+    assert read.value == 3
