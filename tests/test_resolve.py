@@ -77,6 +77,13 @@ def test_match_tiers_leave_few_buffers(dim, names):
     assert buffers(resolve_names(names, team_order(dim), MATCH_TIERS)) <= 4
 
 
+def test_scorer_clubs_leave_few_buffers(spark, dim):
+    listed = spark.createDataFrame([("US Alpha (3), Gamma",), ("Old Gamma FC",)], "team string")
+    got = resolve_scorer_clubs([listed, listed], dim)
+    assert buffers(got) <= 4
+    assert {tuple(r) for r in got.collect()} == {("US Alpha", "exact", 1), ("Old Gamma FC", "contains", 4)}
+
+
 def test_scorer_lists_are_read_once(spark, dim):
     read = spark.sparkContext.accumulator(0)
 
